@@ -58,61 +58,76 @@ def event_envelope(ts: str | Column, unique_id: str | Column, name: str | Column
     )
 
 
-def with_envelope_fields(df: DataFrame, value: str = "value") -> DataFrame:
-    """Add the envelope check and parsed members for a binary body column.
-
-    Adds ``env_reason`` (null for a good envelope, else the first failing
-    check), and for good envelopes the members ``bucket_name``, ``event_id``,
-    ``event_name`` and ``payload`` (escapes resolved, null for JSON null).
-    The body is decoded and parsed once; later projections reuse it."""
-    valid = is_valid_utf8(value)
-    text = decode_utf8(value)
-    v = jsonfn.parse_strict_json(text)
-    out = df.withColumn("_env_valid", valid).withColumn("_env_v", F.when(F.col("_env_valid"), v))
-    fv = {name: jsonfn.field(F.col("_env_v"), name) for name in ENVELOPE_FIELDS}
+def _judge(v: Column, valid: Column) -> Column:
+    """Struct of the envelope check for one parsed body: ``env_reason`` (null
+    for a good envelope) and the four members of a good one."""
+    fv = {name: jsonfn.field(v, name) for name in ENVELOPE_FIELDS}
     present = F.lit(True)
     typed = F.lit(True)
     for name in ENVELOPE_FIELDS:
         present = present & fv[name].isNotNull()
         typed = typed & jsonfn.is_string_or_null(fv[name])
-    is_object = jsonfn.json_kind(F.col("_env_v")) == F.lit("OBJECT")
+    is_object = jsonfn.json_kind(v) == F.lit("OBJECT")
     reason = (
-        F.when(~F.col("_env_valid"), F.lit(NOT_UTF8))
-        .when(F.col("_env_v").isNull(), F.lit(NOT_JSON))
+        F.when(~valid, F.lit(NOT_UTF8))
+        .when(v.isNull(), F.lit(NOT_JSON))
         .when(present & typed, F.lit(None).cast("string"))
         .when(~is_object, F.lit(NOT_OBJECT))
         .when(~present, F.lit(MISSING_FIELD))
         .otherwise(F.lit(BAD_TYPE))
     )
     good = reason.isNull()
-    out = out.withColumn("env_reason", reason)
-    return (
-        out.withColumn("bucket_name", F.when(good, jsonfn.as_string(fv["bucketName"])))
-        .withColumn("event_id", F.when(good, jsonfn.as_string(fv["eventId"])))
-        .withColumn("event_name", F.when(good, jsonfn.as_string(fv["eventName"])))
-        .withColumn("payload", F.when(good, jsonfn.as_string(fv["payload"])))
-        .drop("_env_valid")
+    return F.struct(
+        reason.alias("env_reason"),
+        F.when(good, jsonfn.as_string(fv["bucketName"])).alias("bucket_name"),
+        F.when(good, jsonfn.as_string(fv["eventId"])).alias("event_id"),
+        F.when(good, jsonfn.as_string(fv["eventName"])).alias("event_name"),
+        F.when(good, jsonfn.as_string(fv["payload"])).alias("payload"),
     )
 
 
+def envelope_check(value: str | Column) -> Column:
+    """One struct per binary body: ``env_reason`` (null when the body is an
+    envelope, else the first failing check) and the parsed members
+    ``bucket_name``, ``event_id``, ``event_name`` and ``payload`` (escapes
+    resolved, null for JSON null). The body is decoded and parsed once."""
+
+    def from_valid(valid: Column) -> Column:
+        parsed = F.when(valid, jsonfn.parse_strict_json(decode_utf8(value)))
+        return jsonfn.let(parsed, lambda v: _judge(v, valid))
+
+    return jsonfn.let(is_valid_utf8(value), from_valid)
+
+
+def with_envelope_fields(df: DataFrame, value: str = "value") -> DataFrame:
+    """Add ``env_reason`` and the parsed envelope members to every row."""
+    return df.withColumn("_env", envelope_check(value)).select("*", "_env.*").drop("_env")
+
+
 def envelopes(df: DataFrame, value: str = "value") -> DataFrame:
     """Only the deliveries that are envelopes, with their parsed members.
 
-    Keeps the parsed VARIANT in ``_env_v`` for callers that need more."""
-    return with_envelope_fields(df, value).where(F.col("env_reason").isNull()).drop("env_reason")
+    The check yields a zero- or one-element array that is inlined, so the
+    filter cannot be pushed below the parse and repeat it."""
+    keep = [c for c in df.columns]
+    one = F.filter(F.array(envelope_check(value)), lambda e: e["env_reason"].isNull())
+    return df.select(*keep, F.inline(one)).drop("env_reason")
 
 
 def payload_object(payload: str | Column) -> Column:
     """The payload text parsed as strict JSON when it is an object, else null."""
-    p = jsonfn.parse_strict_json(_col(payload))
-    return F.when(jsonfn.json_kind(p) == F.lit("OBJECT"), p)
+    return jsonfn.let(
+        jsonfn.parse_strict_json(_col(payload)),
+        lambda p: F.when(jsonfn.json_kind(p) == F.lit("OBJECT"), p),
+    )
 
 
 def payload_user(payload: str | Column) -> Column:
     """The string ``user`` member of an object payload, kept exactly."""
-    obj = payload_object(payload)
-    u = jsonfn.field(obj, "user")
-    return F.when(jsonfn.json_kind(u) == F.lit("STRING"), jsonfn.as_string(u))
+    return jsonfn.let(
+        jsonfn.field(payload_object(payload), "user"),
+        lambda u: F.when(jsonfn.json_kind(u) == F.lit("STRING"), jsonfn.as_string(u)),
+    )
 
 
 def canonical_envelope(bucket: Column, event_id: Column, name: Column, payload: Column) -> Column:

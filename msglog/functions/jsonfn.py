@@ -19,17 +19,32 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` as a lambda variable.
+
+    Catalyst inlines a projected column at every place it is used (for
+    instance when it pushes a filter below the projection), which would
+    repeat an expensive parse several times per row. A lambda variable of a
+    higher-order function cannot be inlined, so this binds it exactly once."""
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
 def parse_strict_json(text: str | Column) -> Column:
     """Parse text as exactly one strict JSON value; VARIANT, or SQL null when
     the text is not strict JSON (empty, malformed, trailing content)."""
-    t = _col(text)
-    in_array = F.try_parse_json(F.concat(F.lit("["), t, F.lit("]")))
-    first = F.variant_get(in_array, "$[0]")
-    one_value = first.isNotNull() & F.variant_get(in_array, "$[1]").isNull()
-    no_bracket_tail = (F.instr(t, "]") == 0) | F.try_parse_json(
-        F.concat(F.lit('{"k":'), t, F.lit("}"))
-    ).isNotNull()
-    return F.when(one_value & no_bracket_tail, first)
+
+    def judge(t: Column) -> Column:
+        def pick(in_array: Column) -> Column:
+            first = F.variant_get(in_array, "$[0]", "variant")
+            one_value = first.isNotNull() & F.variant_get(in_array, "$[1]", "variant").isNull()
+            no_bracket_tail = (F.instr(t, "]") == 0) | F.try_parse_json(
+                F.concat(F.lit('{"k":'), t, F.lit("}"))
+            ).isNotNull()
+            return F.when(one_value & no_bracket_tail, first)
+
+        return let(F.try_parse_json(F.concat(F.lit("["), t, F.lit("]"))), pick)
+
+    return let(_col(text), judge)
 
 
 def json_kind(v: Column) -> Column:
@@ -41,7 +56,8 @@ def json_kind(v: Column) -> Column:
 def field(v: Column, name: str) -> Column:
     """Member ``name`` of a JSON object as VARIANT; SQL null when v is not
     an object or has no such member, a VARIANT null for JSON null."""
-    return F.variant_get(v, f"$.{name}") if name.isidentifier() else F.variant_get(v, f"$['{name}']")
+    path = f"$.{name}" if name.isidentifier() else f"$['{name}']"
+    return F.variant_get(v, path, "variant")
 
 
 def is_string_or_null(fv: Column) -> Column:
