@@ -150,3 +150,51 @@ def write_text_roundtrip(
     out_dir = out_dir or new_run_dir(spark, "window-lines")
     write_text(window_length_job(spark, data_dir, seconds, queue), out_dir)
     return read_text(spark, out_dir)
+
+
+def date_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each publish request's UTC day bucket name, date_YYYY_MM_DD."""
+    from msglog.functions.timefn import date_bucket as bucket
+
+    return tables.requests(spark, data_dir).select("request_id", bucket("requested_ts").alias("bucket_name"))
+
+
+def time_uuid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each publish request's version-1 time UUID from its time and id."""
+    from msglog.functions.uuid1 import time_uuid as uuid1
+
+    return tables.requests(spark, data_dir).select("request_id", uuid1("requested_ts", "request_id").alias("event_id"))
+
+
+def event_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each publish request serialized as the four-field JSON envelope, with
+    the envelope's UTF-16 length."""
+    out = P.envelope_requests(tables.requests(spark, data_dir))
+    return out.select("request_id", "body", utf16_length("body").alias("body_length"))
+
+
+def stamp_arrival(spark: SparkSession, data_dir: str, max_skew_seconds: int = 3600) -> DataFrame:
+    """Time every delivery: by the publisher's stamp when it is usable
+    (present and within ``max_skew_seconds`` of arrival), otherwise by the
+    processing clock, the default time mode of a consumer that receives no
+    timestamps. ``clock`` tells which one timed the row."""
+    from msglog.functions.timefn import MICROS
+
+    d = tables.deliveries(spark, data_dir).select("log_offset", "queue", "published_ts", "arrival_ts")
+    d = M.stamp_arrival(d, ts=None, out="processing_ts")
+    skew = F.abs(F.unix_micros("published_ts") - F.unix_micros("arrival_ts"))
+    usable = F.col("published_ts").isNotNull() & (skew <= F.lit(max_skew_seconds * MICROS))
+    return d.select(
+        "log_offset",
+        "queue",
+        "arrival_ts",
+        "processing_ts",
+        F.when(usable, F.col("published_ts")).otherwise(F.col("processing_ts")).alias("event_ts"),
+        F.when(usable, F.lit("publisher")).otherwise(F.lit("processing")).alias("clock"),
+    )
+
+
+def message_lengths(df: DataFrame, keys: list[str], body: str = "body") -> DataFrame:
+    """UTF-16 length and code-point count of a text column, next to keys;
+    null text gives null lengths."""
+    return df.select(*keys, utf16_length(body).alias("length"), F.length(body).cast("int").alias("code_points"))
