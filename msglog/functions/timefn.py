@@ -69,9 +69,17 @@ def date_bucket(ts: str | Column) -> Column:
     """Day bucket name ``date_YYYY_MM_DD`` of the UTC date of ts; null for a
     null ts. The day changes at 00:00:00.000000 UTC."""
     d = utc_date(ts)
-    return F.format_string("date_%04d_%02d_%02d", F.year(d), F.month(d), F.dayofmonth(d))
+    return F.when(d.isNotNull(), F.format_string("date_%04d_%02d_%02d", F.year(d), F.month(d), F.dayofmonth(d)))
 
 
 def diff_millis(later: str | Column, earlier: str | Column) -> Column:
     """(later - earlier) in milliseconds as a double, microsecond precise."""
     return (F.unix_micros(_col(later)) - F.unix_micros(_col(earlier))) / F.lit(1000.0)
+
+
+def wall_time_as_utc(ts: str | Column) -> Column:
+    """A TIMESTAMP_NTZ (wall time, no zone) read as UTC, as TIMESTAMP.
+
+    The wall time is printed and parsed back with an explicit UTC marker, so
+    the session time zone and its daylight-saving gaps play no part."""
+    return F.concat(_col(ts).cast("string"), F.lit("Z")).cast("timestamp")

@@ -117,3 +117,68 @@ def request_retries(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.col("copies") >= 2)
         .select("first_request_id", "copies", "request_ids")
     )
+
+
+# Reference results in DuckDB SQL over the tables registered as views.
+
+# Requests whose exchange has no binding.
+UNROUTED_REQUESTS_SQL = """
+SELECT request_id, exchange, event_name, requested_ts
+FROM publish_requests
+WHERE exchange NOT IN (SELECT exchange FROM queue_bindings)
+"""
+
+# Requests, queues, copies and drops per exchange.
+FANOUT_AMPLIFICATION_SQL = """
+WITH req AS (SELECT exchange, count(*) AS requests FROM publish_requests GROUP BY exchange),
+     q AS (SELECT exchange, count(DISTINCT queue) AS queues FROM queue_bindings GROUP BY exchange),
+     ex AS (SELECT exchange FROM req UNION SELECT exchange FROM q)
+SELECT ex.exchange, coalesce(requests, 0) AS requests, coalesce(queues, 0) AS queues,
+       coalesce(requests, 0) * coalesce(queues, 0) AS copies,
+       CASE WHEN coalesce(queues, 0) = 0 THEN coalesce(requests, 0) ELSE 0 END AS dropped
+FROM ex LEFT JOIN req USING (exchange) LEFT JOIN q USING (exchange)
+"""
+
+# Binding pairs with repeat counts and near-duplicate names.
+BINDING_AUDIT_SQL = """
+WITH p AS (SELECT exchange, queue, count(*) AS binding_rows, count(DISTINCT binding_key) AS distinct_keys
+           FROM queue_bindings GROUP BY exchange, queue),
+     n AS (SELECT *, lower(trim(exchange, ' ')) AS nx, lower(trim(queue, ' ')) AS nq FROM p),
+     c AS (SELECT nx, nq, count(*) AS pairs FROM n GROUP BY nx, nq)
+SELECT exchange, queue, binding_rows, distinct_keys, binding_rows - distinct_keys AS exact_duplicates,
+       pairs > 1 AS suspect
+FROM n JOIN c USING (nx, nq)
+"""
+
+# Binding pairs that never delivered.
+STALE_BINDINGS_SQL = """
+SELECT exchange, queue, list_sort(list(DISTINCT binding_key)) AS binding_keys
+FROM queue_bindings b
+WHERE NOT EXISTS (SELECT 1 FROM queue_deliveries d WHERE d.exchange = b.exchange AND d.queue = b.queue)
+GROUP BY exchange, queue
+"""
+
+# Delivered (exchange, queue) pairs and whether a binding explains them.
+DELIVERY_BINDING_MISMATCH_SQL = """
+WITH d AS (SELECT exchange, queue, count(*) AS rows, bool_and(routing_key = queue) AS by_name
+           FROM queue_deliveries GROUP BY exchange, queue),
+     b AS (SELECT DISTINCT exchange, queue, true AS bound FROM queue_bindings)
+SELECT d.exchange, d.queue, d.rows, coalesce(b.bound, false) OR (d.exchange = '' AND d.by_name) AS bound
+FROM d LEFT JOIN b USING (exchange, queue)
+"""
+
+# Requests per exchange and second of request time.
+PUBLISH_RATE_BY_EXCHANGE_SQL = """
+SELECT exchange, make_timestamp(s * 1000000) AS window_start, count(*) AS requests,
+       '(message/sec,' || count(*) || ')' AS line
+FROM (SELECT exchange, epoch_us(requested_ts) // 1000000 AS s FROM publish_requests WHERE requested_ts IS NOT NULL)
+GROUP BY exchange, s
+"""
+
+# Groups of alike requests (client retries).
+REQUEST_RETRIES_SQL = """
+SELECT min(request_id) AS first_request_id, count(*) AS copies, list_sort(list(request_id)) AS request_ids
+FROM publish_requests
+GROUP BY requested_ts, event_name, payload, exchange
+HAVING count(*) >= 2
+"""

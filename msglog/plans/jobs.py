@@ -198,3 +198,55 @@ def message_lengths(df: DataFrame, keys: list[str], body: str = "body") -> DataF
     """UTF-16 length and code-point count of a text column, next to keys;
     null text gives null lengths."""
     return df.select(*keys, utf16_length(body).alias("length"), F.length(body).cast("int").alias("code_points"))
+
+
+# Reference results in DuckDB SQL over the tables registered as views.
+
+# Rate job: rows of spark_ingest per whole epoch second of arrival.
+MESSAGE_RATE_PER_SECOND_SQL = """
+SELECT make_timestamp(s * 1000000) AS window_start, make_timestamp((s + 1) * 1000000) AS window_end,
+       'message/sec' AS label, count(*) AS message_count, '(message/sec,' || count(*) || ')' AS line
+FROM (SELECT epoch_us(arrival_ts) // 1000000 AS s FROM queue_deliveries WHERE queue = 'spark_ingest')
+GROUP BY s
+"""
+
+# Body bytes and rows per routing key and 7-second window of arrival.
+BYTES_PER_ROUTING_KEY_WINDOW_SQL = """
+SELECT make_timestamp(w * 7000000) AS window_start, make_timestamp((w + 1) * 7000000) AS window_end,
+       routing_key, CAST(sum(octet_length(value)) AS BIGINT) AS total, count(*) AS n
+FROM (SELECT epoch_us(arrival_ts) // 7000000 AS w, routing_key, value FROM queue_deliveries)
+GROUP BY w, routing_key
+"""
+
+# The 7-second window of every delivery.
+TUMBLING_WINDOW_BOUNDS_SQL = """
+SELECT log_offset, arrival_ts,
+       make_timestamp(epoch_us(arrival_ts) // 7000000 * 7000000) AS window_start,
+       make_timestamp((epoch_us(arrival_ts) // 7000000 + 1) * 7000000) AS window_end
+FROM queue_deliveries
+"""
+
+# One copy per request and distinct queue bound to its exchange.
+FANOUT_COPIES_SQL = """
+SELECT r.request_id, r.exchange, r.routing_key, b.queue
+FROM publish_requests r
+JOIN (SELECT DISTINCT exchange, queue FROM queue_bindings) b ON r.exchange = b.exchange
+"""
+
+# UTC day bucket of each request.
+DATE_BUCKET_SQL = """
+SELECT request_id,
+       CASE WHEN requested_ts IS NULL THEN NULL
+            ELSE 'date_' || strftime(make_timestamp(epoch_us(requested_ts)), '%Y_%m_%d') END AS bucket_name
+FROM publish_requests
+"""
+
+# Version-1 time UUID of each request.
+TIME_UUID_SQL = """
+WITH k AS (SELECT request_id, epoch_us(requested_ts) * 10 + 122192928000000000 AS k FROM publish_requests)
+SELECT request_id,
+       CASE WHEN k IS NULL THEN NULL ELSE
+         printf('%08x-%04x-1%03x-%04x-%012x', k & 4294967295, (k >> 32) & 65535, (k >> 48) & 4095,
+                32768 + ((request_id >> 40) & 16383), 1099511627776 + (request_id & 1099511627775)) END AS event_id
+FROM k
+"""

@@ -184,3 +184,73 @@ def content_type_mix(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum(byte_length("value")).cast("long").alias("bytes"),
         F.count(F.when(~is_valid_utf8("value"), F.lit(1))).alias("invalid"),
     )
+
+
+# Reference results in DuckDB SQL over the tables registered as views.
+
+# Exactly-once view per queue and message id.
+DEDUP_DELIVERIES_SQL = """
+WITH o AS (SELECT queue, msg_id, log_offset, any_value(arrival_ts) AS arrival_ts,
+                  any_value(redelivered) AS redelivered, any_value(octet_length(value)) AS nb, count(*) AS copies
+           FROM queue_deliveries GROUP BY queue, msg_id, log_offset),
+     r AS (SELECT *, row_number() OVER (PARTITION BY queue, msg_id ORDER BY arrival_ts, log_offset) AS rn FROM o)
+SELECT queue, msg_id,
+       max(CASE WHEN rn = 1 THEN log_offset END) AS first_offset,
+       max(CASE WHEN rn = 1 THEN arrival_ts END) AS first_arrival_ts,
+       max(arrival_ts) AS last_arrival_ts,
+       CAST(sum(copies) AS BIGINT) AS n_rows,
+       count(*) AS n_deliveries,
+       count(*) FILTER (WHERE redelivered) AS n_redelivered,
+       CAST(max(CASE WHEN rn = 1 THEN nb END) AS INTEGER) AS value_bytes
+FROM r GROUP BY queue, msg_id
+"""
+
+# Log offsets stored more than once.
+DUPLICATE_LOG_ROWS_SQL = """
+SELECT log_offset, any_value(queue) AS queue, any_value(msg_id) AS msg_id, count(*) AS copies
+FROM queue_deliveries GROUP BY log_offset HAVING count(*) >= 2
+"""
+
+# Redelivery and duplicate counts per queue and hour.
+REDELIVERY_STATS_SQL = """
+WITH h AS (SELECT queue, epoch_us(arrival_ts) // 3600000000 AS h, log_offset, msg_id, redelivered FROM queue_deliveries)
+SELECT queue, make_timestamp(h * 3600000000) AS hour_start, count(*) AS rows,
+       count(DISTINCT log_offset) AS deliveries, count(*) - count(DISTINCT log_offset) AS duplicate_rows,
+       count(DISTINCT CASE WHEN redelivered THEN log_offset END) AS redeliveries,
+       count(DISTINCT msg_id) AS messages,
+       count(DISTINCT CASE WHEN redelivered THEN log_offset END) / count(DISTINCT log_offset) AS redelivery_ratio
+FROM h GROUP BY queue, h
+"""
+
+# Daily ledger per queue.
+QUEUE_DAILY_VOLUME_SQL = """
+WITH o AS (SELECT queue, CAST(make_timestamp(epoch_us(arrival_ts)) AS DATE) AS day, log_offset,
+                  any_value(msg_id) AS msg_id, any_value(octet_length(value)) AS nb, count(*) AS c,
+                  min(arrival_ts) AS a
+           FROM queue_deliveries GROUP BY ALL)
+SELECT queue, day, CAST(sum(c) AS BIGINT) AS rows, count(*) AS deliveries, count(DISTINCT msg_id) AS messages,
+       CAST(sum(nb) AS BIGINT) AS bytes, min(a) AS first_arrival, max(a) AS last_arrival
+FROM o GROUP BY queue, day
+"""
+
+# Publisher clock checks per queue.
+CLOCK_SKEW_REPORT_SQL = """
+SELECT queue, count(*) AS rows,
+       count(*) FILTER (WHERE published_ts IS NULL) AS missing,
+       count(*) FILTER (WHERE published_ts > arrival_ts) AS ahead,
+       count(*) FILTER (WHERE abs(epoch_us(published_ts) - epoch_us(arrival_ts)) > 3600000000) AS far,
+       max(CASE WHEN epoch_us(published_ts) > epoch_us(arrival_ts)
+                THEN CAST(floor((epoch_us(published_ts) - epoch_us(arrival_ts)) / 1000000.0) AS BIGINT) END) AS max_ahead_s
+FROM queue_deliveries GROUP BY queue
+"""
+
+# Rows behind a running watermark over log order (10 s windows, no delay).
+LATE_ROWS_SQL = """
+WITH o AS (SELECT DISTINCT log_offset, queue, epoch_us(arrival_ts) AS a FROM queue_deliveries),
+     w AS (SELECT *, max(a) OVER (ORDER BY log_offset ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS wm,
+                  (a // 10000000 + 1) * 10000000 AS e
+           FROM o)
+SELECT log_offset, queue, make_timestamp(a) AS arrival_ts, make_timestamp(e) AS window_end,
+       make_timestamp(wm) AS watermark, wm - a AS lag_us
+FROM w WHERE e <= wm
+"""

@@ -350,3 +350,80 @@ def heavy_hitter_bodies(spark: SparkSession, data_dir: str, k: int = 20) -> Data
         (F.col("occurrences") / total).cast("double").alias("share"),
         "queues",
     )
+
+
+# Reference results in DuckDB SQL over the tables registered as views.
+
+# Rows per queue and second of arrival.
+MESSAGE_RATE_BY_QUEUE_SQL = """
+SELECT queue, make_timestamp(s * 1000000) AS window_start, count(*) AS message_count,
+       '(message/sec,' || count(*) || ')' AS line
+FROM (SELECT queue, epoch_us(arrival_ts) // 1000000 AS s FROM queue_deliveries)
+GROUP BY queue, s
+"""
+
+# Busiest second per queue and UTC day.
+PEAK_SECOND_PER_DAY_SQL = """
+WITH s AS (SELECT queue, epoch_us(arrival_ts) // 1000000 AS s, count(*) AS c FROM queue_deliveries GROUP BY 1, 2),
+     d AS (SELECT *, CAST(make_timestamp(s * 1000000) AS DATE) AS day FROM s),
+     r AS (SELECT *, row_number() OVER (PARTITION BY queue, day ORDER BY c DESC, s ASC) AS rn,
+                  sum(c) OVER (PARTITION BY queue, day) AS day_rows FROM d)
+SELECT queue, day, make_timestamp(s * 1000000) AS peak_second, c AS peak_count, CAST(day_rows AS BIGINT) AS day_rows
+FROM r WHERE rn = 1
+"""
+
+# Gap-free per-second counts per queue.
+MESSAGE_RATE_FILLED_SQL = """
+WITH s AS (SELECT queue, epoch_us(arrival_ts) // 1000000 AS s, count(*) AS c FROM queue_deliveries GROUP BY 1, 2),
+     b AS (SELECT queue, min(s) AS lo, max(s) AS hi FROM s GROUP BY queue),
+     g AS (SELECT queue, unnest(range(lo, hi + 1)) AS s FROM b)
+SELECT g.queue, make_timestamp(g.s * 1000000) AS second_start, coalesce(c, 0) AS message_count
+FROM g LEFT JOIN s USING (queue, s)
+"""
+
+# Publish-to-arrival latency per queue and minute, nearest-rank percentiles.
+END_TO_END_LATENCY_SQL = """
+WITH o AS (SELECT DISTINCT log_offset, queue, published_ts, arrival_ts FROM queue_deliveries
+           WHERE NOT redelivered AND published_ts IS NOT NULL),
+     l AS (SELECT queue, epoch_us(arrival_ts) // 60000000 AS m,
+                  CAST(epoch_us(arrival_ts) - epoch_us(published_ts) AS DOUBLE) / 1000.0 AS v FROM o),
+     r AS (SELECT *, row_number() OVER (PARTITION BY queue, m ORDER BY v) AS rn,
+                  count(*) OVER (PARTITION BY queue, m) AS cnt FROM l)
+SELECT queue, make_timestamp(m * 60000000) AS minute_start, count(*) AS n, min(v) AS min_ms, max(v) AS max_ms,
+       avg(v) AS mean_ms,
+       max(CASE WHEN rn = (cnt * 50 + 99) // 100 THEN v END) AS p50_ms,
+       max(CASE WHEN rn = (cnt * 99 + 99) // 100 THEN v END) AS p99_ms
+FROM r GROUP BY queue, m
+"""
+
+# Sessions of arrival time per queue, closed after more than 5 s of quiet.
+BURST_SESSIONS_SQL = """
+WITH t AS (SELECT queue, epoch_us(arrival_ts) AS a, octet_length(value) AS nb FROM queue_deliveries),
+     g AS (SELECT *, CASE WHEN a - lag(a) OVER (PARTITION BY queue ORDER BY a) > 5000000 THEN 1 ELSE 0 END AS brk FROM t),
+     s AS (SELECT *, sum(brk) OVER (PARTITION BY queue ORDER BY a ROWS UNBOUNDED PRECEDING) AS sid FROM g)
+SELECT queue, make_timestamp(min(a)) AS session_start, make_timestamp(max(a) + 5000000) AS session_end,
+       count(*) AS rows, CAST(sum(nb) AS BIGINT) AS bytes
+FROM s GROUP BY queue, sid
+"""
+
+# Per queue and minute dashboard counts.
+MINUTE_ROLLUP_SQL = """
+WITH t AS (SELECT queue, epoch_us(arrival_ts) // 60000000 AS m, epoch_us(arrival_ts) // 1000000 AS s, value
+           FROM queue_deliveries),
+     ps AS (SELECT queue, m, max(c) AS max_per_second, CAST(count(*) AS INTEGER) AS active_seconds
+            FROM (SELECT queue, m, s, count(*) AS c FROM t GROUP BY queue, m, s) GROUP BY queue, m),
+     tot AS (SELECT queue, m, count(*) AS rows, CAST(sum(octet_length(value)) AS BIGINT) AS bytes,
+                    count(DISTINCT value) AS distinct_bodies FROM t GROUP BY queue, m)
+SELECT queue, make_timestamp(m * 60000000) AS minute_start, rows, bytes, active_seconds, max_per_second, distinct_bodies
+FROM tot JOIN ps USING (queue, m)
+"""
+
+# The twenty most frequent raw bodies.
+HEAVY_HITTER_BODIES_SQL = """
+WITH b AS (SELECT value AS body, count(*) AS occurrences, count(DISTINCT queue) AS queues
+           FROM queue_deliveries GROUP BY value),
+     r AS (SELECT *, row_number() OVER (ORDER BY occurrences DESC, body ASC) AS rank FROM b)
+SELECT CAST(rank AS INTEGER) AS rank, body, occurrences,
+       occurrences / (SELECT count(*) FROM queue_deliveries) AS share, queues
+FROM r WHERE rank <= 20
+"""
