@@ -17,6 +17,8 @@ from msglog.functions.uuid1 import time_uuid
 
 # Member names of the envelope, in the order the publisher writes them.
 ENVELOPE_FIELDS = ("bucketName", "eventId", "eventName", "payload")
+# Column names the parsed members get, in the same order.
+MEMBER_COLUMNS = ("bucket_name", "event_id", "event_name", "payload")
 
 # Quarantine reasons, in the order they are tested.
 NOT_UTF8, NOT_JSON, NOT_OBJECT, MISSING_FIELD, BAD_TYPE = (
@@ -60,41 +62,64 @@ def event_envelope(ts: str | Column, unique_id: str | Column, name: str | Column
 
 def _judge(v: Column, valid: Column) -> Column:
     """Struct of the envelope check for one parsed body: ``env_reason`` (null
-    for a good envelope) and the four members of a good one."""
-    fv = {name: jsonfn.field(v, name) for name in ENVELOPE_FIELDS}
-    present = F.lit(True)
-    typed = F.lit(True)
-    for name in ENVELOPE_FIELDS:
-        present = present & fv[name].isNotNull()
-        typed = typed & jsonfn.is_string_or_null(fv[name])
-    is_object = jsonfn.json_kind(v) == F.lit("OBJECT")
-    reason = (
-        F.when(~valid, F.lit(NOT_UTF8))
-        .when(v.isNull(), F.lit(NOT_JSON))
-        .when(present & typed, F.lit(None).cast("string"))
-        .when(~is_object, F.lit(NOT_OBJECT))
-        .when(~present, F.lit(MISSING_FIELD))
-        .otherwise(F.lit(BAD_TYPE))
-    )
-    good = reason.isNull()
-    return F.struct(
-        reason.alias("env_reason"),
-        F.when(good, jsonfn.as_string(fv["bucketName"])).alias("bucket_name"),
-        F.when(good, jsonfn.as_string(fv["eventId"])).alias("event_id"),
-        F.when(good, jsonfn.as_string(fv["eventName"])).alias("event_name"),
-        F.when(good, jsonfn.as_string(fv["payload"])).alias("payload"),
-    )
-
-
-def envelope_check(value: str | Column) -> Column:
+    for a good envelope) and the four members of a good one. The members are
+    looked up once and the reason computed once, both bound as lambda
+    variables, since expressions inside a lambda are not de-duplicated."""
+
+    def from_members(fa: Column) -> Column:
+        fv = [fa[i] for i in range(len(ENVELOPE_FIELDS))]
+        present = fv[0].isNotNull()
+        typed = jsonfn.is_string_or_null(fv[0])
+        for f in fv[1:]:
+            present = present & f.isNotNull()
+            typed = typed & jsonfn.is_string_or_null(f)
+        reason = (
+            F.when(~valid, F.lit(NOT_UTF8))
+            .when(v.isNull(), F.lit(NOT_JSON))
+            .when(present & typed, F.lit(None).cast("string"))
+            .when(jsonfn.json_kind(v) != F.lit("OBJECT"), F.lit(NOT_OBJECT))
+            .when(~present, F.lit(MISSING_FIELD))
+            .otherwise(F.lit(BAD_TYPE))
+        )
+
+        def build(r: Column) -> Column:
+            good = r.isNull()
+            return F.struct(
+                r.alias("env_reason"),
+                *[F.when(good, jsonfn.as_string(f)).alias(col) for f, col in zip(fv, MEMBER_COLUMNS)],
+            )
+
+        return jsonfn.let(reason, build)
+
+    members = F.array(*[jsonfn.field(v, name) for name in ENVELOPE_FIELDS])
+    return jsonfn.let(members, from_members)
+
+
+def _may_be_object(text: Column) -> Column:
+    """False when the text certainly is no JSON object: its first character
+    is neither an opening brace nor JSON white space."""
+    return F.substring(text, 1, 1).isin("{", " ", "\t", "\n", "\r")
+
+
+def envelope_check(value: str | Column, with_reason: bool = True) -> Column:
     """One struct per binary body: ``env_reason`` (null when the body is an
     envelope, else the first failing check) and the parsed members
     ``bucket_name``, ``event_id``, ``event_name`` and ``payload`` (escapes
-    resolved, null for JSON null). The body is decoded and parsed once."""
+    resolved, null for JSON null). The body is decoded and parsed once.
+
+    With ``with_reason`` false, bodies that cannot start a JSON object are
+    not parsed at all and get the reason ``not_json`` or ``not_object``
+    unresolved (reported as ``not_json``); use it when only good envelopes
+    are wanted."""
 
     def from_valid(valid: Column) -> Column:
-        parsed = F.when(valid, jsonfn.parse_strict_json(decode_utf8(value)))
-        return jsonfn.let(parsed, lambda v: _judge(v, valid))
+        def from_text(t: Column) -> Column:
+            parse = jsonfn.parse_strict_json(t)
+            if not with_reason:
+                parse = F.when(_may_be_object(t), parse)
+            return jsonfn.let(F.when(valid, parse), lambda v: _judge(v, valid))
+
+        return jsonfn.let(decode_utf8(value), from_text)
 
     return jsonfn.let(is_valid_utf8(value), from_valid)
 
@@ -110,7 +135,7 @@ def envelopes(df: DataFrame, value: str = "value") -> DataFrame:
     The check yields a zero- or one-element array that is inlined, so the
     filter cannot be pushed below the parse and repeat it."""
     keep = [c for c in df.columns]
-    one = F.filter(F.array(envelope_check(value)), lambda e: e["env_reason"].isNull())
+    one = F.filter(F.array(envelope_check(value, with_reason=False)), lambda e: e["env_reason"].isNull())
     return df.select(*keep, F.inline(one)).drop("env_reason")
 
 
@@ -123,11 +148,12 @@ def payload_object(payload: str | Column) -> Column:
 
 
 def payload_user(payload: str | Column) -> Column:
-    """The string ``user`` member of an object payload, kept exactly."""
-    return jsonfn.let(
-        jsonfn.field(payload_object(payload), "user"),
-        lambda u: F.when(jsonfn.json_kind(u) == F.lit("STRING"), jsonfn.as_string(u)),
-    )
+    """The string ``user`` member of an object payload, kept exactly. A
+    member lookup on anything but an object is null, so no separate object
+    test is needed."""
+    p = _col(payload)
+    user = jsonfn.field(F.when(_may_be_object(p), jsonfn.parse_strict_json(p)), "user")
+    return jsonfn.let(user, lambda u: F.when(jsonfn.json_kind(u) == F.lit("STRING"), jsonfn.as_string(u)))
 
 
 def canonical_envelope(bucket: Column, event_id: Column, name: Column, payload: Column) -> Column:

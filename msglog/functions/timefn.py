@@ -35,9 +35,15 @@ def check_window_seconds(seconds) -> int:
     return seconds
 
 
+def exact_div(a: Column, b: int) -> Column:
+    """a / b for a BIGINT a that is a multiple of b, exactly: the division runs
+    in DECIMAL, since a double cannot hold every BIGINT above 2^53."""
+    return (a.cast("decimal(38,0)") / F.lit(b)).cast("long")
+
+
 def floor_div(a: Column, b: int) -> Column:
-    """Integer floor division, exact for negative values too."""
-    return ((a - F.pmod(a, F.lit(b))) / F.lit(b)).cast("long")
+    """Integer floor division of a BIGINT, exact for negative values too."""
+    return exact_div(a - F.pmod(a, F.lit(b)), b)
 
 
 def floor_micros(ts: str | Column, seconds: int) -> Column:
