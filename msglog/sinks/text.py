@@ -31,5 +31,6 @@ def stream_text(df: DataFrame, path: str, checkpoint: str, line: str = "line", t
 
 
 def read_text(spark: SparkSession, path: str) -> DataFrame:
-    """Read a text folder back, one ``value`` row per stored line."""
-    return spark.read.option("encoding", "UTF-8").text(path)
+    """Read a text folder back, one ``value`` row per stored line. Lines end
+    at line feeds only; a carriage return inside a line stays in it."""
+    return spark.read.option("encoding", "UTF-8").option("lineSep", "\n").text(path)

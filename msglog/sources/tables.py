@@ -76,10 +76,15 @@ def stream_table(
     schema: T.StructType | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Streaming read of one table: every file named ``<name>.parquet`` (or
-    below a folder of that name) in data_dir, with the declared schema."""
+    """Streaming read of one table: every file named ``<name>.parquet`` in
+    data_dir or any folder below it, with the declared schema. New files of
+    the table land in new sub-folders and are picked up as they appear."""
     schema = schema or SCHEMAS[name]
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    reader = (
+        spark.readStream.schema(schema)
+        .option("pathGlobFilter", f"{name}.parquet")
+        .option("recursiveFileLookup", "true")
+    )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(data_dir)
