@@ -60,87 +60,80 @@ def event_envelope(ts: str | Column, unique_id: str | Column, name: str | Column
     )
 
 
-def _judge(v: Column, valid: Column) -> Column:
-    """Struct of the envelope check for one parsed body: ``env_reason`` (null
-    for a good envelope) and the four members of a good one. The members are
-    looked up once and the reason computed once, both bound as lambda
-    variables, since expressions inside a lambda are not de-duplicated."""
-
-    def from_members(fa: Column) -> Column:
-        fv = [fa[i] for i in range(len(ENVELOPE_FIELDS))]
-        present = fv[0].isNotNull()
-        typed = jsonfn.is_string_or_null(fv[0])
-        for f in fv[1:]:
-            present = present & f.isNotNull()
-            typed = typed & jsonfn.is_string_or_null(f)
-        reason = (
-            F.when(~valid, F.lit(NOT_UTF8))
-            .when(v.isNull(), F.lit(NOT_JSON))
-            .when(present & typed, F.lit(None).cast("string"))
-            .when(jsonfn.json_kind(v) != F.lit("OBJECT"), F.lit(NOT_OBJECT))
-            .when(~present, F.lit(MISSING_FIELD))
-            .otherwise(F.lit(BAD_TYPE))
-        )
-
-        def build(r: Column) -> Column:
-            good = r.isNull()
-            return F.struct(
-                r.alias("env_reason"),
-                *[F.when(good, jsonfn.as_string(f)).alias(col) for f, col in zip(fv, MEMBER_COLUMNS)],
-            )
-
-        return jsonfn.let(reason, build)
-
-    members = F.array(*[jsonfn.field(v, name) for name in ENVELOPE_FIELDS])
-    return jsonfn.let(members, from_members)
-
-
 def _may_be_object(text: Column) -> Column:
     """False when the text certainly is no JSON object: its first character
     is neither an opening brace nor JSON white space."""
     return F.substring(text, 1, 1).isin("{", " ", "\t", "\n", "\r")
 
 
-def envelope_check(value: str | Column, with_reason: bool = True) -> Column:
-    """One struct per binary body: ``env_reason`` (null when the body is an
-    envelope, else the first failing check) and the parsed members
-    ``bucket_name``, ``event_id``, ``event_name`` and ``payload`` (escapes
-    resolved, null for JSON null). The body is decoded and parsed once.
-
-    With ``with_reason`` false, bodies that cannot start a JSON object are
-    not parsed at all and get the reason ``not_json`` or ``not_object``
-    unresolved (reported as ``not_json``); use it when only good envelopes
-    are wanted."""
-
-    def from_valid(valid: Column) -> Column:
-        def from_text(t: Column) -> Column:
-            parse = jsonfn.parse_strict_json(t)
-            if not with_reason:
-                parse = F.when(_may_be_object(t), parse)
-            return jsonfn.let(F.when(valid, parse), lambda v: _judge(v, valid))
-
-        return jsonfn.let(decode_utf8(value), from_text)
+def with_envelope_fields(df: DataFrame, value: str = "value", with_reason: bool = True) -> DataFrame:
+    """Add ``env_reason`` (null for an envelope, else the first failing check)
+    and the parsed members ``bucket_name``, ``event_id``, ``event_name`` and
+    ``payload`` (escapes resolved, null for JSON null) to every row.
+
+    Each step is its own projection: Catalyst keeps projections apart when
+    merging them would repeat an expensive expression, so the body is
+    decoded, validated and parsed once per row, all in generated code.
+
+    With ``with_reason`` false, bodies that cannot start a JSON object are not
+    parsed and are reported as ``not_json`` even when they are other JSON; use
+    it when only good envelopes are wanted."""
+    cols = df.columns
+    s = df.select("*", is_valid_utf8(value).alias("_e_ok"), decode_utf8(value).alias("_e_text"))
+    guard = F.col("_e_ok") if with_reason else F.col("_e_ok") & _may_be_object(F.col("_e_text"))
+    s = jsonfn.with_strict_json(s, "_e_text", "_e_v", guard)
+    s = s.select("*", *[jsonfn.field(F.col("_e_v"), name).alias(f"_e_f{i}") for i, name in enumerate(ENVELOPE_FIELDS)])
+    members = [F.col(f"_e_f{i}") for i in range(len(ENVELOPE_FIELDS))]
+    present = F.lit(True)
+    typed = F.lit(True)
+    for m in members:
+        present = present & m.isNotNull()
+        typed = typed & jsonfn.is_string_or_null(m)
+    s = s.select("*", present.alias("_e_present"), typed.alias("_e_typed"))
+    reason = (
+        F.when(~F.col("_e_ok"), F.lit(NOT_UTF8))
+        .when(F.col("_e_v").isNull(), F.lit(NOT_JSON))
+        .when(F.col("_e_present") & F.col("_e_typed"), F.lit(None).cast("string"))
+        .when(jsonfn.json_kind(F.col("_e_v")) != F.lit("OBJECT"), F.lit(NOT_OBJECT))
+        .when(~F.col("_e_present"), F.lit(MISSING_FIELD))
+        .otherwise(F.lit(BAD_TYPE))
+    )
+    s = s.select("*", reason.alias("env_reason"))
+    good = F.col("env_reason").isNull()
+    return s.select(
+        *cols,
+        "env_reason",
+        *[F.when(good, jsonfn.as_string(m)).alias(c) for m, c in zip(members, MEMBER_COLUMNS)],
+    )
 
-    return jsonfn.let(is_valid_utf8(value), from_valid)
 
+def envelopes(df: DataFrame, value: str = "value", keep_value: bool = False) -> DataFrame:
+    """Only the deliveries that are envelopes, with their parsed members; the
+    raw body is dropped unless ``keep_value``."""
+    judged = with_envelope_fields(df, value, with_reason=False)
+    if not keep_value:
+        judged = judged.drop(value)
+    return jsonfn.keep_rows(judged, F.col("env_reason").isNull()).drop("env_reason")
 
-def with_envelope_fields(df: DataFrame, value: str = "value") -> DataFrame:
-    """Add ``env_reason`` and the parsed envelope members to every row."""
-    return df.withColumn("_env", envelope_check(value)).select("*", "_env.*").drop("_env")
 
+def with_payload_object(df: DataFrame, payload: str = "payload", out: str = "_payload_obj") -> DataFrame:
+    """Add ``out``: the payload text parsed as strict JSON (a member lookup on
+    anything but an object gives null, so callers need no object test)."""
+    guard = F.col(payload).isNotNull() & _may_be_object(F.col(payload))
+    return jsonfn.with_strict_json(df, payload, out, guard)
 
-def envelopes(df: DataFrame, value: str = "value") -> DataFrame:
-    """Only the deliveries that are envelopes, with their parsed members.
 
-    The check yields a zero- or one-element array that is inlined, so the
-    filter cannot be pushed below the parse and repeat it."""
-    keep = [c for c in df.columns]
-    one = F.filter(F.array(envelope_check(value, with_reason=False)), lambda e: e["env_reason"].isNull())
-    return df.select(*keep, F.inline(one)).drop("env_reason")
+def with_payload_user(df: DataFrame, payload: str = "payload", out: str = "payload_user") -> DataFrame:
+    """Add ``out``: the string ``user`` member of an object payload, exactly."""
+    s = with_payload_object(df, payload, "_pu_obj")
+    s = s.select("*", jsonfn.field(F.col("_pu_obj"), "user").alias("_pu_user"))
+    user = F.when(jsonfn.json_kind(F.col("_pu_user")) == F.lit("STRING"), jsonfn.as_string(F.col("_pu_user")))
+    return s.select(*df.columns, user.alias(out))
 
 
 def payload_object(payload: str | Column) -> Column:
-    """The payload text parsed as strict JSON when it is an object, else null."""
+    """The payload text parsed as strict JSON when it is an object, else null
+    (single-expression form for column contexts)."""
     return jsonfn.let(
         jsonfn.parse_strict_json(_col(payload)),
         lambda p: F.when(jsonfn.json_kind(p) == F.lit("OBJECT"), p),
@@ -148,9 +141,7 @@ def payload_object(payload: str | Column) -> Column:
 
 
 def payload_user(payload: str | Column) -> Column:
-    """The string ``user`` member of an object payload, kept exactly. A
-    member lookup on anything but an object is null, so no separate object
-    test is needed."""
+    """The string ``user`` member of an object payload (single-expression form)."""
     p = _col(payload)
     user = jsonfn.field(F.when(_may_be_object(p), jsonfn.parse_strict_json(p)), "user")
     return jsonfn.let(user, lambda u: F.when(jsonfn.json_kind(u) == F.lit("STRING"), jsonfn.as_string(u)))

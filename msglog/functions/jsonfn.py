@@ -11,7 +11,7 @@ error there). The second parse is only needed when the text holds a ``]``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -23,28 +23,52 @@ def let(value: Column, body) -> Column:
     """Evaluate ``value`` once and pass it to ``body`` as a lambda variable.
 
     Catalyst inlines a projected column at every place it is used (for
-    instance when it pushes a filter below the projection), which would
-    repeat an expensive parse several times per row. A lambda variable of a
-    higher-order function cannot be inlined, so this binds it exactly once."""
+    instance when it pushes a filter below the projection). A lambda variable
+    of a higher-order function cannot be inlined, so this binds it exactly
+    once; the lambda body runs interpreted, so prefer ``stage`` columns in
+    plans and keep this for single column expressions."""
     return F.element_at(F.transform(F.array(value), body), 1)
 
 
-def parse_strict_json(text: str | Column) -> Column:
-    """Parse text as exactly one strict JSON value; VARIANT, or SQL null when
-    the text is not strict JSON (empty, malformed, trailing content)."""
+def wrap_as_array(text: Column) -> Column:
+    """``[text]`` parsed as JSON: the first step of a strict parse."""
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+
 
-    def judge(t: Column) -> Column:
-        def pick(in_array: Column) -> Column:
-            first = F.variant_get(in_array, "$[0]", "variant")
-            one_value = first.isNotNull() & F.variant_get(in_array, "$[1]", "variant").isNull()
-            no_bracket_tail = (F.instr(t, "]") == 0) | F.try_parse_json(
-                F.concat(F.lit('{"k":'), t, F.lit("}"))
-            ).isNotNull()
-            return F.when(one_value & no_bracket_tail, first)
+def strict_from_array(in_array: Column, text: Column) -> Column:
+    """Finish a strict parse from ``wrap_as_array(text)``: the single element
+    when the array holds exactly one and no text follows the value."""
+    first = F.variant_get(in_array, "$[0]", "variant")
+    one_value = first.isNotNull() & F.variant_get(in_array, "$[1]", "variant").isNull()
+    no_bracket_tail = (F.instr(text, "]") == 0) | F.try_parse_json(
+        F.concat(F.lit('{"k":'), text, F.lit("}"))
+    ).isNotNull()
+    return F.when(one_value & no_bracket_tail, first)
 
-        return let(F.try_parse_json(F.concat(F.lit("["), t, F.lit("]"))), pick)
 
-    return let(_col(text), judge)
+def parse_strict_json(text: str | Column) -> Column:
+    """Parse text as exactly one strict JSON value; VARIANT, or SQL null when
+    the text is not strict JSON (empty, malformed, trailing content)."""
+    return let(_col(text), lambda t: let(wrap_as_array(t), lambda arr: strict_from_array(arr, t)))
+
+
+def with_strict_json(df: DataFrame, text: str, out: str, guard: Column | None = None) -> DataFrame:
+    """Add ``out``: ``text`` parsed as strict JSON (VARIANT or null), in two
+    stacked projections so that each parse runs once per row in generated
+    code. Rows where ``guard`` is false are not parsed."""
+    wrapped = wrap_as_array(F.col(text))
+    if guard is not None:
+        wrapped = F.when(guard, wrapped)
+    staged = df.select("*", wrapped.alias(f"{out}__array"))
+    return staged.select("*", strict_from_array(F.col(f"{out}__array"), F.col(text)).alias(out)).drop(f"{out}__array")
+
+
+def keep_rows(df: DataFrame, condition: Column) -> DataFrame:
+    """Rows where ``condition`` is true, as a generator over a zero- or
+    one-element array rather than a filter, so that the optimizer cannot
+    push it below the projections that compute its inputs and repeat them."""
+    packed = F.array(F.struct(*[F.col(c) for c in df.columns]))
+    return df.select(F.inline(F.when(condition, packed)))
 
 
 def json_kind(v: Column) -> Column:

@@ -90,6 +90,10 @@ def ewma(series: DataFrame, keys: list[str], alpha: float, block_s: int = 1800)
     if d > 0 and block_s * -np.log10(d) > 280:
         raise ValueError("block too long for the discount factors to stay in double range")
     x = F.col("message_count").cast("double")
+    # The series feeds both the per-block carries and the final values; it is
+    # checkpointed (one row per key and second, sized by the time span, not
+    # by the log) so the log is scanned once.
+    series = series.checkpoint(eager=True)
     firsts = series.groupBy(*keys).agg(F.min("sec").alias("_first"))
     s = series.join(firsts, keys)
     blk = floor_div(F.col("sec"), block_s)
@@ -101,7 +105,7 @@ def ewma(series: DataFrame, keys: list[str], alpha: float, block_s: int = 1800)
     local = (
         F.sum(F.lit(alpha) * x * F.pow(F.lit(d), -j)).over(within) * F.pow(F.lit(d), j)
     )
-    s = s.withColumn("_local", local).withColumn("_j", j)
+    s = s.withColumn("_local", local).withColumn("_j", j).checkpoint(eager=True)
     # Per-block summary: local value at the block's last second and length.
     ends = s.groupBy(*keys, "_blk").agg(
         F.max(F.struct("sec", "_local")).alias("_end"),

@@ -80,7 +80,9 @@ def heavy_hitters(df: DataFrame, col: str, support: float, error: float) -> Data
         raise ValueError("need 0 < error < support <= 1")
     k = int(np.ceil(1.0 / error))
     summaries = misra_gries(df, col, k)
-    n = summaries.select(F.sum("rows")).scalar()
+    # The row count is a plain count(*), which a Parquet scan answers from
+    # row-group metadata; it does not run the summaries a second time.
+    n = df.select(F.count(F.lit(1))).scalar()
     merged = summaries.where(F.col("item").isNotNull()).groupBy("item").agg(F.sum("est").alias("est"))
     return merged.where(F.col("est") >= F.lit(support - error) * n).select(
         F.col("item").alias(col), F.col("est").cast("double").alias("est_count")

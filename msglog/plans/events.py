@@ -21,28 +21,22 @@ from msglog.sources import tables
 from msglog.workdir import new_run_dir
 
 
-def parsed_envelopes(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+def parsed_envelopes(
+    spark: SparkSession, data_dir: str, columns: list[str] | None = None, keep_value: bool = False
+) -> DataFrame:
     """Envelope rows of the log (duplicates kept) with their parsed members.
 
     ``columns`` picks the log columns to carry along, so the scan reads only
-    those and ``value``."""
+    those and ``value`` (kept in the output only with ``keep_value``)."""
     cols = columns or ["log_offset", "queue"]
     d = tables.deliveries(spark, data_dir).select(*dict.fromkeys(cols + ["value"]))
-    return E.envelopes(d)
+    return E.envelopes(d, keep_value=keep_value)
 
 
 def envelope_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four envelope members and the user inside the doubly encoded payload."""
-    env = parsed_envelopes(spark, data_dir)
-    return env.select(
-        "log_offset",
-        "queue",
-        "bucket_name",
-        "event_id",
-        "event_name",
-        "payload",
-        E.payload_user("payload").alias("payload_user"),
-    )
+    env = E.with_payload_user(parsed_envelopes(spark, data_dir))
+    return env.select("log_offset", "queue", "bucket_name", "event_id", "event_name", "payload", "payload_user")
 
 
 def event_id_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,8 +101,8 @@ def duplicate_event_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _user_envelopes(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
-    env = parsed_envelopes(spark, data_dir, columns)
-    return env.withColumn("payload_user", E.payload_user("payload")).where(F.col("payload_user").isNotNull())
+    env = E.with_payload_user(parsed_envelopes(spark, data_dir, columns))
+    return jsonfn.keep_rows(env, F.col("payload_user").isNotNull())
 
 
 def payload_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,7 +140,7 @@ def approx_hourly_users(spark: SparkSession, data_dir: str, rsd: float = 0.01) -
 def envelope_canonical(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every envelope rewritten in one canonical byte form, and whether the
     delivered text already was in that form."""
-    env = parsed_envelopes(spark, data_dir)
+    env = parsed_envelopes(spark, data_dir, keep_value=True)
     canon = E.canonical_envelope(F.col("bucket_name"), F.col("event_id"), F.col("event_name"), F.col("payload"))
     return env.select("log_offset", canon.alias("canonical"), decode_utf8("value").alias("_text")).select(
         "log_offset", "canonical", (F.col("canonical") == F.col("_text")).alias("same_bytes")
@@ -168,7 +162,7 @@ def envelope_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None
     The failures are written with their raw bytes to a quarantine table,
     which is read back; only envelopes go on to the event jobs."""
     d = tables.deliveries(spark, data_dir).select("log_offset", "queue", "value")
-    judged = E.with_envelope_fields(d).where(F.col("env_reason").isNotNull())
+    judged = jsonfn.keep_rows(E.with_envelope_fields(d), F.col("env_reason").isNotNull())
     out_dir = out_dir or new_run_dir(spark, "envelope-quarantine")
     judged.select("log_offset", "queue", F.col("env_reason").alias("reason"), "value").write.mode(
         "errorifexists"
@@ -196,18 +190,22 @@ def payload_amount_by_currency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly amount totals per currency as written, each event counted once
     from its delivery with the smallest log offset."""
     env = parsed_envelopes(spark, data_dir, ["log_offset", "arrival_ts"]).where(F.col("event_id").isNotNull())
-    obj = E.payload_object("payload")
-    env = env.withColumn("_p", obj)
-    amount = jsonfn.field(F.col("_p"), "amount")
-    currency = jsonfn.field(F.col("_p"), "currency")
-    env = env.where(jsonfn.is_json_number(amount) & (jsonfn.json_kind(currency) == F.lit("STRING")))
+    env = E.with_payload_object(env, "payload", "_p")
+    env = env.select(
+        "*",
+        jsonfn.field(F.col("_p"), "amount").alias("_amount"),
+        jsonfn.field(F.col("_p"), "currency").alias("_currency"),
+    )
+    ok = jsonfn.is_json_number(F.col("_amount")) & (jsonfn.json_kind(F.col("_currency")) == F.lit("STRING"))
     env = env.select(
         F.lower("event_id").alias("event_key"),
         "log_offset",
         "arrival_ts",
-        F.variant_get(amount, "$", "double").alias("amount"),
-        jsonfn.as_string(currency).alias("currency"),
+        F.variant_get(F.col("_amount"), "$", "double").alias("amount"),
+        jsonfn.as_string(F.col("_currency")).alias("currency"),
+        ok.alias("_ok"),
     )
+    env = jsonfn.keep_rows(env, F.col("_ok")).drop("_ok")
     first = env.groupBy("event_key").agg(F.min(F.struct("log_offset", "arrival_ts", "amount", "currency")).alias("f"))
     return first.groupBy(floor_time("f.arrival_ts", 3600).alias("hour_start"), F.col("f.currency").alias("currency")).agg(
         F.count(F.lit(1)).alias("events"), F.sum("f.amount").alias("total_amount")

@@ -139,22 +139,44 @@ def peak_second_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def minute_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per queue and UTC minute: rows, bytes, active seconds, busiest-second
-    count and distinct raw bodies."""
+    count and distinct raw bodies.
+
+    One scan and two partial aggregates, no join: rows are first counted per
+    (queue, minute, body) into sixty per-second counters, then summed per
+    (queue, minute), where each body-row is one distinct body and the summed
+    counters give the per-second counts."""
     d = tables.deliveries(spark, data_dir).select("queue", "arrival_ts", "value")
-    d = d.withColumn("minute_start", floor_time("arrival_ts", 60))
-    totals = d.groupBy("queue", "minute_start").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.sum(byte_length("value")).cast("long").alias("bytes"),
-        F.count_distinct("value").alias("distinct_bodies"),
+    us = F.unix_micros("arrival_ts")
+    d = d.select(
+        "queue",
+        floor_time("arrival_ts", 60).alias("minute_start"),
+        (F.pmod(us, F.lit(60 * MICROS)) / F.lit(MICROS)).cast("int").alias("_sec"),
+        byte_length("value").alias("_bytes"),
+        "value",
     )
-    per_sec = d.groupBy("queue", "minute_start", floor_time("arrival_ts", 1).alias("s")).agg(
-        F.count(F.lit(1)).alias("c")
+    per_body = d.groupBy("queue", "minute_start", "value").agg(
+        F.sum("_bytes").cast("long").alias("_b"),
+        *[F.count(F.when(F.col("_sec") == i, F.lit(1))).alias(f"_s{i}") for i in range(60)],
     )
-    peaks = per_sec.groupBy("queue", "minute_start").agg(
-        F.count(F.lit(1)).cast("int").alias("active_seconds"), F.max("c").alias("max_per_second")
+    per_min = per_body.groupBy("queue", "minute_start").agg(
+        F.count(F.lit(1)).alias("distinct_bodies"),
+        F.sum("_b").cast("long").alias("bytes"),
+        *[F.sum(f"_s{i}").alias(f"_s{i}") for i in range(60)],
     )
-    return totals.join(peaks, ["queue", "minute_start"]).select(
-        "queue", "minute_start", "rows", "bytes", "active_seconds", "max_per_second", "distinct_bodies"
+    secs = [F.col(f"_s{i}") for i in range(60)]
+    rows = secs[0]
+    active = (secs[0] > 0).cast("int")
+    for c in secs[1:]:
+        rows = rows + c
+        active = active + (c > 0).cast("int")
+    return per_min.select(
+        "queue",
+        "minute_start",
+        rows.cast("long").alias("rows"),
+        "bytes",
+        active.cast("int").alias("active_seconds"),
+        F.greatest(*secs).cast("long").alias("max_per_second"),
+        "distinct_bodies",
     )
 
 
@@ -335,9 +357,11 @@ def heavy_hitter_bodies(spark: SparkSession, data_dir: str, k: int = 20) -> Data
     ascending), their share of all rows and the queues they appear in.
 
     Counts are partial-aggregated per body before the shuffle; the top k is
-    a bounded take; the total is a scalar subquery, not a join."""
-    d = tables.deliveries(spark, data_dir).select("queue", "value")
-    total = d.select(F.count(F.lit(1))).scalar()
+    a bounded take; the total is a scalar ``count(*)`` subquery, which reads
+    no column data from the Parquet files, only their row counts."""
+    log = tables.deliveries(spark, data_dir)
+    total = log.select(F.count(F.lit(1))).scalar()
+    d = log.select("queue", "value")
     per_body = d.groupBy(F.col("value").alias("body")).agg(
         F.count(F.lit(1)).alias("occurrences"), F.count_distinct("queue").alias("queues")
     )
