@@ -11,7 +11,7 @@ from msglog.functions.timefn import MICROS, check_window_seconds, diff_millis, f
 from msglog.operators import series as S
 from msglog.operators import windows as W
 from msglog.operators.messages import RATE_LABEL
-from msglog.operators.stats import nearest_rank_stats
+from msglog.operators.stats import nearest_rank_stats, top_k_per_group
 from msglog.plans.jobs import DEFAULT_QUEUE, queue_rows
 from msglog.sources import tables
 
@@ -84,14 +84,9 @@ def top_bodies_per_window(
     per_body = d.groupBy(floor_time("arrival_ts", seconds).alias("window_start"), "body").agg(
         F.sum(F.col("length").cast("long")).alias("total_length"), F.count(F.lit(1)).alias("occurrences")
     )
-    order = Window.partitionBy("window_start").orderBy(
-        F.col("total_length").desc(), F.col("occurrences").desc(), F.col("body").asc()
-    )
-    return (
-        per_body.withColumn("rank", F.row_number().over(order).cast("int"))
-        .where(F.col("rank") <= k)
-        .select("window_start", "rank", "body", "total_length", "occurrences")
-    )
+    order = [F.col("total_length").desc(), F.col("occurrences").desc(), F.col("body").asc()]
+    top = top_k_per_group(per_body, ["window_start"], order, k, salt_of="body")
+    return top.select("window_start", "rank", "body", "total_length", "occurrences")
 
 
 def event_time_length_sum(spark: SparkSession, data_dir: str, seconds: int = 10, queue: str = DEFAULT_QUEUE) -> DataFrame:

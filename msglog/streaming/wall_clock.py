@@ -14,6 +14,7 @@ import time
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -25,6 +26,30 @@ from msglog.workdir import new_run_dir
 
 OUTPUT_SCHEMA = "window_start timestamp, window_end timestamp, body string, occurrences long, total_length long"
 STATE_SCHEMA = "occurrences long, total_length long"
+PRE_SUM_SCHEMA = "start_us long, end_us long, body string, occurrences long, total_length long"
+
+
+def _pre_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sum each Arrow batch by (window, body) before the stateful step, so a
+    hot body reaches its state as one row per batch, not one per message.
+    Grouping runs in Arrow, which compares the body bytes exactly."""
+    for batch in batches:
+        if batch.num_rows == 0:
+            continue
+        summed = (
+            pa.Table.from_batches([batch])
+            .group_by(["start_us", "end_us", "body"], use_threads=False)
+            .aggregate([("length", "count"), ("length", "sum")])
+        )
+        yield from pa.table(
+            {
+                "start_us": summed["start_us"],
+                "end_us": summed["end_us"],
+                "body": summed["body"],
+                "occurrences": summed["length_count"].cast(pa.int64()),
+                "total_length": summed["length_sum"].cast(pa.int64()),
+            }
+        ).to_batches()
 
 
 def _flush_on_time(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -44,8 +69,8 @@ def _flush_on_time(key: tuple, batches: Iterator[pd.DataFrame], state: GroupStat
         return
     occ, total = state.get if state.exists else (0, 0)
     for pdf in batches:
-        occ += len(pdf)
-        total += int(pdf["length"].fillna(0).sum())
+        occ += int(pdf["occurrences"].sum())
+        total += int(pdf["total_length"].sum())
     state.update((occ, total))
     wait_ms = int(end_us // 1000) - state.getCurrentProcessingTimeMs()
     state.setTimeoutDuration(max(1, wait_ms))
@@ -62,8 +87,9 @@ def wall_clock_sums(stream: DataFrame, seconds: int) -> DataFrame:
         start_us.alias("start_us"),
         (start_us + F.lit(seconds * MICROS)).alias("end_us"),
         "body",
-        "length",
+        F.coalesce(F.col("length"), F.lit(0)).cast("long").alias("length"),
     )
+    s = s.mapInArrow(_pre_sum, PRE_SUM_SCHEMA)
     return s.groupBy("start_us", "end_us", "body").applyInPandasWithState(
         _flush_on_time, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.ProcessingTimeTimeout
     )
@@ -81,7 +107,9 @@ def wall_clock_window_sums(
     """Run the wall-clock window job over one queue until every window it
     opened has been flushed by the clock, then return what it emitted."""
     run_dir = run_dir or new_run_dir(spark, "wall-clock")
-    src = tables.stream_table(spark, data_dir, tables.QUEUE_DELIVERIES).where(F.col("queue") == F.lit(queue))
+    src = tables.stream_table(spark, data_dir, tables.QUEUE_DELIVERIES, max_files_per_trigger=1).where(
+        F.col("queue") == F.lit(queue)
+    )
     q = (
         wall_clock_sums(src, seconds)
         .writeStream.format("parquet")

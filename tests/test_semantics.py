@@ -263,3 +263,29 @@ def test_burst_sessions_cover_rows(spark, sf001):
     total = sum(r[3] for r in spark_rows(traffic.burst_sessions(spark, sf001)))
     assert total == len(M.load(sf001))
     assert math.isfinite(total)
+
+
+def test_wall_clock_flushes_idle_stream(spark):
+    from msglog.streaming.wall_clock import wall_clock_window_sums
+
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # Made-up input: one small file and then no more data.
+    _write_log_file(os.path.join(base, "data", "queue_deliveries.parquet"), [(1, "a"), (2, "a"), (3, "bb")])
+    out = wall_clock_window_sums(spark, os.path.join(base, "data"), seconds=2, run_dir=os.path.join(base, "run"))
+    per_body = Counter()
+    for r in out.collect():
+        per_body[r.body] += r.total_length
+    assert per_body == Counter({"a": 2, "bb": 2})
+
+
+def test_wall_clock_totals(spark, sf001):
+    from msglog.streaming.wall_clock import wall_clock_window_sums
+
+    want = Counter()
+    for r in M.load(sf001):
+        if r["queue"] == "spark_ingest":
+            want[M.decode(r["value"])] += 1
+    got = Counter()
+    for r in wall_clock_window_sums(spark, sf001).collect():
+        got[r.body] += r.occurrences
+    assert got == want
