@@ -33,7 +33,10 @@ def fill_gaps(counts: DataFrame, keys: list[str], block_s: int = BLOCK_SECONDS)
 
     The spine is generated block by block (each array holds at most
     ``block_s`` seconds), then unioned with the counts and summed, so no row
-    ever carries a key's whole time span and no join is needed."""
+    ever carries a key's whole time span and no join is needed. The counts
+    (one row per key and active second) are checkpointed first, so both
+    uses read them back instead of aggregating the log twice."""
+    counts = counts.checkpoint(eager=True)
     bounds = counts.groupBy(*keys).agg(F.min("sec").alias("_lo"), F.max("sec").alias("_hi"))
     blocks = bounds.select(
         *keys,
@@ -83,17 +86,17 @@ def ewma(series: DataFrame, keys: list[str], alpha: float, block_s: int = 1800)
     the block length); the value carried in from earlier blocks then decays
     geometrically. The carry itself is the same recurrence over one row per
     block, run sequentially per key in a grouped pandas function whose input
-    is one row per block, bounded by the key's time span / block_s."""
+    is one row per block, bounded by the key's time span / block_s.
+
+    The series is read twice (per-key first second, and the blocks), so pass
+    a checkpointed or otherwise cheap one; the windowed blocks are
+    checkpointed here because both the carries and the result need them."""
     d = 1.0 - alpha
     if not 0.0 < alpha <= 1.0:
         raise ValueError("alpha must be in (0, 1]")
     if d > 0 and block_s * -np.log10(d) > 280:
         raise ValueError("block too long for the discount factors to stay in double range")
     x = F.col("message_count").cast("double")
-    # The series feeds both the per-block carries and the final values; it is
-    # checkpointed (one row per key and second, sized by the time span, not
-    # by the log) so the log is scanned once.
-    series = series.checkpoint(eager=True)
     firsts = series.groupBy(*keys).agg(F.min("sec").alias("_first"))
     s = series.join(firsts, keys)
     blk = floor_div(F.col("sec"), block_s)

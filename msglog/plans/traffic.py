@@ -213,8 +213,10 @@ def burst_sessions(spark: SparkSession, data_dir: str, gap_seconds: int = 5) ->
 
 
 def _filled_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gap-free per-second counts per queue, checkpointed: one row per queue
+    and second of its active span, sized by time, not by the log."""
     d = tables.deliveries(spark, data_dir).select("queue", "arrival_ts")
-    return S.fill_gaps(S.second_counts(d, ["queue"]), ["queue"])
+    return S.fill_gaps(S.second_counts(d, ["queue"]), ["queue"]).checkpoint(eager=True)
 
 
 def message_rate_filled(spark: SparkSession, data_dir: str) -> DataFrame:
