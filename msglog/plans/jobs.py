@@ -250,3 +250,10 @@ SELECT request_id,
                 32768 + ((request_id >> 40) & 16383), 1099511627776 + (request_id & 1099511627775)) END AS event_id
 FROM k
 """
+
+
+def tag_constant(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivery tagged with the rate job's constant pair
+    (message/sec, 1): the input of its per-second count."""
+    d = tables.deliveries(spark, data_dir).select("msg_id")
+    return M.tag_constant(d)
