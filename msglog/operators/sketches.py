@@ -87,3 +87,29 @@ def heavy_hitters(df: DataFrame, col: str, support: float, error: float) -> Data
     return merged.where(F.col("est") >= F.lit(support - error) * n).select(
         F.col("item").alias(col), F.col("est").cast("double").alias("est_count")
     )
+
+
+def top_k_candidates(df: DataFrame, col: str, k: int, counters: int = 1000, max_candidates: int = 100_000) -> DataFrame | None:
+    """Items that can be among the k most frequent values of ``col``, found
+    from one pass of Misra-Gries summaries, or None when no small exact
+    candidate set exists.
+
+    Estimates fall short by at most E = n/(counters+1). If e_k is the k-th
+    largest estimate, at least k items have a true count of e_k or more, so
+    every top-k item has a true count of at least e_k and an estimate of at
+    least e_k - E: those items are the candidates. When e_k - E is not
+    positive, items missing from the summaries could qualify, and when the
+    candidates exceed ``max_candidates`` they are too many to broadcast; the
+    caller then counts exactly without candidates."""
+    summaries = misra_gries(df, col, counters)
+    merged = summaries.where(F.col("item").isNotNull()).groupBy("item").agg(F.sum("est").alias("est"))
+    merged = merged.checkpoint(eager=True)
+    n = summaries.where(F.col("item").isNull()).select(F.sum("rows")).first()[0] or 0
+    slack = n / (counters + 1)
+    kth = merged.orderBy(F.col("est").desc()).limit(k).select(F.min("est")).first()[0]
+    if kth is None or kth - slack <= 0:
+        return None
+    cands = merged.where(F.col("est") >= F.lit(kth - slack)).select(F.col("item").alias(col))
+    if cands.limit(max_candidates + 1).count() > max_candidates:
+        return None
+    return cands

@@ -353,13 +353,20 @@ def heavy_hitter_bodies(spark: SparkSession, data_dir: str, k: int = 20) -> Data
     """The k most frequent raw bodies of the whole log (ties by bytes
     ascending), their share of all rows and the queues they appear in.
 
-    Counts are partial-aggregated per body before the shuffle; the top k is
-    a bounded take; the total is a scalar ``count(*)`` subquery, which reads
-    no column data from the Parquet files, only their row counts."""
+    Exact without shuffling every distinct body: a bounded Misra-Gries pass
+    finds the bodies that can reach the top k, a broadcast semi-join (its
+    size checked first) counts just those exactly, and only when no small
+    candidate set exists are all bodies counted. The total is a scalar
+    ``count(*)``, which reads only the Parquet row counts."""
+    from msglog.operators.sketches import top_k_candidates
+
     log = tables.deliveries(spark, data_dir)
     total = log.select(F.count(F.lit(1))).scalar()
-    d = log.select("queue", "value")
-    per_body = d.groupBy(F.col("value").alias("body")).agg(
+    d = log.select("queue", F.col("value").alias("body"))
+    cands = top_k_candidates(d, "body", k)
+    if cands is not None:
+        d = d.join(F.broadcast(cands), "body", "left_semi")
+    per_body = d.groupBy("body").agg(
         F.count(F.lit(1)).alias("occurrences"), F.count_distinct("queue").alias("queues")
     )
     top = per_body.orderBy(F.col("occurrences").desc(), F.col("body").asc()).limit(k)
