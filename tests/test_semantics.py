@@ -289,3 +289,28 @@ def test_wall_clock_totals(spark, sf001):
     for r in wall_clock_window_sums(spark, sf001).collect():
         got[r.body] += r.occurrences
     assert got == want
+
+
+def test_nearest_rank_stats_random(spark):
+    from msglog.operators.stats import nearest_rank_stats
+
+    rng = np.random.default_rng(7)
+    rows = []
+    for g in range(6):
+        n = 5000 if g == 0 else int(rng.integers(1, 60))
+        vals = np.concatenate([rng.normal(0, 50, n // 2), rng.integers(-3, 3, n - n // 2).astype(float)])
+        rows += [(g, float(v)) for v in vals]
+    rows += [(9, 0.0)] * 7 + [(9, -0.5)]
+    df = spark.createDataFrame(rows, "g int, v double")
+    ps = {"p50": 0.5, "p95": 0.95, "p99": 0.99, "p1": 0.01}
+    got = {r.g: r for r in nearest_rank_stats(df, ["g"], "v", ps, mean="m", max_="mx", min_="mn").collect()}
+    by_g = {}
+    for g, v in rows:
+        by_g.setdefault(g, []).append(v)
+    for g, vals in by_g.items():
+        vals.sort()
+        n = len(vals)
+        r = got[g]
+        assert r.n == n and r.mx == vals[-1] and r.mn == vals[0] and abs(r.m - sum(vals) / n) < 1e-9 * max(1, abs(sum(vals)))
+        for name, p in ps.items():
+            assert getattr(r, name) == vals[max(1, math.ceil(p * n - 1e-12)) - 1], (g, name)
