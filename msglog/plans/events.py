@@ -88,13 +88,18 @@ def duplicate_event_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     split into queues (fanout), messages and redeliveries."""
     env = parsed_envelopes(spark, data_dir, ["log_offset", "queue", "msg_id", "redelivered"])
     env = env.where(F.col("event_id").isNotNull()).withColumn("event_id", F.lower("event_id"))
+    # Stored copies share their log offset: collapse them first, so the
+    # offset counts become plain counts and only two distinct counts remain.
+    per_offset = env.groupBy("event_id", "log_offset").agg(
+        F.first("queue").alias("queue"), F.first("msg_id").alias("msg_id"), F.first("redelivered").alias("redelivered")
+    )
     return (
-        env.groupBy("event_id")
+        per_offset.groupBy("event_id")
         .agg(
-            F.count_distinct("log_offset").alias("deliveries"),
+            F.count(F.lit(1)).alias("deliveries"),
             F.count_distinct("queue").alias("queues"),
             F.count_distinct("msg_id").alias("messages"),
-            F.count_distinct(F.when(F.col("redelivered"), F.col("log_offset"))).alias("redelivered"),
+            F.count(F.when(F.col("redelivered"), F.lit(1))).alias("redelivered"),
         )
         .where(F.col("deliveries") >= 2)
     )
