@@ -27,6 +27,9 @@ from msglog.sources import tables
 from msglog.workdir import new_run_dir
 
 DEFAULT_QUEUE = "spark_ingest"
+# New log files taken per micro-batch: bounds each batch on a large backlog
+# while keeping per-batch overhead small.
+FILES_PER_TRIGGER = 1000
 
 
 def queue_stream(spark: SparkSession, data_dir: str, queue: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -104,11 +107,16 @@ def run_to_parquet(
 
 
 def length_stream(
-    spark: SparkSession, data_dir: str, queue: str = DEFAULT_QUEUE, run_dir: str | None = None, runs: int = 2
+    spark: SparkSession,
+    data_dir: str,
+    queue: str = DEFAULT_QUEUE,
+    run_dir: str | None = None,
+    runs: int = 2,
+    files_per_trigger: int = FILES_PER_TRIGGER,
 ) -> DataFrame:
     """The length job over the log read as a stream, checkpointed."""
     run_dir = run_dir or new_run_dir(spark, "length-stream")
-    out = length_lines(queue_stream(spark, data_dir, queue, max_files_per_trigger=1))
+    out = length_lines(queue_stream(spark, data_dir, queue, max_files_per_trigger=files_per_trigger))
     run_to_parquet(out, f"{run_dir}/out", f"{run_dir}/checkpoint", runs)
     return spark.read.schema(out.schema).parquet(f"{run_dir}/out")
 
@@ -121,11 +129,12 @@ def window_length_stream(
     queue: str = DEFAULT_QUEUE,
     run_dir: str | None = None,
     runs: int = 2,
+    files_per_trigger: int = FILES_PER_TRIGGER,
 ) -> DataFrame:
     """The window job over the log read as a stream: closed windows only."""
     seconds = check_window_seconds(seconds)
     run_dir = run_dir or new_run_dir(spark, "window-stream")
-    out = window_sums(queue_stream(spark, data_dir, queue, max_files_per_trigger=1), seconds, delay_seconds)
+    out = window_sums(queue_stream(spark, data_dir, queue, max_files_per_trigger=files_per_trigger), seconds, delay_seconds)
     run_to_parquet(out, f"{run_dir}/out", f"{run_dir}/checkpoint", runs)
     return spark.read.schema(out.schema).parquet(f"{run_dir}/out")
 
@@ -137,19 +146,26 @@ def message_rate_stream(
     queue: str = DEFAULT_QUEUE,
     run_dir: str | None = None,
     runs: int = 2,
+    files_per_trigger: int = FILES_PER_TRIGGER,
 ) -> DataFrame:
     """The rate job over the log read as a stream: closed seconds only."""
     run_dir = run_dir or new_run_dir(spark, "rate-stream")
-    out = rate_counts(queue_stream(spark, data_dir, queue, max_files_per_trigger=1), delay_seconds)
+    out = rate_counts(queue_stream(spark, data_dir, queue, max_files_per_trigger=files_per_trigger), delay_seconds)
     run_to_parquet(out, f"{run_dir}/out", f"{run_dir}/checkpoint", runs)
     return spark.read.schema(out.schema).parquet(f"{run_dir}/out")
 
 
-def publish_stream(spark: SparkSession, data_dir: str, run_dir: str | None = None, runs: int = 2) -> DataFrame:
+def publish_stream(
+    spark: SparkSession,
+    data_dir: str,
+    run_dir: str | None = None,
+    runs: int = 2,
+    files_per_trigger: int = FILES_PER_TRIGGER,
+) -> DataFrame:
     """The publisher over publish requests read as a stream: envelope, route
     through the (static) bindings and append to a log partitioned by queue."""
     run_dir = run_dir or new_run_dir(spark, "publish-stream")
-    reqs = tables.stream_table(spark, data_dir, tables.PUBLISH_REQUESTS, max_files_per_trigger=1)
+    reqs = tables.stream_table(spark, data_dir, tables.PUBLISH_REQUESTS, max_files_per_trigger=files_per_trigger)
     rows = P.as_log_rows(P.publish(reqs, tables.bindings(spark, data_dir)))
     run_to_parquet(rows, f"{run_dir}/log", f"{run_dir}/checkpoint", runs, partition_by=["queue"])
     return P.read_log(spark, f"{run_dir}/log").select(
@@ -169,13 +185,14 @@ def console_rate_stream(
     max_rows: int = 1000,
     out: TextIO | None = None,
     run_dir: str | None = None,
+    files_per_trigger: int = FILES_PER_TRIGGER,
 ) -> str:
     """Run the streaming rate job with the capped console sink and return
     what it printed (also written to ``out``, stdout by default)."""
     run_dir = run_dir or new_run_dir(spark, "console-stream")
     buf = io.StringIO()
     q = stream_console(
-        rate_counts(queue_stream(spark, data_dir, queue, max_files_per_trigger=1)),
+        rate_counts(queue_stream(spark, data_dir, queue, max_files_per_trigger=files_per_trigger)),
         f"{run_dir}/checkpoint",
         max_rows=max_rows,
         out=buf,

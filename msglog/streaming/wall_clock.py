@@ -103,11 +103,12 @@ def wall_clock_window_sums(
     run_dir: str | None = None,
     trigger_seconds: int = 1,
     timeout_s: float = 300.0,
+    files_per_trigger: int = 1000,
 ) -> DataFrame:
     """Run the wall-clock window job over one queue until every window it
     opened has been flushed by the clock, then return what it emitted."""
     run_dir = run_dir or new_run_dir(spark, "wall-clock")
-    src = tables.stream_table(spark, data_dir, tables.QUEUE_DELIVERIES, max_files_per_trigger=1).where(
+    src = tables.stream_table(spark, data_dir, tables.QUEUE_DELIVERIES, max_files_per_trigger=files_per_trigger).where(
         F.col("queue") == F.lit(queue)
     )
     q = (
