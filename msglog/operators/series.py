@@ -142,3 +142,21 @@ def ewma(series: DataFrame, keys: list[str], alpha: float, block_s: int = 1800)
     out = s.join(carries, [*keys, "_blk"])
     value = F.col("_local") + F.pow(F.lit(d), F.col("_j") + F.lit(1.0)) * F.col("_carry_in")
     return out.select(*keys, "sec", "message_count", value.alias("ewma"))
+
+
+def prior_max(df: DataFrame, keys: list[str], order: str, value, out: str, block: int = 1 << 16) -> DataFrame:
+    """Add ``out``: the largest ``value`` among rows of the same keys whose
+    ``order`` (a BIGINT, unique within the keys) is smaller; null for the
+    first row. This is a stream's watermark before each row, in log order.
+
+    Computed in blocks of ``block`` consecutive order values: a running
+    maximum inside each (keys, block) window, plus the maximum of all earlier
+    blocks taken from a small per-block table, so no task sees a whole key."""
+    v = F.col(value) if isinstance(value, str) else value
+    rows = df.withColumns({"_pm_blk": floor_div(F.col(order), block), "_pm_v": v})
+    per_block = rows.groupBy(*keys, "_pm_blk").agg(F.max("_pm_v").alias("_pm_bmax"))
+    earlier = Window.partitionBy(*keys).orderBy("_pm_blk").rowsBetween(Window.unboundedPreceding, -1)
+    prior = per_block.select(*keys, "_pm_blk", F.max("_pm_bmax").over(earlier).alias("_pm_before"))
+    inside = Window.partitionBy(*keys, "_pm_blk").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumn("_pm_inside", F.max("_pm_v").over(inside)).join(prior, [*keys, "_pm_blk"])
+    return rows.withColumn(out, F.greatest("_pm_inside", "_pm_before")).drop("_pm_blk", "_pm_v", "_pm_bmax", "_pm_before", "_pm_inside")

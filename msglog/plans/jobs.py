@@ -15,7 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from msglog.functions.text import decode_utf8, is_valid_utf8, pair_line, utf16_length
-from msglog.functions.timefn import check_window_seconds
+from msglog.functions.timefn import MICROS, check_window_seconds
+from msglog.functions.timefn import date_bucket as utc_day_bucket
+from msglog.functions.uuid1 import time_uuid as version1_uuid
+from msglog.operators.routing import route_fanout as route_to_queues
 from msglog.operators import messages as M
 from msglog.operators import publish as P
 from msglog.operators import windows as W
@@ -95,9 +98,7 @@ def publish_job(spark: SparkSession, data_dir: str, log_dir: str | None = None)
 
 def route_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each publish request copied to every queue bound to its exchange."""
-    from msglog.operators.routing import route_fanout as route
-
-    return route(tables.requests(spark, data_dir), tables.bindings(spark, data_dir)).select(
+    return route_to_queues(tables.requests(spark, data_dir), tables.bindings(spark, data_dir)).select(
         "request_id", "exchange", "routing_key", "queue"
     )
 
@@ -154,16 +155,14 @@ def write_text_roundtrip(
 
 def date_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each publish request's UTC day bucket name, date_YYYY_MM_DD."""
-    from msglog.functions.timefn import date_bucket as bucket
-
-    return tables.requests(spark, data_dir).select("request_id", bucket("requested_ts").alias("bucket_name"))
+    return tables.requests(spark, data_dir).select("request_id", utc_day_bucket("requested_ts").alias("bucket_name"))
 
 
 def time_uuid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each publish request's version-1 time UUID from its time and id."""
-    from msglog.functions.uuid1 import time_uuid as uuid1
-
-    return tables.requests(spark, data_dir).select("request_id", uuid1("requested_ts", "request_id").alias("event_id"))
+    return tables.requests(spark, data_dir).select(
+        "request_id", version1_uuid("requested_ts", "request_id").alias("event_id")
+    )
 
 
 def event_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,8 +177,6 @@ def stamp_arrival(spark: SparkSession, data_dir: str, max_skew_seconds: int = 36
     (present and within ``max_skew_seconds`` of arrival), otherwise by the
     processing clock, the default time mode of a consumer that receives no
     timestamps. ``clock`` tells which one timed the row."""
-    from msglog.functions.timefn import MICROS
-
     d = tables.deliveries(spark, data_dir).select("log_offset", "queue", "published_ts", "arrival_ts")
     d = M.stamp_arrival(d, ts=None, out="processing_ts")
     skew = F.abs(F.unix_micros("published_ts") - F.unix_micros("arrival_ts"))

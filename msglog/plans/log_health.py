@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from msglog.functions.text import byte_length, decode_utf8, first_invalid_byte, is_valid_utf8
-from msglog.functions.timefn import MICROS, floor_micros, floor_time, utc_date
+from msglog.functions.timefn import MICROS, check_window_seconds, floor_micros, floor_time, utc_date
+from msglog.operators.series import prior_max
 from msglog.sources import tables
 from msglog.workdir import new_run_dir
 
@@ -114,21 +115,12 @@ def late_rows(
     """Rows that reach the log after their arrival-time window closed: with
     the watermark at a row being the latest arrival among all rows earlier
     in log order, minus the delay, a row is late when its window end is at
-    or before that watermark.
-
-    The running maximum over log order is computed in blocks of ``block``
-    offsets: a window inside each block, plus the maximum of all earlier
-    blocks from a small per-block table, so no single task sees the log."""
+    or before that watermark. The running maximum over log order is computed
+    in blocks of offsets (``series.prior_max``)."""
     d = tables.deliveries(spark, data_dir).select("log_offset", "queue", "arrival_ts")
     rows = d.groupBy("log_offset").agg(F.first("queue").alias("queue"), F.first("arrival_ts").alias("arrival_ts"))
-    rows = rows.withColumn("_blk", F.floor(F.col("log_offset") / F.lit(block)).cast("long"))
-    us = F.unix_micros("arrival_ts")
-    per_block = rows.groupBy("_blk").agg(F.max(us).alias("_blk_max"))
-    earlier = Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    prior = per_block.select("_blk", F.max("_blk_max").over(earlier).alias("_before_blk"))
-    inside = Window.partitionBy("_blk").orderBy("log_offset").rowsBetween(Window.unboundedPreceding, -1)
-    rows = rows.withColumn("_inside", F.max(us).over(inside)).join(prior, "_blk")
-    wm_us = F.greatest("_inside", "_before_blk") - F.lit(delay_seconds * MICROS)
+    rows = prior_max(rows, [], "log_offset", F.unix_micros("arrival_ts"), "_seen", block)
+    wm_us = F.col("_seen") - F.lit(delay_seconds * MICROS)
     end_us = floor_micros("arrival_ts", seconds) + F.lit(seconds * MICROS)
     out = rows.select("log_offset", "queue", "arrival_ts", end_us.alias("_end"), wm_us.alias("_wm"))
     return out.where(F.col("_end") <= F.col("_wm")).select(
@@ -141,6 +133,40 @@ def late_rows(
     )
 
 
+def watermark_delay_report(
+    spark: SparkSession,
+    data_dir: str,
+    seconds: int = 10,
+    delays: tuple[int, ...] = (0, 1, 5, 10, 30, 60, 300),
+    block: int = 1 << 16,
+) -> DataFrame:
+    """How many rows the streaming window job of each queue would drop as
+    late, for several watermark delays: the watermark before a row is the
+    latest arrival among earlier rows of the same queue in log order, minus
+    the delay, and the row is dropped when its window end is at or before it.
+
+    The lateness margin (watermark without delay minus window end) is computed
+    once per distinct log offset; each delay is then one conditional count."""
+    seconds = check_window_seconds(seconds)
+    d = tables.deliveries(spark, data_dir).select("log_offset", "queue", "arrival_ts")
+    rows = d.groupBy("log_offset").agg(F.first("queue").alias("queue"), F.first("arrival_ts").alias("arrival_ts"))
+    rows = prior_max(rows, ["queue"], "log_offset", F.unix_micros("arrival_ts"), "_seen", block)
+    end_us = floor_micros("arrival_ts", seconds) + F.lit(seconds * MICROS)
+    margin = rows.select("queue", (F.col("_seen") - end_us).alias("_margin"))
+    counts = margin.groupBy("queue").agg(
+        F.count(F.lit(1)).alias("rows"),
+        *[F.count(F.when(F.col("_margin") >= F.lit(dl * MICROS), F.lit(1))).alias(f"_d{dl}") for dl in delays],
+    )
+    per_delay = F.array(*[F.struct(F.lit(dl).alias("delay_s"), F.col(f"_d{dl}").alias("late_rows")) for dl in delays])
+    return counts.select("queue", "rows", F.inline(per_delay)).select(
+        "queue",
+        F.col("delay_s").cast("int").alias("delay_s"),
+        "rows",
+        "late_rows",
+        (F.col("late_rows") / F.col("rows")).cast("double").alias("late_share"),
+    )
+
+
 def invalid_utf8_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Deliveries whose bytes are not valid UTF-8, with the offset of the
     first bad byte and the raw bytes, written to a quarantine table and read

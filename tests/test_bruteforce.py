@@ -357,3 +357,27 @@ def test_read_queue_exact_name(spark, case):
     ]
     same(jobs.read_queue(spark, data_dir), exp)
     assert jobs.read_queue(spark, data_dir, "Spark_Ingest").count() == sum(r["queue"] == "Spark_Ingest" for r in rows)
+
+
+def test_watermark_delay_report(spark, case):
+    data_dir, rows = case
+    by_offset = {}
+    for r in rows:
+        by_offset[r["log_offset"]] = (r["queue"], r["arrival_ts"])
+    delays = (0, 1, 5, 10, 30, 60, 300)
+    seen = {}
+    late = Counter()
+    total = Counter()
+    for off in sorted(by_offset):
+        q, a = by_offset[off]
+        end = M.floor_to(a, 10) + 10_000_000
+        wm = seen.get(q)
+        total[q] += 1
+        if wm is not None:
+            for dl in delays:
+                if end <= wm - dl * 1_000_000:
+                    late[(q, dl)] += 1
+        seen[q] = a if wm is None else max(wm, a)
+    exp = [(q, dl, total[q], late[(q, dl)], late[(q, dl)] / total[q]) for q in total for dl in delays]
+    got = spark_rows(log_health.watermark_delay_report(spark, data_dir))
+    assert sorted(got) == sorted(exp)
