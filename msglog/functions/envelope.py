@@ -131,20 +131,6 @@ def with_payload_user(df: DataFrame, payload: str = "payload", out: str = "paylo
     return s.select(*df.columns, user.alias(out))
 
 
-def payload_object(payload: str | Column) -> Column:
-    """The payload text parsed as strict JSON when it is an object, else null
-    (single-expression form for column contexts)."""
-    return jsonfn.let(
-        jsonfn.parse_strict_json(_col(payload)),
-        lambda p: F.when(jsonfn.json_kind(p) == F.lit("OBJECT"), p),
-    )
-
-
-def payload_user(payload: str | Column) -> Column:
-    """The string ``user`` member of an object payload (single-expression form)."""
-    p = _col(payload)
-    user = jsonfn.field(F.when(_may_be_object(p), jsonfn.parse_strict_json(p)), "user")
-    return jsonfn.let(user, lambda u: F.when(jsonfn.json_kind(u) == F.lit("STRING"), jsonfn.as_string(u)))
 
 
 def canonical_envelope(bucket: Column, event_id: Column, name: Column, payload: Column) -> Column:

@@ -57,19 +57,12 @@ def floor_time(ts: str | Column, seconds: int) -> Column:
     return F.timestamp_micros(floor_micros(ts, seconds))
 
 
-def shift_time(ts: str | Column, seconds: int) -> Column:
-    """ts plus a whole number of seconds, exact to the microsecond."""
-    return F.timestamp_micros(F.unix_micros(_col(ts)) + F.lit(seconds * MICROS))
-
 
 def utc_date(ts: str | Column) -> Column:
     """UTC calendar date of a timestamp, as DATE."""
     return F.date_from_unix_date(floor_div(F.unix_micros(_col(ts)), DAY_MICROS).cast("int"))
 
 
-def utc_date_of_micros(us: Column) -> Column:
-    return F.date_from_unix_date(floor_div(us, DAY_MICROS).cast("int"))
-
 
 def date_bucket(ts: str | Column) -> Column:
     """Day bucket name ``date_YYYY_MM_DD`` of the UTC date of ts; null for a
