@@ -20,47 +20,49 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _reduce(keys: list, counts: np.ndarray, k: int) -> tuple[list, np.ndarray]:
+def _reduce(summary: pa.Table, k: int) -> pa.Table:
     """Keep at most k counters: subtract the (k+1)-th largest count from all
     and drop those that reach zero (the Misra-Gries decrement)."""
-    if len(counts) <= k:
-        return keys, counts
+    if summary.num_rows <= k:
+        return summary
+    counts = summary.column("c").to_numpy()
     cut = np.partition(counts, len(counts) - (k + 1))[len(counts) - (k + 1)]
-    keep = counts > cut
-    return [key for key, m in zip(keys, keep) if m], counts[keep] - cut
+    kept = summary.filter(pc.greater(summary.column("c"), cut))
+    return kept.set_column(1, "c", pc.subtract(kept.column("c"), cut))
 
 
 def misra_gries(df: DataFrame, col: str, k: int) -> DataFrame:
     """Per-task Misra-Gries summaries of ``col`` (at most k rows per task):
     columns ``item`` and ``est``, plus ``rows``, the task's row count, on a
-    row of its own with a null item."""
+    row of its own with a null item.
+
+    Each Arrow batch is counted exactly, merged into the running summary and
+    reduced back to k counters, all with Arrow's vectorized group-by; merging
+    summaries this way keeps the Misra-Gries error bound."""
     item_type = df.schema[col].dataType
     out_schema = T.StructType(
         [T.StructField("item", item_type), T.StructField("est", T.LongType()), T.StructField("rows", T.LongType())]
     )
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counters: dict = {}
+        key_type = _arrow_type(item_type)
+        summary = pa.table({"k": pa.array([], key_type), "c": pa.array([], pa.int64())})
         rows = 0
         for batch in batches:
             arr = batch.column(0)
             rows += len(arr)
+            if len(arr) == 0:
+                continue
             vc = pc.value_counts(arr)
-            values = vc.field("values").to_pylist()
-            cnts = vc.field("counts").to_numpy(zero_copy_only=False)
-            for v, c in zip(values, cnts):
-                counters[v] = counters.get(v, 0) + int(c)
-            if len(counters) > k:
-                keys, counts = _reduce(list(counters.keys()), np.fromiter(counters.values(), dtype=np.int64), k)
-                counters = dict(zip(keys, counts.tolist()))
-        items = list(counters.keys()) + [None]
-        ests = list(counters.values()) + [None]
-        row_counts = [None] * len(counters) + [rows]
+            fresh = pa.table({"k": vc.field("values"), "c": pc.cast(vc.field("counts"), pa.int64())})
+            merged = pa.concat_tables([summary, fresh]).group_by("k", use_threads=False).aggregate([("c", "sum")])
+            summary = _reduce(pa.table({"k": merged.column("k"), "c": merged.column("c_sum")}), k)
+        n = summary.num_rows
         yield pa.RecordBatch.from_arrays(
             [
-                pa.array(items, type=pa.binary() if isinstance(item_type, T.BinaryType) else None),
-                pa.array(ests, type=pa.int64()),
-                pa.array(row_counts, type=pa.int64()),
+                pa.concat_arrays([*summary.column("k").chunks, pa.nulls(1, key_type)]),
+                pa.concat_arrays([*summary.column("c").chunks, pa.nulls(1, pa.int64())]),
+                pa.array([None] * n + [rows], pa.int64()),
             ],
             names=["item", "est", "rows"],
         )
@@ -68,6 +70,11 @@ def misra_gries(df: DataFrame, col: str, k: int) -> DataFrame:
     return df.select(col).mapInArrow(summarize, out_schema)
 
 
+def _arrow_type(t: T.DataType) -> pa.DataType:
+    """Arrow type of the summarized column."""
+    return pa.binary() if isinstance(t, T.BinaryType) else pa.string()
+
+
 def heavy_hitters(df: DataFrame, col: str, support: float, error: float) -> DataFrame:
     """Items of ``col`` making up at least ``support`` of all rows, with an
     estimated count within ``error`` * n of the true one, in bounded memory.
