@@ -21,8 +21,8 @@ from pyspark.sql import SparkSession
 
 from msglog.functions.timefn import check_window_seconds
 from msglog.plans import jobs
-from msglog.sinks.console import print_lines, stream_console
-from msglog.sinks.text import stream_text, write_text
+from msglog.sinks.console import stream_console
+from msglog.sinks.text import stream_text
 from msglog.streaming import jobs as streams
 
 
@@ -71,15 +71,13 @@ def run(argv: list[str], spark: SparkSession | None = None) -> int:
             q = stream_console(df, args.checkpoint, max_rows=args.max_rows)
         q.awaitTermination()
         return 0
-    df = {
-        "length": lambda: jobs.length_job(spark, args.data, args.queue),
-        "window": lambda: jobs.window_length_job(spark, args.data, args.window, args.queue),
-        "rate": lambda: jobs.message_rate_job(spark, args.data, args.queue),
-    }[args.job]()
-    if args.output:
-        write_text(df, args.output)
+    sink = {"output": args.output, "max_rows": args.max_rows, "out": sys.stdout}
+    if args.job == "length":
+        jobs.run_length_job(spark, args.data, args.queue, **sink)
+    elif args.job == "window":
+        jobs.run_window_length_job(spark, args.data, args.window, args.queue, **sink)
     else:
-        print_lines(df, max_rows=args.max_rows, out=sys.stdout)
+        jobs.run_message_rate_job(spark, args.data, args.queue, **sink)
     return 0
 
 

@@ -11,6 +11,8 @@ returns a DataFrame; ``msglog.cli`` runs them with a text or console sink.
 
 from __future__ import annotations
 
+from typing import TextIO
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,7 @@ from msglog.operators.routing import route_fanout as route_to_queues
 from msglog.operators import messages as M
 from msglog.operators import publish as P
 from msglog.operators import windows as W
+from msglog.sinks.console import print_lines
 from msglog.sinks.text import read_text, write_text
 from msglog.sources import tables
 from msglog.workdir import new_run_dir
@@ -254,3 +257,53 @@ def tag_constant(spark: SparkSession, data_dir: str) -> DataFrame:
     (message/sec, 1): the input of its per-second count."""
     d = tables.deliveries(spark, data_dir).select("msg_id")
     return M.tag_constant(d)
+
+
+def _emit(df: DataFrame, output: str | None, max_rows: int, out: TextIO | None) -> DataFrame:
+    """Write the pair lines to a new text folder when ``output`` is given
+    (an existing folder is refused), else print them capped."""
+    if output:
+        write_text(df, output)
+    else:
+        print_lines(df, max_rows=max_rows, out=out)
+    return df
+
+
+def run_length_job(
+    spark: SparkSession,
+    data_dir: str,
+    queue: str = DEFAULT_QUEUE,
+    output: str | None = None,
+    max_rows: int = 1000,
+    out: TextIO | None = None,
+) -> DataFrame:
+    """The length job with its sink: print the lines capped with a notice of
+    how many were cut, or write them to a new text folder."""
+    return _emit(length_job(spark, data_dir, queue), output, max_rows, out)
+
+
+def run_window_length_job(
+    spark: SparkSession,
+    data_dir: str,
+    seconds: int = 10,
+    queue: str = DEFAULT_QUEUE,
+    output: str | None = None,
+    max_rows: int = 1000,
+    out: TextIO | None = None,
+) -> DataFrame:
+    """The window job with its sink; the window size is checked before any
+    data is read."""
+    seconds = check_window_seconds(seconds)
+    return _emit(window_length_job(spark, data_dir, seconds, queue), output, max_rows, out)
+
+
+def run_message_rate_job(
+    spark: SparkSession,
+    data_dir: str,
+    queue: str = DEFAULT_QUEUE,
+    output: str | None = None,
+    max_rows: int = 1000,
+    out: TextIO | None = None,
+) -> DataFrame:
+    """The rate job with its sink."""
+    return _emit(message_rate_job(spark, data_dir, queue), output, max_rows, out)

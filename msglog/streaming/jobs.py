@@ -106,6 +106,32 @@ def run_to_parquet(
             raise q.exception()
 
 
+def run_rows_and_lines(df: DataFrame, rows_dir: str, lines_dir: str, checkpoint: str, runs: int = 2) -> None:
+    """Run a stream ``runs`` times from one checkpoint, writing each
+    micro-batch's rows as Parquet and its ``line`` column as text, both into
+    folders named after the batch id. A batch replayed after a failure
+    overwrites its own folders, so the output holds every batch once."""
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            batch.write.mode("overwrite").parquet(f"{rows_dir}/batch={batch_id}")
+            batch.select("line").write.mode("overwrite").text(f"{lines_dir}/batch={batch_id}")
+        finally:
+            batch.unpersist()
+
+    for _ in range(max(1, runs)):
+        q = (
+            df.writeStream.foreachBatch(each_batch)
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .start()
+        )
+        q.awaitTermination()
+        if q.exception():
+            raise q.exception()
+
+
 def length_stream(
     spark: SparkSession,
     data_dir: str,
@@ -114,11 +140,13 @@ def length_stream(
     runs: int = 2,
     files_per_trigger: int = FILES_PER_TRIGGER,
 ) -> DataFrame:
-    """The length job over the log read as a stream, checkpointed."""
+    """The length job over the log read as a stream, checkpointed: the pair
+    lines go to a text folder (``<run_dir>/lines``) and the rows, returned,
+    to Parquet (``<run_dir>/rows``)."""
     run_dir = run_dir or new_run_dir(spark, "length-stream")
     out = length_lines(queue_stream(spark, data_dir, queue, max_files_per_trigger=files_per_trigger))
-    run_to_parquet(out, f"{run_dir}/out", f"{run_dir}/checkpoint", runs)
-    return spark.read.schema(out.schema).parquet(f"{run_dir}/out")
+    run_rows_and_lines(out, f"{run_dir}/rows", f"{run_dir}/lines", f"{run_dir}/checkpoint", runs)
+    return spark.read.schema(out.schema).parquet(f"{run_dir}/rows").select(*out.columns)
 
 
 def window_length_stream(

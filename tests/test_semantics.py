@@ -314,3 +314,31 @@ def test_nearest_rank_stats_random(spark):
         assert r.n == n and r.mx == vals[-1] and r.mn == vals[0] and abs(r.m - sum(vals) / n) < 1e-9 * max(1, abs(sum(vals)))
         for name, p in ps.items():
             assert getattr(r, name) == vals[max(1, math.ceil(p * n - 1e-12)) - 1], (g, name)
+
+
+def test_length_stream_writes_lines(spark, sf001):
+    run_dir = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "run")
+    rows = streams.length_stream(spark, sf001, run_dir=run_dir)
+    want = Counter()
+    for (line,) in rows.select("line").collect():
+        for piece in line.split("\n"):
+            want[piece] += 1
+    back = Counter(r.value for r in spark.read.option("lineSep", "\n").text(os.path.join(run_dir, "lines")).collect())
+    assert back == want
+    assert Counter(spark_rows(rows)) == Counter(spark_rows(jobs.length_job(spark, sf001)))
+
+
+def test_declared_schema_rejects_wrong_types(spark):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from msglog.plans.jobs import read_queue
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # Made-up log whose offsets are text instead of integers.
+    pq.write_table(
+        pa.table({"msg_id": [1], "log_offset": ["one"], "queue": ["spark_ingest"], "value": [b"x"]}),
+        f"{folder}/queue_deliveries.parquet",
+    )
+    with pytest.raises(Exception):
+        read_queue(spark, folder).collect()
