@@ -63,10 +63,25 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def check_fits(stored: T.StructType, declared: T.StructType, what: str) -> None:
+    """Raise unless every declared column is stored, with the declared type.
+    Extra stored columns are allowed; a missing one would otherwise be read
+    as nulls."""
+    have = {f.name: f.dataType for f in stored.fields}
+    for f in declared.fields:
+        if f.name not in have:
+            raise ValueError(f"{what}: column {f.name} is missing")
+        if have[f.name] != f.dataType:
+            raise ValueError(f"{what}: column {f.name} is {have[f.name].simpleString()}, not {f.dataType.simpleString()}")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str, schema: T.StructType | None = None) -> DataFrame:
-    """Batch read of one table with its declared schema."""
+    """Batch read of one table with its declared schema. The stored schema
+    (from the Parquet footers, no data is read) must fit the declaration."""
     schema = schema or SCHEMAS[name]
-    return spark.read.schema(schema).parquet(table_path(data_dir, name))
+    path = table_path(data_dir, name)
+    check_fits(spark.read.parquet(path).schema, schema, path)
+    return spark.read.schema(schema).parquet(path)
 
 
 def stream_table(

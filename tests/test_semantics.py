@@ -342,3 +342,8 @@ def test_declared_schema_rejects_wrong_types(spark):
     )
     with pytest.raises(Exception):
         read_queue(spark, folder).collect()
+    other = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # Made-up log that lacks most columns.
+    pq.write_table(pa.table({"msg_id": [1], "log_offset": [1]}), f"{other}/queue_deliveries.parquet")
+    with pytest.raises(ValueError):
+        read_queue(spark, other)
