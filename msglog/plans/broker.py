@@ -24,10 +24,9 @@ def fanout_amplification(spark: SparkSession, data_dir: str) -> DataFrame:
     queues bound, copies routing writes, and requests dropped for want of a
     binding. Both sides are aggregated before the (small) outer join."""
     req = tables.requests(spark, data_dir).groupBy("exchange").agg(F.count(F.lit(1)).alias("requests"))
-    bound = routing.routes(tables.bindings(spark, data_dir)).groupBy("exchange").agg(
-        F.count(F.lit(1)).alias("queues")
-    )
-    joined = req.join(routing.bounded_broadcast(bound, routing.MAX_BROADCAST_ROUTES), "exchange", "full_outer")
+    b = tables.bindings(spark, data_dir)
+    bound = routing.routes(b).groupBy("exchange").agg(F.count(F.lit(1)).alias("queues"))
+    joined = req.join(routing.bounded_broadcast(bound, routing.MAX_BROADCAST_ROUTES, bound_by=b), "exchange", "full_outer")
     requests = F.coalesce("requests", F.lit(0)).cast("long")
     queues = F.coalesce("queues", F.lit(0)).cast("long")
     return joined.select(
@@ -87,8 +86,9 @@ def delivery_binding_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     them. The default exchange '' routes by queue name, so there a pair is
     explained when every routing key equals the queue."""
     seen = _delivered_routes(spark, data_dir)
-    pairs = routing.routes(tables.bindings(spark, data_dir)).withColumn("_bound", F.lit(True))
-    pairs = routing.bounded_broadcast(pairs, routing.MAX_BROADCAST_ROUTES)
+    b = tables.bindings(spark, data_dir)
+    pairs = routing.routes(b).withColumn("_bound", F.lit(True))
+    pairs = routing.bounded_broadcast(pairs, routing.MAX_BROADCAST_ROUTES, bound_by=b)
     joined = seen.join(pairs, ["exchange", "queue"], "left")
     bound = F.coalesce(F.col("_bound"), F.lit(False)) | ((F.col("exchange") == F.lit("")) & F.col("_by_name"))
     return joined.select("exchange", "queue", "rows", bound.alias("bound"))
