@@ -213,11 +213,13 @@ def burst_sessions(spark: SparkSession, data_dir: str, gap_seconds: int = 5) ->
     )
 
 
-def _filled_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gap-free per-second counts per queue, checkpointed: one row per queue
-    and second of its active span, sized by time, not by the log."""
+def _filled_rates(spark: SparkSession, data_dir: str, reused: bool = False) -> DataFrame:
+    """Gap-free per-second counts per queue: one row per queue and second of
+    its active span, sized by time, not by the log. Checkpointed when the
+    caller reads it more than once, so the log is still scanned once."""
     d = tables.deliveries(spark, data_dir).select("queue", "arrival_ts")
-    return S.fill_gaps(S.second_counts(d, ["queue"]), ["queue"]).checkpoint(eager=True)
+    series = S.fill_gaps(S.second_counts(d, ["queue"]), ["queue"])
+    return series.checkpoint(eager=True) if reused else series
 
 
 def message_rate_filled(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -231,7 +233,7 @@ def message_rate_filled(spark: SparkSession, data_dir: str) -> DataFrame:
 def rate_ewma(spark: SparkSession, data_dir: str, alpha: float = 0.1) -> DataFrame:
     """Exponentially weighted moving average of each queue's gap-free
     per-second counts."""
-    out = S.ewma(_filled_rates(spark, data_dir), ["queue"], alpha)
+    out = S.ewma(_filled_rates(spark, data_dir, reused=True), ["queue"], alpha)
     return out.select("queue", F.timestamp_seconds("sec").alias("second_start"), "message_count", "ewma")
 
 
@@ -294,7 +296,7 @@ def rate_forecast(
     it every ``step_s`` seconds up to ``horizon_s`` after the last second,
     never below zero. ``level`` (the fitted rate at the last second) and
     ``slope`` (change per second) are returned so the forecast can be read."""
-    series = _filled_rates(spark, data_dir)
+    series = _filled_rates(spark, data_dir, reused=True)
     last = series.groupBy("queue").agg(F.max("sec").alias("_last"))
     recent = series.join(last, "queue").where(F.col("sec") > F.col("_last") - F.lit(history_s))
     t = (F.col("sec") - F.col("_last")).cast("double")
