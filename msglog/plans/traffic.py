@@ -244,12 +244,13 @@ def rate_spikes(
     min_baseline: int = 60,
     min_count: int = 5,
     sigmas: float = 3.0,
+    block_s: int = S.BLOCK_SECONDS,
 ) -> DataFrame:
     """Seconds whose count jumps above the queue's recent baseline: the up
     to ``baseline_s`` preceding seconds of the gap-free series, judged only
     with at least ``min_baseline`` of them; flagged when the count is at
     least ``min_count`` and above mean + sigmas * population std."""
-    halo = S.with_halo(_filled_rates(spark, data_dir), ["queue"], baseline_s)
+    halo = S.with_halo(_filled_rates(spark, data_dir), ["queue"], baseline_s, block_s)
     # Sums over the preceding seconds come from running sums and their value
     # baseline_s rows back, one pass per block instead of one per frame. The
     # counts are integers, so the sums and n*sum(x^2) - sum(x)^2 are exact.

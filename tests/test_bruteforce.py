@@ -381,3 +381,22 @@ def test_watermark_delay_report(spark, case):
     exp = [(q, dl, total[q], late[(q, dl)], late[(q, dl)] / total[q]) for q in total for dl in delays]
     got = spark_rows(log_health.watermark_delay_report(spark, data_dir))
     assert sorted(got) == sorted(exp)
+
+
+@pytest.mark.parametrize("block", [7, 64, 1000])
+def test_blocked_watermarks_with_small_blocks(spark, case, block):
+    data_dir, rows = case
+    by_offset = {r["log_offset"]: (r["queue"], r["arrival_ts"]) for r in rows}
+    seen_all = None
+    want_late = set()
+    for off in sorted(by_offset):
+        q, a = by_offset[off]
+        end = M.floor_to(a, 10) + 10_000_000
+        if seen_all is not None and end <= seen_all:
+            want_late.add(off)
+        seen_all = a if seen_all is None else max(seen_all, a)
+    got = {r[0] for r in spark_rows(log_health.late_rows(spark, data_dir, block=block))}
+    assert got == want_late
+    full = sorted(spark_rows(log_health.watermark_delay_report(spark, data_dir)))
+    small = sorted(spark_rows(log_health.watermark_delay_report(spark, data_dir, block=block)))
+    assert small == full

@@ -202,7 +202,8 @@ def test_rate_ewma_matches_sequential(spark, sf001):
         assert np.allclose(g["ewma"].to_numpy(), want, rtol=1e-9, atol=1e-12)
 
 
-def test_rate_spikes_brute_force(spark, sf001):
+@pytest.mark.parametrize("block_s", [3600, 300, 457])
+def test_rate_spikes_brute_force(spark, sf001, block_s):
     filled = traffic.message_rate_filled(spark, sf001).toPandas()
     want = set()
     for q, g in filled.groupby("queue"):
@@ -212,7 +213,7 @@ def test_rate_spikes_brute_force(spark, sf001):
             base = x[max(0, t - 300):t]
             if len(base) >= 60 and x[t] >= 5 and x[t] > base.mean() + 3 * base.std():
                 want.add((q, pd.Timestamp(secs[t])))
-    got = {(r.queue, pd.Timestamp(r.second_start)) for r in traffic.rate_spikes(spark, sf001).toPandas().itertuples()}
+    got = {(r.queue, pd.Timestamp(r.second_start)) for r in traffic.rate_spikes(spark, sf001, block_s=block_s).toPandas().itertuples()}
     assert got == want
 
 
@@ -347,3 +348,44 @@ def test_declared_schema_rejects_wrong_types(spark):
     pq.write_table(pa.table({"msg_id": [1], "log_offset": [1]}), f"{other}/queue_deliveries.parquet")
     with pytest.raises(ValueError):
         read_queue(spark, other)
+
+
+@pytest.mark.parametrize("block_s", [1, 7, 60])
+def test_fill_gaps_small_blocks(spark, block_s):
+    from msglog.operators.series import fill_gaps
+
+    # Made-up per-second counts with gaps, two keys, and a single-second key.
+    counts = spark.createDataFrame(
+        [("a", 10, 2), ("a", 13, 1), ("a", 75, 4), ("b", -5, 1), ("b", 3, 2), ("c", 100, 7)],
+        "queue string, sec long, message_count long",
+    )
+    got = sorted(tuple(r) for r in fill_gaps(counts, ["queue"], block_s=block_s).collect())
+    have = {("a", 10): 2, ("a", 13): 1, ("a", 75): 4, ("b", -5): 1, ("b", 3): 2, ("c", 100): 7}
+    want = []
+    for q, lo, hi in (("a", 10, 75), ("b", -5, 3), ("c", 100, 100)):
+        want += [(q, t, have.get((q, t), 0)) for t in range(lo, hi + 1)]
+    assert got == sorted(want)
+
+
+@pytest.mark.parametrize("block_s", [5, 50])
+def test_ewma_small_blocks(spark, block_s):
+    from msglog.operators.series import ewma
+
+    rng = np.random.default_rng(3)
+    rows = [("q", t, int(rng.integers(0, 9))) for t in range(1000, 1400)] + [("r", t, int(rng.integers(0, 3))) for t in range(7, 30)]
+    series = spark.createDataFrame(rows, "queue string, sec long, message_count long")
+    got = ewma(series, ["queue"], 0.1, block_s=block_s).toPandas()
+    for q, g in got.groupby("queue"):
+        g = g.sort_values("sec")
+        want = g["message_count"].astype(float).ewm(alpha=0.1, adjust=False).mean().to_numpy()
+        assert np.allclose(g["ewma"].to_numpy(), want, rtol=1e-9, atol=1e-12)
+
+
+def test_kth_smallest_small_buckets(spark):
+    rng = np.random.default_rng(5)
+    vals = [int(v) for v in rng.integers(-500, 500, 300)]
+    df = spark.createDataFrame([(v,) for v in vals], "log_offset long")
+    distinct = sorted(set(vals))
+    for k in (0, 1, len(distinct) // 2, len(distinct) - 1):
+        assert replay.kth_smallest(df, "log_offset", k, bucket=8) == distinct[k]
+    assert replay.kth_smallest(df, "log_offset", len(distinct), bucket=8) is None
