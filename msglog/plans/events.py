@@ -90,9 +90,7 @@ def duplicate_event_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     env = env.where(F.col("event_id").isNotNull()).withColumn("event_id", F.lower("event_id"))
     # Stored copies share their log offset: collapse them first, so the
     # offset counts become plain counts and only two distinct counts remain.
-    per_offset = env.groupBy("event_id", "log_offset").agg(
-        F.first("queue").alias("queue"), F.first("msg_id").alias("msg_id"), F.first("redelivered").alias("redelivered")
-    )
+    per_offset = env.select("event_id", "log_offset", "queue", "msg_id", "redelivered").distinct()
     return (
         per_offset.groupBy("event_id")
         .agg(

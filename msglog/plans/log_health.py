@@ -62,11 +62,9 @@ def dedup_deliveries(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def duplicate_log_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log positions stored two or more times, with their copy count."""
     d = tables.deliveries(spark, data_dir).select("log_offset", "queue", "msg_id")
-    return (
-        d.groupBy("log_offset")
-        .agg(F.first("queue").alias("queue"), F.first("msg_id").alias("msg_id"), F.count(F.lit(1)).alias("copies"))
-        .where(F.col("copies") >= 2)
-    )
+    # Copies are identical, so queue and msg_id can be grouping keys: the
+    # groups stay the same and the aggregate stays a hash aggregate.
+    return d.groupBy("log_offset", "queue", "msg_id").agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
 
 
 def redelivery_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,7 +116,7 @@ def late_rows(
     or before that watermark. The running maximum over log order is computed
     in blocks of offsets (``series.prior_max``)."""
     d = tables.deliveries(spark, data_dir).select("log_offset", "queue", "arrival_ts")
-    rows = d.groupBy("log_offset").agg(F.first("queue").alias("queue"), F.first("arrival_ts").alias("arrival_ts"))
+    rows = d.distinct()
     rows = prior_max(rows, [], "log_offset", F.unix_micros("arrival_ts"), "_seen", block)
     wm_us = F.col("_seen") - F.lit(delay_seconds * MICROS)
     end_us = floor_micros("arrival_ts", seconds) + F.lit(seconds * MICROS)
@@ -149,7 +147,7 @@ def watermark_delay_report(
     once per distinct log offset; each delay is then one conditional count."""
     seconds = check_window_seconds(seconds)
     d = tables.deliveries(spark, data_dir).select("log_offset", "queue", "arrival_ts")
-    rows = d.groupBy("log_offset").agg(F.first("queue").alias("queue"), F.first("arrival_ts").alias("arrival_ts"))
+    rows = d.distinct()
     rows = prior_max(rows, ["queue"], "log_offset", F.unix_micros("arrival_ts"), "_seen", block)
     end_us = floor_micros("arrival_ts", seconds) + F.lit(seconds * MICROS)
     margin = rows.select("queue", (F.col("_seen") - end_us).alias("_margin"))
