@@ -77,11 +77,14 @@ def check_fits(stored: T.StructType, declared: T.StructType, what: str) -> None:
 
 def read_table(spark: SparkSession, data_dir: str, name: str, schema: T.StructType | None = None) -> DataFrame:
     """Batch read of one table with its declared schema. The stored schema
-    (from the Parquet footers, no data is read) must fit the declaration."""
+    (from the Parquet footers, no data is read) must fit the declaration;
+    the same reader is then projected onto the declared columns, so the
+    files are listed once and unused columns are still pruned."""
     schema = schema or SCHEMAS[name]
     path = table_path(data_dir, name)
-    check_fits(spark.read.parquet(path).schema, schema, path)
-    return spark.read.schema(schema).parquet(path)
+    df = spark.read.parquet(path)
+    check_fits(df.schema, schema, path)
+    return df.select(*[f.name for f in schema.fields])
 
 
 def stream_table(
