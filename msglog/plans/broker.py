@@ -106,15 +106,20 @@ def publish_rate_by_exchange(spark: SparkSession, data_dir: str) -> DataFrame:
 def request_retries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of requests alike in time, name, payload and exchange (nulls
     equal), i.e. client retries: the first id, the group size and all ids."""
-    req = tables.requests(spark, data_dir)
+    req = tables.requests(spark, data_dir).select("request_id", "requested_ts", "event_name", "payload", "exchange")
+    alike = ["requested_ts", "event_name", "payload", "exchange"]
+    # Count first with a hash aggregate and collect ids only for groups that
+    # repeat, instead of building a one-element list for every request.
+    repeated = req.groupBy(*alike).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
+    cond = [req[c].eqNullSafe(repeated[c]) for c in alike]
+    members = req.join(repeated, cond, "left_semi")
     return (
-        req.groupBy("requested_ts", "event_name", "payload", "exchange")
+        members.groupBy(*alike)
         .agg(
             F.min("request_id").alias("first_request_id"),
             F.count(F.lit(1)).alias("copies"),
             F.array_sort(F.collect_list("request_id")).alias("request_ids"),
         )
-        .where(F.col("copies") >= 2)
         .select("first_request_id", "copies", "request_ids")
     )
 

@@ -138,6 +138,12 @@ class MinuteCountTable:
 
     def merge(self, slice_df: DataFrame) -> None:
         applied = self._applied()
+        if applied is not None:
+            # Each merge appends its offsets as files of their own, so Parquet
+            # min/max statistics skip every ledger file outside this slice.
+            lo, hi = slice_df.select(F.min("log_offset"), F.max("log_offset")).first()
+            if lo is not None:
+                applied = applied.where(F.col("log_offset").between(lo, hi))
         fresh = slice_df if applied is None else slice_df.join(applied, "log_offset", "left_anti")
         delta = minute_counts(fresh)
         merged = (
