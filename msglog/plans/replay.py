@@ -10,7 +10,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,17 +32,17 @@ def kth_smallest(df: DataFrame, col: str, k: int, bucket: int = 1 << 16) -> int
     and only that bucket's distinct values are ranked."""
     vals = df.select(F.col(col).alias("v")).where(F.col("v").isNotNull()).distinct()
     per_bucket = vals.groupBy(F.floor(F.col("v") / F.lit(bucket)).alias("b")).agg(F.count(F.lit(1)).alias("c"))
-    seen = 0
-    target = None
-    for row in per_bucket.orderBy("b").toLocalIterator():
-        if seen + row["c"] > k:
-            target = row["b"]
-            break
-        seen += row["c"]
-    if target is None:
+    upto = Window.orderBy("b").rowsBetween(Window.unboundedPreceding, 0)
+    found = (
+        per_bucket.withColumn("_cum", F.sum("c").over(upto))
+        .where((F.col("_cum") - F.col("c") <= F.lit(k)) & (F.lit(k) < F.col("_cum")))
+        .select("b", (F.col("_cum") - F.col("c")).alias("_before"))
+        .first()
+    )
+    if found is None:
         return None
-    inside = vals.where(F.floor(F.col("v") / F.lit(bucket)) == F.lit(target)).orderBy("v")
-    row = inside.offset(k - seen).limit(1).collect()
+    inside = vals.where(F.floor(F.col("v") / F.lit(bucket)) == F.lit(found["b"])).orderBy("v")
+    row = inside.offset(k - found["_before"]).limit(1).collect()
     return int(row[0]["v"]) if row else None
 
 
