@@ -3,6 +3,7 @@ brute-force checks of the jobs that no SQL states."""
 
 from __future__ import annotations
 
+import io
 import json
 import math
 import os
@@ -389,3 +390,14 @@ def test_kth_smallest_small_buckets(spark):
     for k in (0, 1, len(distinct) // 2, len(distinct) - 1):
         assert replay.kth_smallest(df, "log_offset", k, bucket=8) == distinct[k]
     assert replay.kth_smallest(df, "log_offset", len(distinct), bucket=8) is None
+
+
+def test_streaming_console_cap(spark, sf001):
+    text = streams.console_rate_stream(spark, sf001, max_rows=3, out=io.StringIO())
+    lines = text.splitlines()
+    printed = [line for line in lines if line.startswith("(message/sec,")]
+    notices = [line for line in lines if line.startswith("... ")]
+    assert notices and len(printed) == 3 * len(notices)
+    total = jobs.message_rate_job(spark, sf001).count()
+    emitted = streams.message_rate_stream(spark, sf001).count()
+    assert emitted <= total
