@@ -14,17 +14,19 @@ from pyspark.sql import SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder; raises if none is configured."""
-    conf = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    """The cluster's shared checkpoint folder; raises if none is configured.
+
+    Read from the session configuration first, then from the context's
+    checkpoint folder (set with ``SparkContext.setCheckpointDir``)."""
+    conf = spark.conf.get("spark.checkpoint.dir", None)
     if not conf:
-        conf = spark.conf.get("spark.checkpoint.dir", None)
+        try:
+            sc = spark.sparkContext
+            conf = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+        except Exception:
+            conf = None
     if not conf:
-        current = spark.sparkContext.getCheckpointDir()
-        if current:
-            return current.rstrip("/")
-        raise ValueError(
-            "no shared folder: set spark.checkpoint.dir to a location every executor can reach"
-        )
+        raise ValueError("no shared folder: set spark.checkpoint.dir to a location every executor can reach")
     return conf.rstrip("/")
 
 
