@@ -37,3 +37,13 @@ def test_text_output_and_refusal(spark, sf0001):
 def test_bad_window_size_rejected(spark, sf0001):
     with pytest.raises(SystemExit):
         cli.run(["window", "--data", sf0001, "--window", "0"], spark)
+
+
+def test_stream_mode_writes_text(spark, sf0001):
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    out, ckpt = os.path.join(base, "lines"), os.path.join(base, "ckpt")
+    cli.run(["length", "--data", sf0001, "--stream", "--checkpoint", ckpt, "--output", out], spark)
+    cli.run(["length", "--data", sf0001, "--stream", "--checkpoint", ckpt, "--output", out], spark)
+    back = spark.read.option("lineSep", "\n").text(out).count()
+    want = sum(line.count("\n") + 1 for (line,) in jobs.length_job(spark, sf0001).select("line").collect())
+    assert back == want
