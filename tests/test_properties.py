@@ -55,3 +55,41 @@ def test_sliding_windows_sum_three_tumbling(spark, rows, parts):
     for start, end, body, occ, total in spark_rows(W.sliding_window_sums(df, 30, 10, ["body"])):
         assert end - start == 30_000_000
         assert total == sum(tumbling.get((start + j * 10_000_000, body), 0) for j in range(3))
+
+
+JSON_VALUES = st.recursive(
+    st.none() | st.booleans() | st.integers(-(10**12), 10**12) | st.floats(allow_nan=False, allow_infinity=False) | st.text(max_size=8),
+    lambda inner: st.lists(inner, max_size=4) | st.dictionaries(st.text(max_size=5), inner, max_size=4),
+    max_leaves=12,
+)
+TAILS = st.sampled_from(["", " ", "\n", "x", "]", "}", ",1", "]x", "}{", ",0]", "],[1", "} ", "//c"])
+
+
+def _python_strict(text: str) -> bool:
+    import json
+
+    def no_constants(x):
+        raise ValueError(x)
+
+    try:
+        json.loads(text, parse_constant=no_constants)
+        return True
+    except ValueError:
+        return False
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(docs=st.lists(st.tuples(JSON_VALUES, TAILS, st.booleans()), min_size=20, max_size=40))
+def test_strict_json_agrees_with_python(spark, docs):
+    import json
+
+    from msglog.functions.jsonfn import parse_strict_json
+
+    texts = []
+    for value, tail, compact in docs:
+        sep = (",", ":") if compact else (", ", ": ")
+        texts.append(json.dumps(value, separators=sep, ensure_ascii=not compact) + tail)
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
+    got = {r.s: r.ok for r in df.select("s", parse_strict_json("s").isNotNull().alias("ok")).collect()}
+    for t in texts:
+        assert got[t] == _python_strict(t), t
