@@ -93,3 +93,31 @@ def test_strict_json_agrees_with_python(spark, docs):
     got = {r.s: r.ok for r in df.select("s", parse_strict_json("s").isNotNull().alias("ok")).collect()}
     for t in texts:
         assert got[t] == _python_strict(t), t
+
+
+MEMBER = st.none() | st.text(alphabet=st.sampled_from(list('ab"\\/\x00\x01\x08\x09\x0a\x0c\x0d\x1f\x7fé日\U0001F600 ')), max_size=10)
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(envs=st.lists(st.tuples(MEMBER, MEMBER, MEMBER, MEMBER, st.permutations(range(4)), st.booleans()), min_size=10, max_size=30))
+def test_canonical_envelope_matches_model(spark, envs):
+    import json
+
+    from msglog.functions.envelope import ENVELOPE_FIELDS, canonical_envelope, with_envelope_fields
+
+    rows = []
+    for i, (a, b, c, d, order, ascii_only) in enumerate(envs):
+        members = dict(zip(ENVELOPE_FIELDS, (a, b, c, d)))
+        ordered = {ENVELOPE_FIELDS[j]: members[ENVELOPE_FIELDS[j]] for j in order}
+        sep = (", ", ": ") if ascii_only else (",", ":")
+        rows.append((i, json.dumps(ordered, ensure_ascii=ascii_only, separators=sep).encode("utf-8"), M.canonical(members)))
+    df = spark.createDataFrame([(i, v) for i, v, _ in rows], "log_offset long, value binary")
+    judged = with_envelope_fields(df)
+    out = judged.select(
+        "log_offset",
+        "env_reason",
+        canonical_envelope(F.col("bucket_name"), F.col("event_id"), F.col("event_name"), F.col("payload")).alias("c"),
+    )
+    got = {r.log_offset: (r.env_reason, r.c) for r in out.collect()}
+    for i, _, want in rows:
+        assert got[i] == (None, want)
