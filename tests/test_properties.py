@@ -121,3 +121,30 @@ def test_canonical_envelope_matches_model(spark, envs):
     got = {r.log_offset: (r.env_reason, r.c) for r in out.collect()}
     for i, _, want in rows:
         assert got[i] == (None, want)
+
+
+BYTE = st.sampled_from([0x00, 0x0A, 0x41, 0x7F, 0x80, 0x8F, 0x9F, 0xA0, 0xBF, 0xC0, 0xC1, 0xC2, 0xDF, 0xE0, 0xE2, 0xED, 0xEF, 0xF0, 0xF4, 0xF5, 0xFF])
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(blobs=st.lists(st.lists(BYTE, max_size=12).map(bytes), min_size=20, max_size=60))
+def test_byte_decoding_matches_python(spark, blobs):
+    from msglog.functions.text import decode_utf8, first_invalid_byte, is_valid_utf8
+
+    df = spark.createDataFrame([(i, b) for i, b in enumerate(blobs)], "i long, v binary")
+    out = df.select(
+        "i",
+        decode_utf8("v").alias("s"),
+        is_valid_utf8("v").alias("ok"),
+        utf16_length(decode_utf8("v")).alias("n"),
+        first_invalid_byte("v").alias("bad"),
+    ).collect()
+    for r in out:
+        b = blobs[r.i]
+        assert r.s == b.decode("utf-8", errors="replace")
+        assert r.n == len(r.s.encode("utf-16-le")) // 2
+        try:
+            b.decode("utf-8")
+            assert r.ok and r.bad is None
+        except UnicodeDecodeError as err:
+            assert not r.ok and r.bad == err.start
