@@ -160,3 +160,40 @@ def prior_max(df: DataFrame, keys: list[str], order: str, value, out: str, block
     inside = Window.partitionBy(*keys, "_pm_blk").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     rows = rows.withColumn("_pm_inside", F.max("_pm_v").over(inside)).join(prior, [*keys, "_pm_blk"])
     return rows.withColumn(out, F.greatest("_pm_inside", "_pm_before")).drop("_pm_blk", "_pm_v", "_pm_bmax", "_pm_before", "_pm_inside")
+
+
+def sessions(df: DataFrame, keys: list[str], ts: str, size: str, gap_seconds: int) -> DataFrame:
+    """Session windows per key: a session is a maximal run of rows in time
+    order where each follows the previous by at most ``gap_seconds``. One
+    row per session: ``session_start`` (first ts), ``session_end`` (last ts
+    plus the gap), ``rows`` and ``bytes`` (sum of ``size``).
+
+    Rows are first rolled up per key and second (first and last ts, rows,
+    bytes); gaps inside one second are below the session gap, so the first
+    and last ts of each second carry every gap that matters, and the session
+    windows run over at most two rows per active second of a key."""
+    per_sec = df.groupBy(*keys, floor_micros(ts, 1).alias("_s")).agg(
+        F.min(ts).alias("_lo"),
+        F.max(ts).alias("_hi"),
+        F.count(F.lit(1)).alias("_rows"),
+        F.sum(size).cast("long").alias("_bytes"),
+    )
+    points = per_sec.select(
+        *keys,
+        F.inline(
+            F.array(
+                F.struct(F.col("_lo").alias("ts"), F.col("_rows").alias("rows"), F.col("_bytes").alias("bytes")),
+                F.struct(F.col("_hi").alias("ts"), F.lit(0).cast("long").alias("rows"), F.lit(0).cast("long").alias("bytes")),
+            )
+        ),
+    )
+    sess = points.groupBy(*keys, F.session_window("ts", f"{gap_seconds} seconds").alias("w")).agg(
+        F.sum("rows").alias("rows"), F.sum("bytes").alias("bytes")
+    )
+    return sess.select(
+        *keys,
+        F.col("w.start").alias("session_start"),
+        F.col("w.end").alias("session_end"),
+        "rows",
+        "bytes",
+    )

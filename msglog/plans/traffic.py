@@ -178,39 +178,10 @@ def minute_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def burst_sessions(spark: SparkSession, data_dir: str, gap_seconds: int = 5) -> DataFrame:
     """Per queue, bursts of traffic: session windows of arrival time that
-    close after ``gap_seconds`` without a message.
-
-    Rows are first rolled up per queue and second (first and last arrival,
-    rows, bytes); gaps inside one second are below the session gap, so the
-    first and last arrival of each second carry every gap that matters. The
-    session windows then run over at most two rows per active second."""
+    close after ``gap_seconds`` without a message (see ``series.sessions``)."""
     gap_seconds = check_window_seconds(gap_seconds)
-    d = tables.deliveries(spark, data_dir).select("queue", "arrival_ts", "value")
-    per_sec = d.groupBy("queue", floor_time("arrival_ts", 1).alias("_s")).agg(
-        F.min("arrival_ts").alias("_lo"),
-        F.max("arrival_ts").alias("_hi"),
-        F.count(F.lit(1)).alias("_rows"),
-        F.sum(byte_length("value")).cast("long").alias("_bytes"),
-    )
-    points = per_sec.select(
-        "queue",
-        F.inline(
-            F.array(
-                F.struct(F.col("_lo").alias("ts"), F.col("_rows").alias("rows"), F.col("_bytes").alias("bytes")),
-                F.struct(F.col("_hi").alias("ts"), F.lit(0).cast("long").alias("rows"), F.lit(0).cast("long").alias("bytes")),
-            )
-        ),
-    )
-    sess = points.groupBy("queue", F.session_window("ts", f"{gap_seconds} seconds").alias("w")).agg(
-        F.sum("rows").alias("rows"), F.sum("bytes").alias("bytes")
-    )
-    return sess.select(
-        "queue",
-        F.col("w.start").alias("session_start"),
-        F.col("w.end").alias("session_end"),
-        "rows",
-        "bytes",
-    )
+    d = tables.deliveries(spark, data_dir).select("queue", "arrival_ts", byte_length("value").alias("n_bytes"))
+    return S.sessions(d, ["queue"], "arrival_ts", "n_bytes", gap_seconds)
 
 
 def _filled_rates(spark: SparkSession, data_dir: str, reused: bool = False) -> DataFrame:

@@ -148,3 +148,34 @@ def test_byte_decoding_matches_python(spark, blobs):
             assert r.ok and r.bad is None
         except UnicodeDecodeError as err:
             assert not r.ok and r.bad == err.start
+
+
+TIMES = st.lists(
+    st.tuples(st.sampled_from(["q", "r"]), st.integers(0, 40).map(lambda s: s * 1_000_000) | st.integers(0, 40_000_000)),
+    min_size=1,
+    max_size=40,
+)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=TIMES)
+def test_sessions_match_brute_force(spark, rows):
+    from msglog.operators.series import sessions
+
+    df = spark.createDataFrame([(q, us, 3) for q, us in rows], "queue string, us long, n_bytes long").select(
+        "queue", F.timestamp_micros("us").alias("ts"), "n_bytes"
+    )
+    got = sorted(spark_rows(sessions(df, ["queue"], "ts", "n_bytes", 5)))
+    want = []
+    for q in sorted({q for q, _ in rows}):
+        times = sorted(us for k, us in rows if k == q)
+        start = prev = times[0]
+        count = 1
+        for t in times[1:]:
+            if t - prev > 5_000_000:
+                want.append((q, start, prev + 5_000_000, count, 3 * count))
+                start, count = t, 0
+            count += 1
+            prev = t
+        want.append((q, start, prev + 5_000_000, count, 3 * count))
+    assert got == sorted(want)
