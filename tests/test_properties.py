@@ -179,3 +179,25 @@ def test_sessions_match_brute_force(spark, rows):
             prev = t
         want.append((q, start, prev + 5_000_000, count, 3 * count))
     assert got == sorted(want)
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    rows=st.lists(st.tuples(st.integers(0, 3), st.sampled_from(["a", "b", "c", "d", "e", "ab", "B", "é", ""]), st.integers(0, 4), st.integers(1, 3)), min_size=1, max_size=50),
+    k=st.integers(1, 4),
+    buckets=st.integers(1, 4),
+)
+def test_salted_top_k_matches_sort(spark, rows, k, buckets):
+    from msglog.operators.stats import top_k_per_group
+
+    agg = {}
+    for w, body, t, o in rows:
+        agg[(w, body)] = (agg.get((w, body), (0, 0))[0] + t, agg.get((w, body), (0, 0))[1] + o)
+    df = spark.createDataFrame([(w, b, t, o) for (w, b), (t, o) in agg.items()], "w int, body string, total long, occ long")
+    order = [F.col("total").desc(), F.col("occ").desc(), F.col("body").asc()]
+    got = sorted(tuple(r) for r in top_k_per_group(df, ["w"], order, k, salt_of="body", buckets=buckets).select("w", "rank", "body").collect())
+    want = []
+    for w in {w for w, _ in agg}:
+        items = sorted(((-t, -o, b.encode("utf-8"), b) for (ww, b), (t, o) in agg.items() if ww == w))
+        want += [(w, i + 1, b) for i, (_, _, _, b) in enumerate(items[:k])]
+    assert got == sorted(want)
