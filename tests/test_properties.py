@@ -201,3 +201,33 @@ def test_salted_top_k_matches_sort(spark, rows, k, buckets):
         items = sorted(((-t, -o, b.encode("utf-8"), b) for (ww, b), (t, o) in agg.items() if ww == w))
         want += [(w, i + 1, b) for i, (_, _, _, b) in enumerate(items[:k])]
     assert got == sorted(want)
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    weights=st.lists(st.integers(1, 60), min_size=1, max_size=25),
+    parts=st.integers(1, 6),
+    k=st.integers(1, 5),
+)
+def test_misra_gries_bounds_and_candidates(spark, weights, parts, k):
+    from msglog.operators.sketches import heavy_hitters, top_k_candidates
+
+    items = [f"v{i}".encode() for i, w in enumerate(weights) for _ in range(w)]
+    n = len(items)
+    df = spark.createDataFrame([(b,) for b in items], "item binary").repartition(parts)
+    counts = Counter(items)
+    support, error = 0.1, 0.04
+    got = {bytes(r.item): r.est_count for r in heavy_hitters(df, "item", support, error).collect()}
+    for item, c in counts.items():
+        if c >= support * n:
+            assert item in got
+        if c < (support - error) * n:
+            assert item not in got
+    for item, est in got.items():
+        assert counts[item] - error * n <= est <= counts[item]
+    cands = top_k_candidates(df, "item", k, counters=8)
+    if cands is not None:
+        pool = {bytes(r.item) for r in cands.collect()}
+        ranked = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))
+        kth = ranked[min(k, len(ranked)) - 1][1]
+        assert {item for item, c in counts.items() if c >= kth} <= pool
