@@ -25,6 +25,8 @@ MIN_WORDS = 20
 MAX_REPEATED = 30
 #: A host goes if more than this share of its documents is expected to fail.
 MAX_HOST_RATE = 0.5
+#: The prior counts as at least so many documents, so that a few bad ones don't condemn a small host.
+LEAST_PRIOR = 10.0
 
 WORD_GAP = r"[\x20\x09-\x0D]+"
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -101,7 +103,7 @@ def host_rates(measures: DataFrame, host: str = "source") -> DataFrame:
     spread = (F.col("ff") - F.col("n") * mean * mean - (F.col("k") - 1) * noise) / (F.col("n") - F.col("nn") / F.col("n"))
     spread = F.when((F.col("k") > 1) & (spread > 0), F.least(spread, noise)).otherwise(0)
     # Rates that don't differ beyond chance would mean an endless prior: a million documents stand for it.
-    strength = F.when(spread > noise / 1e6, noise / spread - 1).otherwise(F.lit(1e6))
+    strength = F.when(spread > noise / 1e6, F.greatest(noise / spread - 1, F.lit(LEAST_PRIOR))).otherwise(F.lit(1e6))
     prior = overall.select(mean.alias("mean"), strength.alias("strength"))
     rate = (f + F.col("mean") * F.col("strength")) / (n + F.col("strength"))
     return hosts.join(F.broadcast(prior), F.lit(True)).select("host", "documents", "failures", rate.alias("rate"))
