@@ -222,7 +222,7 @@ def test_chat_log_folds_and_reads_back(spark):
 
 def test_pages_without_templates(spark):
     # Made-up pages of one host: a box that all share has no telling name.
-    page = "<body><header>Site</header><div><b>Our</b> offers</div><div class='x'>Text {0} &lt;b&gt; <i>bo</i>ld<p>more<p>{0}</div><div id=comments>no</div><a b='>'>"
+    page = "<body><header>Site</header><div><b>Our</b> offers</div><div class='x'>Text {0} &lt;b&gt; <i>bo</i>ld<p>more {0}<p>{0}</div><div id=comments>no</div><a b='>'>"
     rows = [(i, "http://A.org/x", page.format(i)) for i in range(8)] + [(9, None, None), (10, "http://a.org", "<article><h1>T</h1><p>Our  offers<script>x</script></article> rest")]
     found = {r.page_id: r.text for r in html_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
-    assert found == {i: f"Text {i} <b> bold\nmore\n{i}" for i in range(8)} | {9: "", 10: "T\nOur offers"}
+    assert found == {i: f"Text {i} <b> bold\nmore {i}\n{i}" for i in range(8)} | {9: "", 10: "T\nOur offers"}
