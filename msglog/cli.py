@@ -44,6 +44,9 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--log", help="message-log folder to append to (publish)")
     p.add_argument("--stream", action="store_true", help="run as a checkpointed streaming query")
     p.add_argument("--checkpoint", help="checkpoint folder of the streaming query")
+    p.add_argument("--every", type=float, help="keep streaming, with a batch every so many seconds, until stopped")
+    p.add_argument("--delay", type=int, default=streams.LATENESS_SECONDS, help="seconds a row may be late (window and rate streams)")
+    p.add_argument("--files", type=int, default=streams.FILES_PER_TRIGGER, help="new log files per micro-batch")
     return p
 
 
@@ -59,16 +62,17 @@ def run(argv: list[str], spark: SparkSession | None = None) -> int:
     if args.stream:
         if not args.checkpoint:
             raise SystemExit("--stream needs --checkpoint")
-        source = streams.queue_stream(spark, args.data, args.queue)
+        source = streams.queue_stream(spark, args.data, args.queue, args.files)
         df = {
             "length": lambda: streams.length_lines(source),
-            "window": lambda: streams.window_sums(source, args.window),
-            "rate": lambda: streams.rate_counts(source),
+            "window": lambda: streams.window_sums(source, args.window, args.delay),
+            "rate": lambda: streams.rate_counts(source, args.delay),
         }[args.job]()
+        trigger = {"processingTime": f"{args.every} seconds"} if args.every else None
         if args.output:
-            q = stream_text(df, args.output, args.checkpoint)
+            q = stream_text(df, args.output, args.checkpoint, trigger=trigger)
         else:
-            q = stream_console(df, args.checkpoint, max_rows=args.max_rows)
+            q = stream_console(df, args.checkpoint, max_rows=args.max_rows, trigger=trigger)
         q.awaitTermination()
         return 0
     sink = {"output": args.output, "max_rows": args.max_rows, "out": sys.stdout}

@@ -94,8 +94,10 @@ def ewma(series: DataFrame, keys: list[str], alpha: float, block_s: int = 1800)
     d = 1.0 - alpha
     if not 0.0 < alpha <= 1.0:
         raise ValueError("alpha must be in (0, 1]")
-    if d > 0 and block_s * -np.log10(d) > 280:
-        raise ValueError("block too long for the discount factors to stay in double range")
+    if d == 0:
+        return series.select(*keys, "sec", "message_count", F.col("message_count").cast("double").alias("ewma"))
+    # Blocks are short enough for the discount factors to stay in double range.
+    block_s = min(block_s, max(1, int(280 / -np.log10(d))))
     x = F.col("message_count").cast("double")
     firsts = series.groupBy(*keys).agg(F.min("sec").alias("_first"))
     s = series.join(firsts, keys)

@@ -10,6 +10,9 @@
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -57,7 +60,9 @@ def last_committed(spark: SparkSession, commit_dir: str) -> tuple[int, int] | No
     """(batch, offset) of the newest commit, or None before the first."""
     try:
         rows = spark.read.schema(COMMIT_SCHEMA).parquet(commit_dir).orderBy(F.col("batch").desc()).limit(1).collect()
-    except Exception:
+    except AnalysisException as error:
+        if not tables.path_missing(error):
+            raise
         return None
     return (int(rows[0]["batch"]), int(rows[0]["log_offset"])) if rows else None
 
@@ -79,7 +84,9 @@ def resume_from_offset(
     commit_dir: str | None = None,
 ) -> DataFrame:
     """Restart a consumer of ``queue`` after a stop: replay strictly after the
-    last committed offset, then commit the new last offset.
+    last committed offset, store the rows, then commit the new last offset.
+    Each call's rows stay in a folder of their own below the commit folder's
+    ``-rows`` sibling, so a stop before, between or after these steps loses none.
 
     Without a commit folder or offset, the stop is taken at the middle
     distinct offset of the queue (position floor(k/2) of k), committed first
@@ -95,7 +102,10 @@ def resume_from_offset(
             commit_offset(spark, commit_dir, 0, committed)
         state = last_committed(spark, commit_dir)
     batch, offset = state if state else (-1, None)
-    out = replay_after(spark, data_dir, queue, offset)
+    replayed = replay_after(spark, data_dir, queue, offset)
+    folder = f"{commit_dir}-rows/{uuid.uuid4().hex}"
+    replayed.write.parquet(folder)
+    out = spark.read.schema(replayed.schema).parquet(folder)
     newest = out.select(F.max("log_offset")).first()[0]
     if newest is not None:
         commit_offset(spark, commit_dir, batch + 1, int(newest))
@@ -115,26 +125,34 @@ def minute_counts(df: DataFrame) -> DataFrame:
 class MinuteCountTable:
     """A per-queue, per-minute count table merged slice by slice.
 
-    ``root/v<N>`` holds version N of the table and ``root/applied`` the
-    ledger of applied log offsets. A merge drops slice rows whose offset is
-    in the ledger, adds the rest to matching (queue, minute) rows or inserts
-    new ones, and writes version N+1 next to the old one."""
+    A merge drops slice rows whose offset was applied before, adds the rest to
+    matching (queue, minute) rows or inserts new ones, and writes the new
+    counts and the offsets it applied into a new folder. Both become valid
+    together, by the version's entry in ``root/commits``: a merge that stops
+    before it has left no trace. A new object on the same root goes on from the
+    last committed version."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        self.version = 0
+        try:
+            rows = spark.read.schema("version int, folder string").parquet(f"{root}/commits").orderBy("version").collect()
+        except AnalysisException as error:
+            if not tables.path_missing(error):
+                raise
+            rows = []
+        self.folders = [r.folder for r in rows]
 
     def table(self) -> DataFrame:
         schema = "queue string, minute_start timestamp, deliveries bigint, bytes bigint"
-        if self.version == 0:
+        if not self.folders:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(f"{self.root}/v{self.version}")
+        return self.spark.read.schema(schema).parquet(f"{self.root}/{self.folders[-1]}/counts")
 
     def _applied(self) -> DataFrame | None:
-        if self.version == 0:
+        if not self.folders:
             return None
-        return self.spark.read.schema("log_offset bigint").parquet(f"{self.root}/applied")
+        return self.spark.read.schema("log_offset bigint").parquet(*(f"{self.root}/{f}/applied" for f in self.folders))
 
     def merge(self, slice_df: DataFrame) -> None:
         applied = self._applied()
@@ -152,10 +170,12 @@ class MinuteCountTable:
             .groupBy("queue", "minute_start")
             .agg(F.sum("deliveries").alias("deliveries"), F.sum("bytes").alias("bytes"))
         )
-        nxt = self.version + 1
-        merged.write.mode("errorifexists").parquet(f"{self.root}/v{nxt}")
-        fresh.select("log_offset").distinct().write.mode("append").parquet(f"{self.root}/applied")
-        self.version = nxt
+        folder, version = uuid.uuid4().hex, len(self.folders) + 1
+        merged.write.parquet(f"{self.root}/{folder}/counts")
+        fresh.select("log_offset").distinct().write.parquet(f"{self.root}/{folder}/applied")
+        entry = self.spark.createDataFrame([(folder,)], "folder string").coalesce(1)
+        entry.write.mode("errorifexists").parquet(f"{self.root}/commits/version={version}")
+        self.folders.append(folder)
 
 
 def minute_counts_upsert(spark: SparkSession, data_dir: str, slices: int = 4, root: str | None = None) -> DataFrame:

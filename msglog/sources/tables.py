@@ -7,6 +7,7 @@ fit fails the read instead of silently changing types downstream.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -94,18 +95,34 @@ def stream_table(
     schema: T.StructType | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Streaming read of one table: every file named ``<name>.parquet`` in
-    data_dir or any folder below it, with the declared schema. New files of
-    the table land in new sub-folders and are picked up as they appear."""
+    """Streaming read of one table with the declared schema.
+
+    A table stored as a folder is read from that folder, partition columns in
+    folder names included; new part files are picked up as they appear. A table
+    stored as a single file is every file of its name in data_dir or any folder
+    below it. A missing table raises."""
     schema = schema or SCHEMAS[name]
-    reader = (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}.parquet")
-        .option("recursiveFileLookup", "true")
-    )
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir)
+    path = table_path(data_dir, name)
+    if _is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").option("recursiveFileLookup", "true").parquet(data_dir)
+
+
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    """Asks the path's own file system; raises if nothing is there."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = where.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    if not files.exists(where):
+        raise FileNotFoundError(path)
+    return files.getFileStatus(where).isDirectory()
+
+
+def path_missing(error: AnalysisException) -> bool:
+    """Whether a read failed only because nothing is stored at its path."""
+    return error.getCondition() == "PATH_NOT_FOUND"
 
 
 def deliveries(spark: SparkSession, data_dir: str) -> DataFrame:

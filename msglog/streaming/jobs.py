@@ -12,11 +12,13 @@ read back from the sink.
 from __future__ import annotations
 
 import io
+import logging
 import sys
 from typing import TextIO
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from msglog.functions.text import decode_utf8, pair_line, utf16_length
 from msglog.functions.timefn import check_window_seconds
@@ -30,6 +32,10 @@ DEFAULT_QUEUE = "spark_ingest"
 # New log files taken per micro-batch: bounds each batch on a large backlog
 # while keeping per-batch overhead small.
 FILES_PER_TRIGGER = 1000
+# How late rows reach the log, with some to spare: the watermark's default delay.
+LATENESS_SECONDS = 1200
+
+log = logging.getLogger(__name__)
 
 
 def queue_stream(spark: SparkSession, data_dir: str, queue: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -47,7 +53,7 @@ def length_lines(stream: DataFrame) -> DataFrame:
     return out.withColumn("line", pair_line(F.col("body"), F.col("length")))
 
 
-def window_sums(stream: DataFrame, seconds: int, delay_seconds: int = 0) -> DataFrame:
+def window_sums(stream: DataFrame, seconds: int, delay_seconds: int = LATENESS_SECONDS) -> DataFrame:
     """Final per-window, per-body length sums of a stream: each is emitted
     once, when the watermark (latest arrival minus the delay) passes the
     window end; rows arriving after their window closed are dropped."""
@@ -66,7 +72,7 @@ def window_sums(stream: DataFrame, seconds: int, delay_seconds: int = 0) -> Data
     )
 
 
-def rate_counts(stream: DataFrame, delay_seconds: int = 0) -> DataFrame:
+def rate_counts(stream: DataFrame, delay_seconds: int = LATENESS_SECONDS) -> DataFrame:
     """Final per-second message counts of a stream, emitted once per second
     when the watermark passes it."""
     s = stream.select("arrival_ts").withWatermark("arrival_ts", f"{delay_seconds} seconds")
@@ -87,9 +93,11 @@ def run_to_parquet(
     runs: int = 2,
     partition_by: list[str] | None = None,
     output_mode: str = "append",
-) -> None:
+) -> int:
     """Run a streaming query over all available input ``runs`` times from one
-    checkpoint, appending to a Parquet folder through the file sink."""
+    checkpoint, appending to a Parquet folder through the file sink. Returns,
+    and logs, how many rows came too late for their window and were dropped."""
+    dropped = 0
     for _ in range(max(1, runs)):
         writer = (
             df.writeStream.format("parquet")
@@ -104,6 +112,15 @@ def run_to_parquet(
         q.awaitTermination()
         if q.exception():
             raise q.exception()
+        dropped += late_rows_dropped(q)
+    if dropped:
+        log.warning("%d rows came after their window had closed and were dropped", dropped)
+    return dropped
+
+
+def late_rows_dropped(query: StreamingQuery) -> int:
+    """Rows that a query's recent batches dropped behind the watermark."""
+    return sum(op.get("numRowsDroppedByWatermark", 0) for p in query.recentProgress for op in p.get("stateOperators") or [])
 
 
 def run_rows_and_lines(df: DataFrame, rows_dir: str, lines_dir: str, checkpoint: str, runs: int = 2) -> None:
@@ -153,7 +170,7 @@ def window_length_stream(
     spark: SparkSession,
     data_dir: str,
     seconds: int = 10,
-    delay_seconds: int = 0,
+    delay_seconds: int = LATENESS_SECONDS,
     queue: str = DEFAULT_QUEUE,
     run_dir: str | None = None,
     runs: int = 2,
@@ -170,7 +187,7 @@ def window_length_stream(
 def message_rate_stream(
     spark: SparkSession,
     data_dir: str,
-    delay_seconds: int = 0,
+    delay_seconds: int = LATENESS_SECONDS,
     queue: str = DEFAULT_QUEUE,
     run_dir: str | None = None,
     runs: int = 2,
@@ -195,7 +212,15 @@ def publish_stream(
     run_dir = run_dir or new_run_dir(spark, "publish-stream")
     reqs = tables.stream_table(spark, data_dir, tables.PUBLISH_REQUESTS, max_files_per_trigger=files_per_trigger)
     rows = P.as_log_rows(P.publish(reqs, tables.bindings(spark, data_dir)))
-    run_to_parquet(rows, f"{run_dir}/log", f"{run_dir}/checkpoint", runs, partition_by=["queue"])
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        P.append_to_log(spark, batch, f"{run_dir}/log")
+
+    for _ in range(max(1, runs)):
+        q = rows.writeStream.foreachBatch(append).option("checkpointLocation", f"{run_dir}/checkpoint").trigger(availableNow=True).start()
+        q.awaitTermination()
+        if q.exception():
+            raise q.exception()
     return P.read_log(spark, f"{run_dir}/log").select(
         F.col("msg_id").alias("request_id"),
         "queue",

@@ -102,11 +102,12 @@ def wall_clock_window_sums(
     queue: str = "spark_ingest",
     run_dir: str | None = None,
     trigger_seconds: int = 1,
-    timeout_s: float = 300.0,
+    timeout_s: float | None = None,
     files_per_trigger: int = 1000,
 ) -> DataFrame:
     """Run the wall-clock window job over one queue until every window it
-    opened has been flushed by the clock, then return what it emitted."""
+    opened has been flushed by the clock, then return what it emitted. With
+    timeout_s, raise if windows are still open after that time."""
     run_dir = run_dir or new_run_dir(spark, "wall-clock")
     src = tables.stream_table(spark, data_dir, tables.QUEUE_DELIVERIES, max_files_per_trigger=files_per_trigger).where(
         F.col("queue") == F.lit(queue)
@@ -120,15 +121,18 @@ def wall_clock_window_sums(
         .trigger(processingTime=f"{trigger_seconds} seconds")
         .start()
     )
-    deadline = time.time() + timeout_s
+    deadline = time.time() + timeout_s if timeout_s else float("inf")
+    seen_input = False
     try:
-        while time.time() < deadline:
+        while True:
+            if time.time() > deadline:
+                raise TimeoutError(f"windows were still open after {timeout_s} s")
             time.sleep(trigger_seconds)
             if q.exception():
                 raise q.exception()
             progress = q.lastProgress or {}
             ops = progress.get("stateOperators") or []
-            seen_input = any(p.get("numInputRows", 0) for p in q.recentProgress)
+            seen_input = seen_input or any(p.get("numInputRows", 0) for p in q.recentProgress)
             idle = not progress.get("numInputRows", 0)
             if seen_input and idle and ops and all(op.get("numRowsTotal", 0) == 0 for op in ops):
                 break

@@ -10,10 +10,13 @@ import datetime as dt
 import math
 from collections import Counter
 
+import duckdb
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+TABLES = ("queue_deliveries", "publish_requests", "queue_bindings")
+
 EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
 
@@ -77,3 +80,12 @@ def assert_same_rows(spark_df: DataFrame, con, sql: str) -> None:
         return
     for a, b in zip(sorted(got, key=_key), sorted(expected, key=_key)):
         assert all(_close(x, y) for x, y in zip(a, b)), (a, b)
+
+
+def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
+    """A DuckDB connection with the three tables of data_dir as views."""
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
+    return con

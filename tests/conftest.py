@@ -6,11 +6,9 @@ from __future__ import annotations
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("queue_deliveries", "publish_requests", "queue_bindings")
 
 
 def data_root() -> str:
@@ -52,12 +50,3 @@ def sf0001() -> str:
 @pytest.fixture(scope="session")
 def odd() -> str:
     return os.path.join(data_root(), "odd")
-
-
-def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with the three tables of data_dir as views."""
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
-    return con

@@ -5,8 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from compare import assert_same_rows
-from conftest import duck
+from compare import assert_same_rows, duck
 from msglog.plans import broker, jobs, log_health, traffic
 
 CASES = {
