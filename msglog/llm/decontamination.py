@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from msglog.llm.shingles import chunks, runs, words
-from msglog.llm.tables import unused
+from msglog.llm.tables import by_ids, written
 
 SEED_WORDS = 3
 #: A seed may be found in this many times as many documents as its item's median seed.
@@ -188,6 +188,5 @@ def _aligned(texts: DataFrame, shared) -> DataFrame:
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of docs that leak no item. Rows with a null doc_id stay."""
-    name = unused("leaking", docs)
-    bad = leaks(docs, benchmark).select(F.col("doc_id").alias(name)).distinct()
-    return docs.join(bad, docs["doc_id"] == bad[name], "left_anti")
+    leaking = written(leaks(docs, benchmark).where("doc_id is not null").select("doc_id").distinct(), "leaks")
+    return by_ids(docs, leaking, "left_anti").select(*docs.columns)
