@@ -108,16 +108,17 @@ def stream_table(
     path = table_path(data_dir, name)
     if _is_folder(spark, path):
         return reader.parquet(path)
-    return reader.option("pathGlobFilter", f"{name}.parquet").option("recursiveFileLookup", "true").parquet(data_dir)
+    named = {"pathGlobFilter": f"{name}.parquet", "recursiveFileLookup": "true"}
+    if not spark.read.schema(schema).options(**named).parquet(data_dir).inputFiles():
+        raise FileNotFoundError(path)
+    return reader.options(**named).parquet(data_dir)
 
 
 def _is_folder(spark: SparkSession, path: str) -> bool:
-    """Asks the path's own file system; raises if nothing is there."""
+    """Whether path is a folder, by its own file system."""
     where = spark._jvm.org.apache.hadoop.fs.Path(path)
     files = where.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-    if not files.exists(where):
-        raise FileNotFoundError(path)
-    return files.getFileStatus(where).isDirectory()
+    return files.exists(where) and files.getFileStatus(where).isDirectory()
 
 
 def path_missing(error: AnalysisException) -> bool:

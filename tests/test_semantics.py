@@ -150,7 +150,7 @@ def test_window_stream_restarts(spark):
     seen = []
     for i, rows in enumerate(plan):
         _write_log_file(os.path.join(data, f"part{i}", "queue_deliveries.parquet"), rows)
-        out = streams.window_length_stream(spark, data, seconds=10, run_dir=run_dir)
+        out = streams.window_length_stream(spark, data, seconds=10, delay_seconds=0, run_dir=run_dir)
         seen.append(sorted((int(r.window_start.timestamp()), r.body, r.total_length) for r in out.collect()))
     assert seen[0] == [(0, "a", 2)]
     assert seen[1] == [(0, "a", 2), (10, "bb", 4)]
