@@ -8,7 +8,7 @@ event is the time stored in its version-1 UUID.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from msglog.functions import envelope as E
@@ -16,7 +16,7 @@ from msglog.functions import jsonfn
 from msglog.functions.text import decode_utf8
 from msglog.functions.timefn import date_bucket, diff_millis, floor_time
 from msglog.functions.uuid1 import is_time_uuid, time_uuid, uuid_clock_seq, uuid_node, uuid_time
-from msglog.operators.stats import nearest_rank_stats
+from msglog.operators.stats import join_groups, nearest_rank_stats
 from msglog.sources import tables
 from msglog.workdir import new_run_dir
 
@@ -189,6 +189,38 @@ def event_latency_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     ).select("event_name", "hour_start", "n", "mean_ms", "max_ms", "p95_ms")
 
 
+def next_in_group(df: DataFrame, key: str, order: list[str], block: str, value: str, out: str) -> DataFrame:
+    """Add ``out``: ``value`` of the next row of the same ``key`` by ``order``,
+    null at the key's last row. ``block`` must not fall as rows go on; a key is
+    sorted block by block, and each block's last row takes the first of the next."""
+    inside = df.withColumn("_next", F.lead(F.struct(value)).over(Window.partitionBy(key, block).orderBy(*order)))
+    firsts = df.groupBy(key, block).agg(F.min(F.struct(*order, value)).alias("_first"))
+    following = firsts.select(key, block, F.lead("_first").over(Window.partitionBy(key).orderBy(block)).alias("_following"))
+    joined = inside.join(following, [key, block])
+    found = F.when(F.col("_next").isNotNull(), F.col(f"_next.{value}")).otherwise(F.col(f"_following.{value}"))
+    return joined.withColumn(out, found).drop("_next", "_following")
+
+
+def event_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which event name follows which for the same payload user: how often, for
+    how many users, and the median gap in microseconds. Each event counts once,
+    as in its envelope with the smallest log offset."""
+    env = _user_envelopes(spark, data_dir, ["log_offset"])
+    env = env.where(is_time_uuid("event_id")).withColumn("event_key", F.lower("event_id"))
+    first = env.groupBy("event_key").agg(F.min(F.struct("log_offset", "payload_user", "event_name")).alias("f"))
+    events = first.select("event_key", F.col("f.payload_user").alias("user"), F.col("f.event_name").alias("from_name"), uuid_time("event_key").alias("ts"))
+    events = events.withColumns({"step": F.struct("ts", F.col("from_name").alias("name")), "minute": floor_time("ts", 60)})
+    steps = next_in_group(events, "user", ["ts", "event_key"], "minute", "step", "next").where("next is not null")
+    gap = F.unix_micros("next.ts") - F.unix_micros("ts")
+    steps = steps.select("user", "from_name", F.col("next.name").alias("to_name"), gap.alias("gap")).checkpoint()
+    names = ["from_name", "to_name"]
+    gaps = nearest_rank_stats(steps, names, "gap", {"median_gap_us": 0.5})
+    users = steps.groupBy(*names).agg(F.count_distinct("user").alias("users"))
+    return join_groups(gaps, users, names).select(
+        *names, F.col("n").alias("transitions"), "users", F.col("median_gap_us").cast("long").alias("median_gap_us")
+    )
+
+
 def payload_amount_by_currency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly amount totals per currency as written, each event counted once
     from its delivery with the smallest log offset."""
