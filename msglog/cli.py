@@ -3,6 +3,7 @@
     python -m msglog.cli length  --data DIR [--queue Q] [--output PATH]
     python -m msglog.cli window  --data DIR [--queue Q] [--window N] [--output PATH]
     python -m msglog.cli rate    --data DIR [--queue Q] [--output PATH]
+    python -m msglog.cli live    --data DIR --checkpoint PATH [--queue Q] [--window N] [--output PATH]
     python -m msglog.cli publish --data DIR --log PATH
 
 With ``--output`` the pair lines are written as text files into a new
@@ -24,6 +25,7 @@ from msglog.plans import jobs
 from msglog.sinks.console import stream_console
 from msglog.sinks.text import stream_text
 from msglog.streaming import jobs as streams
+from msglog.streaming.wall_clock import live_results
 
 
 def _window(value: str) -> int:
@@ -35,7 +37,7 @@ def _window(value: str) -> int:
 
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="msglog", description="Message-log stream jobs on Spark")
-    p.add_argument("job", choices=["length", "window", "rate", "publish"])
+    p.add_argument("job", choices=["length", "window", "rate", "live", "publish"])
     p.add_argument("--data", required=True, help="folder holding the <table>.parquet files")
     p.add_argument("--queue", default=jobs.DEFAULT_QUEUE)
     p.add_argument("--window", type=_window, default=10, help="window size in whole seconds (window job)")
@@ -59,18 +61,20 @@ def run(argv: list[str], spark: SparkSession | None = None) -> int:
         out = jobs.publish_job(spark, args.data, log_dir=args.log)
         print(f"published {out.count()} messages to {args.log}")
         return 0
-    if args.stream:
+    if args.stream or args.job == "live":
         if not args.checkpoint:
-            raise SystemExit("--stream needs --checkpoint")
+            raise SystemExit("a stream needs --checkpoint")
         source = streams.queue_stream(spark, args.data, args.queue, args.files)
         df = {
             "length": lambda: streams.length_lines(source),
             "window": lambda: streams.window_sums(source, args.window, args.delay),
             "rate": lambda: streams.rate_counts(source, args.delay),
+            "live": lambda: live_results(source, args.window),
         }[args.job]()
-        trigger = {"processingTime": f"{args.every} seconds"} if args.every else None
+        every = args.every or (1 if args.job == "live" else None)
+        trigger = {"processingTime": f"{every} seconds"} if every else None
         if args.output:
-            q = stream_text(df, args.output, args.checkpoint, trigger=trigger)
+            q = stream_text(df, args.output, args.checkpoint, trigger=trigger, folders="job" if args.job == "live" else None)
         else:
             q = stream_console(df, args.checkpoint, max_rows=args.max_rows, trigger=trigger)
         q.awaitTermination()

@@ -7,6 +7,9 @@ JVM: ``[s]`` must hold exactly one element (trailing text starting with a
 comma adds elements; any other trailing text but ``]`` is a syntax error),
 and ``{"k":s}`` must parse (trailing text starting with ``]`` is a syntax
 error there). The second parse is only needed when the text holds a ``]``.
+
+An object may repeat a member name; the last value counts. Spark decides this
+by a session setting, which ``with_strict_json`` turns on.
 """
 
 from __future__ import annotations
@@ -56,6 +59,7 @@ def with_strict_json(df: DataFrame, text: str, out: str, guard: Column | None =
     """Add ``out``: ``text`` parsed as strict JSON (VARIANT or null), in two
     stacked projections so that each parse runs once per row in generated
     code. Rows where ``guard`` is false are not parsed."""
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     wrapped = wrap_as_array(F.col(text))
     if guard is not None:
         wrapped = F.when(guard, wrapped)

@@ -26,7 +26,7 @@ def fanout_amplification(spark: SparkSession, data_dir: str) -> DataFrame:
     req = tables.requests(spark, data_dir).groupBy("exchange").agg(F.count(F.lit(1)).alias("requests"))
     b = tables.bindings(spark, data_dir)
     bound = routing.routes(b).groupBy("exchange").agg(F.count(F.lit(1)).alias("queues"))
-    joined = req.join(routing.bounded_broadcast(bound, routing.MAX_BROADCAST_ROUTES, bound_by=b), "exchange", "full_outer")
+    joined = req.join(bound, "exchange", "full_outer")
     requests = F.coalesce("requests", F.lit(0)).cast("long")
     queues = F.coalesce("queues", F.lit(0)).cast("long")
     return joined.select(
@@ -88,7 +88,6 @@ def delivery_binding_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     seen = _delivered_routes(spark, data_dir)
     b = tables.bindings(spark, data_dir)
     pairs = routing.routes(b).withColumn("_bound", F.lit(True))
-    pairs = routing.bounded_broadcast(pairs, routing.MAX_BROADCAST_ROUTES, bound_by=b)
     joined = seen.join(pairs, ["exchange", "queue"], "left")
     bound = F.coalesce(F.col("_bound"), F.lit(False)) | ((F.col("exchange") == F.lit("")) & F.col("_by_name"))
     return joined.select("exchange", "queue", "rows", bound.alias("bound"))

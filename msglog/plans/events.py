@@ -74,6 +74,8 @@ def exactly_once_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     stored duplicates and fanout copies collapse on the event id; the name
     comes from the event's delivery with the smallest log offset."""
     ev = _timed_events(spark, data_dir, ["log_offset"])
+    # Repeats of one name are merged by a hash aggregate before names compete.
+    ev = ev.groupBy("event_key", "event_name", "event_ts").agg(F.min("log_offset").alias("log_offset"))
     first = ev.groupBy("event_key").agg(
         F.min(F.struct("log_offset", "event_name", "event_ts")).alias("first")
     )

@@ -137,42 +137,21 @@ def minute_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per queue and UTC minute: rows, bytes, active seconds, busiest-second
     count and distinct raw bodies.
 
-    One scan and two partial aggregates, no join: rows are first counted per
-    (queue, minute, body) into sixty per-second counters, then summed per
-    (queue, minute), where each body-row is one distinct body and the summed
-    counters give the per-second counts."""
-    d = tables.deliveries(spark, data_dir).select("queue", "arrival_ts", "value")
-    us = F.unix_micros("arrival_ts")
-    d = d.select(
-        "queue",
-        floor_time("arrival_ts", 60).alias("minute_start"),
-        (F.pmod(us, F.lit(60 * MICROS)) / F.lit(MICROS)).cast("int").alias("_sec"),
-        byte_length("value").alias("_bytes"),
-        "value",
+    Seconds are counted without reading bodies; bodies are counted per minute,
+    so that repeats are shuffled once. Only the two small results are joined."""
+    d = tables.deliveries(spark, data_dir)
+    seconds = d.groupBy("queue", floor_time("arrival_ts", 1).alias("second")).agg(F.count(F.lit(1)).alias("n"))
+    rates = seconds.groupBy("queue", floor_time("second", 60).alias("minute_start")).agg(
+        F.sum("n").alias("rows"),
+        F.count(F.lit(1)).cast("int").alias("active_seconds"),
+        F.max("n").alias("max_per_second"),
     )
-    per_body = d.groupBy("queue", "minute_start", "value").agg(
-        F.sum("_bytes").cast("long").alias("_b"),
-        *[F.count(F.when(F.col("_sec") == i, F.lit(1))).alias(f"_s{i}") for i in range(60)],
+    repeats = d.groupBy("queue", floor_time("arrival_ts", 60).alias("minute_start"), "value").agg(F.count(F.lit(1)).alias("n"))
+    bodies = repeats.groupBy("queue", "minute_start").agg(
+        F.sum(F.col("n") * byte_length("value")).cast("long").alias("bytes"), F.count(F.lit(1)).alias("distinct_bodies")
     )
-    per_min = per_body.groupBy("queue", "minute_start").agg(
-        F.count(F.lit(1)).alias("distinct_bodies"),
-        F.sum("_b").cast("long").alias("bytes"),
-        *[F.sum(f"_s{i}").alias(f"_s{i}") for i in range(60)],
-    )
-    secs = [F.col(f"_s{i}") for i in range(60)]
-    rows = secs[0]
-    active = (secs[0] > 0).cast("int")
-    for c in secs[1:]:
-        rows = rows + c
-        active = active + (c > 0).cast("int")
-    return per_min.select(
-        "queue",
-        "minute_start",
-        rows.cast("long").alias("rows"),
-        "bytes",
-        active.cast("int").alias("active_seconds"),
-        F.greatest(*secs).cast("long").alias("max_per_second"),
-        "distinct_bodies",
+    return rates.join(bodies, ["queue", "minute_start"]).select(
+        "queue", "minute_start", "rows", "bytes", "active_seconds", "max_per_second", "distinct_bodies"
     )
 
 

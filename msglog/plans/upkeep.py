@@ -5,7 +5,6 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -87,12 +86,7 @@ def missing_copies(log: DataFrame, bindings: DataFrame) -> DataFrame:
 
 def read_repairs(spark: SparkSession, path: str) -> DataFrame:
     """The copies added so far; no rows before the first repair."""
-    try:
-        return spark.read.schema(REPAIR_SCHEMA).parquet(path)
-    except AnalysisException as error:
-        if not tables.path_missing(error):
-            raise
-        return spark.createDataFrame([], REPAIR_SCHEMA)
+    return tables.read_or_empty(spark, path, REPAIR_SCHEMA)
 
 
 def repair_fanout(log: DataFrame, bindings: DataFrame, path: str) -> None:

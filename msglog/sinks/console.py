@@ -16,19 +16,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 
-def print_lines(df: DataFrame, line: str = "line", max_rows: int = 1000, out: TextIO | None = None) -> int:
-    """Print up to max_rows lines of df; returns the number of rows in df."""
+def print_lines(df: DataFrame, line: str = "line", max_rows: int = 1000, out: TextIO | None = None, in_stream: bool = False) -> int:
+    """Print up to max_rows lines of df; returns the number of rows in df. A
+    micro-batch (``in_stream``) is kept while it is counted and printed."""
     out = out or sys.stdout
-    cached = df.select(line).persist()
+    lines = df.select(line)
+    if in_stream:
+        lines.persist()
     try:
-        total = cached.count()
-        for row in cached.limit(max_rows).collect():
+        total = lines.count()
+        for row in lines.limit(max_rows).collect():
             out.write(f"{row[0]}\n")
         if total > max_rows:
             out.write(f"... {total - max_rows} more lines cut (printed {max_rows} of {total})\n")
         out.flush()
     finally:
-        cached.unpersist()
+        if in_stream:
+            lines.unpersist()
     return total
 
 
@@ -45,7 +49,7 @@ def stream_console(
     trigger = trigger or {"availableNow": True}
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        print_lines(batch, line=line, max_rows=max_rows, out=out)
+        print_lines(batch, line=line, max_rows=max_rows, out=out, in_stream=True)
 
     return (
         df.writeStream.foreachBatch(each_batch)

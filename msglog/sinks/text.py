@@ -16,12 +16,17 @@ def write_text(df: DataFrame, path: str, line: str = "line") -> None:
     df.select(line).write.mode("errorifexists").option("encoding", "UTF-8").text(path)
 
 
-def stream_text(df: DataFrame, path: str, checkpoint: str, line: str = "line", trigger: dict | None = None) -> StreamingQuery:
-    """Append a stream's lines to a text folder, resuming from checkpoint."""
+def stream_text(
+    df: DataFrame, path: str, checkpoint: str, line: str = "line", trigger: dict | None = None, folders: str | None = None
+) -> StreamingQuery:
+    """Append a stream's lines to a text folder, resuming from checkpoint; with
+    ``folders``, to one sub-folder for each value of that column."""
     trigger = trigger or {"availableNow": True}
+    by = [folders] if folders else []
     return (
-        df.select(line)
+        df.select(line, *by)
         .writeStream.format("text")
+        .partitionBy(*by)
         .option("path", path)
         .option("checkpointLocation", checkpoint)
         .outputMode("append")

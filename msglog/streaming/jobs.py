@@ -14,6 +14,7 @@ from __future__ import annotations
 import io
 import logging
 import sys
+from collections.abc import Callable
 from typing import TextIO
 
 from pyspark.sql import DataFrame, SparkSession
@@ -123,6 +124,15 @@ def late_rows_dropped(query: StreamingQuery) -> int:
     return sum(op.get("numRowsDroppedByWatermark", 0) for p in query.recentProgress for op in p.get("stateOperators") or [])
 
 
+def run_batches(stream: DataFrame, each_batch: Callable[[DataFrame, int], None], checkpoint: str, runs: int = 2) -> None:
+    """Hand all available input to each_batch, ``runs`` times from one checkpoint."""
+    for _ in range(max(1, runs)):
+        q = stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        q.awaitTermination()
+        if q.exception():
+            raise q.exception()
+
+
 def run_rows_and_lines(df: DataFrame, rows_dir: str, lines_dir: str, checkpoint: str, runs: int = 2) -> None:
     """Run a stream ``runs`` times from one checkpoint, writing each
     micro-batch's rows as Parquet and its ``line`` column as text, both into
@@ -137,16 +147,7 @@ def run_rows_and_lines(df: DataFrame, rows_dir: str, lines_dir: str, checkpoint:
         finally:
             batch.unpersist()
 
-    for _ in range(max(1, runs)):
-        q = (
-            df.writeStream.foreachBatch(each_batch)
-            .option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True)
-            .start()
-        )
-        q.awaitTermination()
-        if q.exception():
-            raise q.exception()
+    run_batches(df, each_batch, checkpoint, runs)
 
 
 def length_stream(
@@ -216,11 +217,7 @@ def publish_stream(
     def append(batch: DataFrame, batch_id: int) -> None:
         P.append_to_log(spark, batch, f"{run_dir}/log")
 
-    for _ in range(max(1, runs)):
-        q = rows.writeStream.foreachBatch(append).option("checkpointLocation", f"{run_dir}/checkpoint").trigger(availableNow=True).start()
-        q.awaitTermination()
-        if q.exception():
-            raise q.exception()
+    run_batches(rows, append, f"{run_dir}/checkpoint", runs)
     return P.read_log(spark, f"{run_dir}/log").select(
         F.col("msg_id").alias("request_id"),
         "queue",

@@ -15,22 +15,26 @@ from collections.abc import Iterator
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from msglog.functions.text import decode_utf8, utf16_length
-from msglog.functions.timefn import MICROS, check_window_seconds, floor_micros
+from msglog.functions.text import decode_utf8, pair_line, utf16_length
+from msglog.functions.timefn import MICROS, check_window_seconds
+from msglog.operators.messages import RATE_LABEL
 from msglog.sources import tables
 from msglog.workdir import new_run_dir
 
 OUTPUT_SCHEMA = "window_start timestamp, window_end timestamp, body string, occurrences long, total_length long"
+FLUSHED_SCHEMA = f"job string, {OUTPUT_SCHEMA}"
+RESULT_SCHEMA = "key string, number long, line string, job string"
 STATE_SCHEMA = "occurrences long, total_length long"
-PRE_SUM_SCHEMA = "start_us long, end_us long, body string, occurrences long, total_length long"
+PRE_SUM_SCHEMA = "job string, start_us long, end_us long, body string, occurrences long, total_length long"
 
 
 def _pre_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sum each Arrow batch by (window, body) before the stateful step, so a
+    """Sum each Arrow batch by (job, window, body) before the stateful step, so a
     hot body reaches its state as one row per batch, not one per message.
     Grouping runs in Arrow, which compares the body bytes exactly."""
     for batch in batches:
@@ -38,11 +42,12 @@ def _pre_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             continue
         summed = (
             pa.Table.from_batches([batch])
-            .group_by(["start_us", "end_us", "body"], use_threads=False)
+            .group_by(["job", "start_us", "end_us", "body"], use_threads=False)
             .aggregate([("length", "count"), ("length", "sum")])
         )
         yield from pa.table(
             {
+                "job": summed["job"],
                 "start_us": summed["start_us"],
                 "end_us": summed["end_us"],
                 "body": summed["body"],
@@ -53,12 +58,13 @@ def _pre_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _flush_on_time(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    start_us, end_us, body = key
+    job, start_us, end_us, body = key
     if state.hasTimedOut:
         occ, total = state.get
         state.remove()
         yield pd.DataFrame(
             {
+                "job": [job],
                 "window_start": [pd.Timestamp(int(start_us), unit="us", tz="UTC")],
                 "window_end": [pd.Timestamp(int(end_us), unit="us", tz="UTC")],
                 "body": [body],
@@ -76,51 +82,59 @@ def _flush_on_time(key: tuple, batches: Iterator[pd.DataFrame], state: GroupStat
     state.setTimeoutDuration(max(1, wait_ms))
 
 
-def wall_clock_sums(stream: DataFrame, seconds: int) -> DataFrame:
-    """Per processing-time window and body: occurrences and total UTF-16
-    length, each emitted once when the clock passes the window end."""
-    seconds = check_window_seconds(seconds)
-    s = stream.select(decode_utf8("value").alias("body")).withColumn("length", utf16_length("body"))
-    s = s.withColumn("_now", F.current_timestamp())
-    start_us = floor_micros("_now", seconds)
+def flushed_windows(stream: DataFrame, jobs: list[Column]) -> DataFrame:
+    """Sums on the processing clock for several jobs at once. Each of ``jobs``
+    is a struct (job, seconds, body, length) over the stream's columns: the
+    lengths are summed per job, body and window of so many seconds, and each
+    sum is emitted once, when the clock passes the window's end."""
+    s = stream.select(F.explode(F.array(*jobs)).alias("j"), F.unix_micros(F.current_timestamp()).alias("now"))
+    size = F.col("j.seconds").cast("long") * MICROS
+    start_us = F.col("now") - F.pmod("now", size)
     s = s.select(
+        "j.job",
         start_us.alias("start_us"),
-        (start_us + F.lit(seconds * MICROS)).alias("end_us"),
-        "body",
-        F.coalesce(F.col("length"), F.lit(0)).cast("long").alias("length"),
+        (start_us + size).alias("end_us"),
+        "j.body",
+        F.coalesce(F.col("j.length"), F.lit(0)).cast("long").alias("length"),
     )
     s = s.mapInArrow(_pre_sum, PRE_SUM_SCHEMA)
-    return s.groupBy("start_us", "end_us", "body").applyInPandasWithState(
-        _flush_on_time, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.ProcessingTimeTimeout
+    return s.groupBy("job", "start_us", "end_us", "body").applyInPandasWithState(
+        _flush_on_time, FLUSHED_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.ProcessingTimeTimeout
     )
 
 
-def wall_clock_window_sums(
-    spark: SparkSession,
-    data_dir: str,
-    seconds: int = 10,
-    queue: str = "spark_ingest",
-    run_dir: str | None = None,
-    trigger_seconds: int = 1,
-    timeout_s: float | None = None,
-    files_per_trigger: int = 1000,
-) -> DataFrame:
-    """Run the wall-clock window job over one queue until every window it
-    opened has been flushed by the clock, then return what it emitted. With
-    timeout_s, raise if windows are still open after that time."""
-    run_dir = run_dir or new_run_dir(spark, "wall-clock")
-    src = tables.stream_table(spark, data_dir, tables.QUEUE_DELIVERIES, max_files_per_trigger=files_per_trigger).where(
-        F.col("queue") == F.lit(queue)
-    )
-    q = (
-        wall_clock_sums(src, seconds)
-        .writeStream.format("parquet")
-        .option("path", f"{run_dir}/out")
-        .option("checkpointLocation", f"{run_dir}/checkpoint")
-        .outputMode("append")
-        .trigger(processingTime=f"{trigger_seconds} seconds")
-        .start()
-    )
+def window_job(seconds: int, body: Column) -> Column:
+    """The window job for ``flushed_windows``: UTF-16 lengths per body."""
+    seconds = check_window_seconds(seconds)
+    return F.struct(F.lit("window").alias("job"), F.lit(seconds).alias("seconds"), body.alias("body"), utf16_length(body).cast("long").alias("length"))
+
+
+def rate_job() -> Column:
+    """The rate job for ``flushed_windows``: messages per second."""
+    return F.struct(F.lit("rate").alias("job"), F.lit(1).alias("seconds"), F.lit(RATE_LABEL).alias("body"), F.lit(1).cast("long").alias("length"))
+
+
+def wall_clock_sums(stream: DataFrame, seconds: int) -> DataFrame:
+    """Per processing-time window and body: occurrences and total UTF-16
+    length, each emitted once when the clock passes the window end."""
+    return flushed_windows(stream.select(decode_utf8("value").alias("body")), [window_job(seconds, F.col("body"))]).drop("job")
+
+
+def live_results(stream: DataFrame, seconds: int = 10) -> DataFrame:
+    """The length, window and rate jobs over one stream of messages, on the
+    processing clock: key, number and pair line of each result, and its job.
+    Lengths come out with their batch, sums when the clock closes their window."""
+    s = stream.select(decode_utf8("value").alias("body"))
+    lengths = s.select(F.lit("length").alias("job"), F.col("body").alias("key"), utf16_length("body").cast("long").alias("number"))
+    sums = flushed_windows(s, [window_job(seconds, F.col("body")), rate_job()])
+    out = lengths.union(sums.select("job", "body", "total_length"))
+    return out.select("key", "number", pair_line(F.col("key"), F.col("number")).alias("line"), "job")
+
+
+def run_until_flushed(writer: DataStreamWriter, trigger_seconds: int, timeout_s: float | None) -> None:
+    """Run a query until it has read its input and the clock has closed every
+    window it opened. With timeout_s, raise if some are still open by then."""
+    q = writer.trigger(processingTime=f"{trigger_seconds} seconds").start()
     deadline = time.time() + timeout_s if timeout_s else float("inf")
     seen_input = False
     try:
@@ -138,4 +152,47 @@ def wall_clock_window_sums(
                 break
     finally:
         q.stop()
+
+
+def wall_clock_window_sums(
+    spark: SparkSession,
+    data_dir: str,
+    seconds: int = 10,
+    queue: str = "spark_ingest",
+    run_dir: str | None = None,
+    trigger_seconds: int = 1,
+    timeout_s: float | None = None,
+    files_per_trigger: int = 1000,
+) -> DataFrame:
+    """Run the wall-clock window job over one queue until every window it
+    opened has been flushed by the clock, then return what it emitted. With
+    timeout_s, raise if windows are still open after that time."""
+    run_dir = run_dir or new_run_dir(spark, "wall-clock")
+    src = tables.stream_table(spark, data_dir, tables.QUEUE_DELIVERIES, max_files_per_trigger=files_per_trigger).where(
+        F.col("queue") == F.lit(queue)
+    )
+    writer = wall_clock_sums(src, seconds).writeStream.format("parquet").option("path", f"{run_dir}/out")
+    run_until_flushed(writer.option("checkpointLocation", f"{run_dir}/checkpoint"), trigger_seconds, timeout_s)
     return spark.read.schema(OUTPUT_SCHEMA).parquet(f"{run_dir}/out")
+
+
+def live_jobs(
+    spark: SparkSession,
+    data_dir: str,
+    queue: str = "spark_ingest",
+    seconds: int = 10,
+    run_dir: str | None = None,
+    trigger_seconds: int = 1,
+    files_per_trigger: int = 1000,
+    timeout_s: float | None = None,
+) -> DataFrame:
+    """Everything the three live jobs emitted for a queue, summed per job and
+    key, once all of its messages are processed and all windows flushed. A call
+    with the run_dir of an earlier one goes on where that one stopped."""
+    run_dir = run_dir or new_run_dir(spark, "live-jobs")
+    log = tables.stream_table(spark, data_dir, tables.QUEUE_DELIVERIES, max_files_per_trigger=files_per_trigger)
+    results = live_results(log.where(F.col("queue") == F.lit(queue)), seconds)
+    writer = results.writeStream.format("parquet").partitionBy("job").option("path", f"{run_dir}/results")
+    run_until_flushed(writer.option("checkpointLocation", f"{run_dir}/checkpoint"), trigger_seconds, timeout_s)
+    emitted = spark.read.schema(RESULT_SCHEMA).parquet(f"{run_dir}/results")
+    return emitted.groupBy("job", "key").agg(F.sum("number").alias("total"))

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 import model
 from compare import assert_same_rows, duck, spark_rows
-from msglog.plans import events, lag, upkeep
+from msglog.functions import envelope as E
+from msglog.plans import events, jobs, lag, traffic, upkeep
 from msglog.sources import tables
+from msglog.streaming import event_store, late_rates, wall_clock
 
 CASES = {
     "compact_log": (upkeep.compact_log, upkeep.ONE_ROW_PER_POSITION_SQL),
@@ -65,3 +67,58 @@ def test_transitions_equal_a_walk_through_each_user(spark, request, which):
             users[a[2], b[2]].add(user)
     want = Counter((*k, len(g), len(users[k]), sorted(g)[(len(g) - 1) // 2]) for k, g in gaps.items())
     assert Counter(spark_rows(events.event_transitions(spark, data_dir))) == want and want
+
+
+@pytest.fixture(scope="module")
+def parts(spark, sf0001):
+    """The log as a folder of four files, not in order of time."""
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    log = tables.deliveries(spark, sf0001)
+    for k in (2, 0, 3, 1):
+        part = log.where(F.pmod(F.floor(F.unix_seconds("arrival_ts") / 300), F.lit(4)) == k)
+        part.coalesce(1).write.mode("append").parquet(f"{root}/queue_deliveries.parquet")
+    return root
+
+
+def test_event_store_in_batches(spark, sf0001, parts):
+    want = {}
+    arrivals = {r.log_offset: r.arrival_ts for r in tables.deliveries(spark, sf0001).select("log_offset", "arrival_ts").collect()}
+    unfiled = set()
+    for r in sorted(events.envelope_parse(spark, sf0001).collect(), key=lambda r: r.log_offset):
+        if r.bucket_name is None or not model.UUID1.fullmatch(r.event_id or ""):
+            unfiled.add(r.log_offset)
+            continue
+        e = want.setdefault((r.bucket_name, r.event_id.lower()), [r.event_name, r.payload, arrivals[r.log_offset], set()])
+        e[2] = min(e[2], arrivals[r.log_offset])
+        e[3].add(r.queue)
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    got = event_store.event_store(spark, parts, root, files_per_trigger=1)
+    event_store.load(tables.deliveries(spark, sf0001).select("log_offset", "queue", "arrival_ts", "value").limit(100), root)
+    for rows in (got, event_store.stored_events(spark, root)):
+        found = {(r.bucket_name, r.event_id): [r.event_name, r.payload, r.first_arrival_ts, r.queues] for r in rows.collect()}
+        assert found == {k: [*e[:3], sorted(e[3], key=str.encode)] for k, e in want.items()}
+    assert {r.log_offset for r in event_store.unfiled_envelopes(spark, root).collect()} == unfiled
+
+
+def test_late_rows_correct_their_second(spark, sf0001, parts):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    got = late_rates.late_corrected_rate(spark, parts, 0, root, files_per_trigger=1)
+    want = traffic.message_rate_by_queue(spark, sf0001).select("queue", "window_start", "message_count")
+    assert Counter(spark_rows(got.select(*want.columns))) == Counter(spark_rows(want))
+    late = got.agg(F.sum("late_count")).first()[0]
+    assert late > 0 and sum(late_rates.late_rows(spark, root).values()) == late
+
+
+def test_live_jobs_lose_nothing(spark, sf0001, parts):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    run = lambda: wall_clock.live_jobs(spark, parts, seconds=2, run_dir=root, files_per_trigger=2, timeout_s=120)
+    totals = {(r.job, r.key): r.total for r in run().collect()}
+    lengths = jobs.length_job(spark, sf0001).groupBy("body").agg(F.sum("length").alias("n"), F.count(F.lit(1)).alias("rows")).collect()
+    want = {(job, r.body): r.n for r in lengths for job in ("length", "window")}
+    assert totals == want | {("rate", "message/sec"): sum(r.rows for r in lengths)}
+
+
+def test_repeated_member_names_keep_the_last_value(spark):
+    body = '{"bucketName":"a","eventId":null,"eventName":"x","eventName":"y","payload":null}'  # made up for the test
+    found = E.envelopes(spark.createDataFrame([(body.encode(),)], "value binary")).collect()
+    assert [r.event_name for r in found] == ["y"]
