@@ -21,6 +21,11 @@ from msglog.sources import tables
 from msglog.workdir import new_run_dir
 
 
+UUID_PATTERN = r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}\z"
+# An escape above U+007F that no backslash of its own escapes.
+NON_ASCII_ESCAPE = r"(?<!\\)(?:\\\\)*\\u(?!00[0-7])[0-9a-fA-F]{4}"
+
+
 def parsed_envelopes(
     spark: SparkSession, data_dir: str, columns: list[str] | None = None, keep_value: bool = False
 ) -> DataFrame:
@@ -191,6 +196,26 @@ def event_latency_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     ).select("event_name", "hour_start", "n", "mean_ms", "max_ms", "p95_ms")
 
 
+def envelope_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per publisher node and hour, the shares of envelopes whose outer object
+    has further or repeated members, holds the four in another order, or spells
+    non-ASCII characters as escapes: a step in one of them shows a node whose
+    format changed. Event ids that are no UUID count under a null node."""
+    outbox = tables.read_table(spark, data_dir, tables.PUBLISHER_OUTBOX).select("written_ts", "value")
+    env = E.envelopes(outbox, keep_value=True).select("written_ts", "event_id", decode_utf8("value").alias("text"))
+    env = env.withColumn("names", F.json_object_keys("text"))
+    places = [F.array_position("names", name) for name in E.ENVELOPE_FIELDS]
+    in_order = (places[0] < places[1]) & (places[1] < places[2]) & (places[2] < places[3])
+    share = lambda condition: F.avg(condition.cast("double"))
+    node = F.when(F.col("event_id").rlike(UUID_PATTERN), F.lower(F.right("event_id", F.lit(12))))
+    return env.groupBy(node.alias("node"), floor_time("written_ts", 3600).alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("envelopes"),
+        share(F.size("names") > len(E.ENVELOPE_FIELDS)).alias("extra_share"),
+        share(~in_order).alias("order_share"),
+        share(F.col("text").rlike(NON_ASCII_ESCAPE)).alias("escaped_share"),
+    )
+
+
 def next_in_group(df: DataFrame, key: str, order: list[str], block: str, value: str, out: str) -> DataFrame:
     """Add ``out``: ``value`` of the next row of the same ``key`` by ``order``,
     null at the key's last row. ``block`` must not fall as rows go on; a key is

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 QUEUE_DELIVERIES = "queue_deliveries"
 PUBLISH_REQUESTS = "publish_requests"
 QUEUE_BINDINGS = "queue_bindings"
+PUBLISHER_OUTBOX = "publisher_outbox"
 
 # The replayable message log: one row per message handed to a consumer.
 DELIVERY_SCHEMA = T.StructType(
@@ -53,7 +54,17 @@ BINDING_SCHEMA = T.StructType(
     ]
 )
 
+# Messages as publisher nodes wrote them, before any broker.
+OUTBOX_SCHEMA = T.StructType(
+    [
+        T.StructField("outbox_id", T.LongType()),
+        T.StructField("written_ts", T.TimestampType()),
+        T.StructField("value", T.BinaryType()),
+    ]
+)
+
 SCHEMAS = {
+    PUBLISHER_OUTBOX: OUTBOX_SCHEMA,
     QUEUE_DELIVERIES: DELIVERY_SCHEMA,
     PUBLISH_REQUESTS: REQUEST_SCHEMA,
     QUEUE_BINDINGS: BINDING_SCHEMA,

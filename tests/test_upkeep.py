@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+import re
 import tempfile
 from collections import Counter, defaultdict
 
@@ -118,6 +120,28 @@ def test_live_jobs_lose_nothing(spark, sf0001, parts):
     assert totals == want | {("rate", "message/sec"): sum(r.rows for r in lengths)}
 
 
+@pytest.mark.parametrize("which", ["sf0001", "odd"])
+def test_schema_drift_equals_a_reading_of_each_body(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    groups = defaultdict(list)
+    for row in model.load(data_dir, "publisher_outbox"):
+        objects = []
+        try:
+            text = row["value"].decode()
+            outer = json.loads(text, object_pairs_hook=lambda pairs: objects.append(pairs) or dict(pairs), parse_constant=model._no_constants)
+        except ValueError:
+            continue
+        if not isinstance(outer, dict) or not all(f in outer and isinstance(outer[f], str | None) for f in model.FIELDS):
+            continue
+        names = [name for name, _ in objects[-1]]
+        escapes = [m[1] for m in re.finditer(r"\\(u[0-9a-fA-F]{4}|.)", text)]
+        uuid = re.fullmatch(r"[0-9a-f]{8}(-[0-9a-f]{4}){3}-([0-9a-f]{12})", (outer["eventId"] or "").lower())
+        marks = (len(names) > 4, sorted(model.FIELDS, key=names.index) != list(model.FIELDS), any(len(e) == 5 and int(e[1:], 16) > 127 for e in escapes))
+        groups[uuid and uuid[2], row["written_ts"] // 3_600_000_000 * 3_600_000_000].append(marks)
+    want = {k: (len(g), *(pytest.approx(sum(m) / len(g)) for m in zip(*g))) for k, g in groups.items()}
+    assert {r[:2]: r[2:] for r in spark_rows(events.envelope_schema_drift(spark, data_dir))} == want and want
+
+
 def test_repeated_member_names_keep_the_last_value(spark):
     body = '{"bucketName":"a","eventId":null,"eventName":"x","eventName":"y","payload":null}'  # made up for the test
     found = E.envelopes(spark.createDataFrame([(body.encode(),)], "value binary")).collect()
