@@ -1,11 +1,11 @@
 """Benchmark items leaked into documents, exact or edited.
 
-Runs of a few words of the items are the seeds. Their document counts over the
-whole corpus tell which are rare; an item keeps those that aren't much more
-common than its median seed, so that an item copied everywhere keeps its seeds
-too. Where a document holds a seed, the passage around it is aligned with the
-item by the Smith-Waterman method, which finds edited copies as well. A
-document leaks an item if the alignment's score comes near that of a full copy.
+Runs of a few words of the items are the seeds, all of them, however common
+they are: a copy in many documents makes its own seeds common. Where a document
+holds a seed and the passage around it has enough of the item's words, it is
+aligned with the item by the Smith-Waterman method, which finds edited copies
+as well. A document leaks an item if the alignment's score comes near that of a
+full copy.
 
 Items go to the documents in blocks of bounded size; documents are read where
 they lie and never shuffled.
@@ -24,8 +24,6 @@ from msglog.llm.shingles import chunks, runs, words
 from msglog.llm.tables import by_ids, written
 
 SEED_WORDS = 3
-#: A seed may be found in this many times as many documents as its item's median seed.
-RARE = 8
 #: Least score of an alignment, as a share of a full copy's.
 LEAST_SCORE = 0.6
 MATCH, OTHER_WORD, GAP = 1.0, -0.5, -0.5
@@ -53,16 +51,6 @@ class Seeds:
         self.item = np.array([r[1] for r in rows], np.int64)
         self.at = np.array([r[2] for r in rows], np.int64)
 
-    def rare(self, documents: dict[int, int]) -> Seeds:
-        """Only the seeds that are rare by their numbers of documents."""
-        count = np.array([documents.get(int(np.int64(s.view(np.int64))), 0) for s in self.seed])
-        median = {i: np.median(count[self.item == i]) for i in np.unique(self.item)}
-        keep = count <= RARE * np.maximum(1, np.array([median[i] for i in self.item.tolist()]))
-        kept = object.__new__(Seeds)
-        kept.ids, kept.items = self.ids, self.items
-        kept.seed, kept.item, kept.at = self.seed[keep], self.item[keep], self.at[keep]
-        return kept
-
     def hits(self, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For runs of words: (index of the run, index of the seed), every match."""
         if not len(self.seed):
@@ -91,6 +79,13 @@ def align(items: list[np.ndarray], passages: list[np.ndarray]) -> np.ndarray:
     return best
 
 
+def has_words(item: np.ndarray, passage: np.ndarray) -> bool:
+    """Whether the passage has enough of the item's words for LEAST_SCORE. No
+    alignment scores more than the words that match."""
+    there = set(passage.tolist())
+    return sum(w in there for w in item.tolist()) >= LEAST_SCORE * len(item)
+
+
 def _passages(item: np.ndarray, start: np.ndarray, reach: np.ndarray) -> Iterator[tuple[int, int, int]]:
     """(item, first, last) word of the stretches that an item's seeds point to, overlapping ones joined."""
     order = np.lexsort((start, item))
@@ -123,31 +118,11 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).orderBy("item_id", "text").collect()
         seeds = Seeds([r[0] for r in part], [r[1] for r in part])
-        counts = {r[0]: r[1] for r in _seed_counts(texts, spark.sparkContext.broadcast(seeds)).collect()}
-        made = _aligned(texts, spark.sparkContext.broadcast(seeds.rare(counts)))
+        made = _aligned(texts, spark.sparkContext.broadcast(seeds))
         found = made if found is None else found.union(made)
     return found
 
 
-def _seed_counts(texts: DataFrame, shared) -> DataFrame:
-    """(seed, documents) over all documents."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seeds = shared.value
-        total = np.zeros(len(seeds.seed), np.int64)
-        for batch in batches:
-            for _, flat, offsets in chunks(batch.column(1)):
-                made, begin = runs(*words(flat, offsets), SEED_WORDS)
-                run, seed = seeds.hits(made)
-                doc = np.searchsorted(begin, run, "right")
-                pairs = np.unique(doc * len(total) + seed) if len(run) else run
-                total += np.bincount(pairs % max(1, len(total)), minlength=len(total))
-        seen, first = np.unique(seeds.seed, return_index=True)
-        yield pa.RecordBatch.from_arrays([pa.array(seen.view(np.int64)), pa.array(total[first])], ["seed", "documents"])
-
-    return texts.mapInArrow(count, "seed long, documents long").where("documents > 0").groupBy("seed").agg(F.sum("documents"))
-
-
 def _aligned(texts: DataFrame, shared) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seeds = shared.value
@@ -166,7 +141,9 @@ def _aligned(texts: DataFrame, shared) -> DataFrame:
                     own = hashes[bounds[d] : bounds[d + 1]]
                     item = seeds.item[seed[part]]
                     for i, a, b in _passages(item, start[part], size[item]):
-                        todo.append((d, i, own[max(0, a) : b]))
+                        passage = own[max(0, a) : b]
+                        if has_words(seeds.items[i], passage):
+                            todo.append((d, i, passage))
                 todo.sort(key=lambda x: (len(x[2]), len(seeds.items[x[1]])))
                 best: dict[tuple[int, int], float] = {}
                 for k in range(0, len(todo), TOGETHER):

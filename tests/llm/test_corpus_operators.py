@@ -116,6 +116,17 @@ def test_leaks_exact_and_edited(spark):
     assert decontamination.leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_edited_leak_in_many_documents(spark):
+    # Made-up words. The item also stands somewhere in full, where all its other seeds are rare.
+    item = [f"w{i}" for i in range(40)]
+    edited = [f"x{i}" if i % 5 == 4 else w for i, w in enumerate(item)]
+    copies = [(i, " ".join([f"a{i}", *edited, f"b{i}"])) for i in range(30)]
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    for rows in (copies, [*copies, (30, " ".join(item))]):
+        docs = spark.createDataFrame([*rows, (99, "w0 w1 w2 and nothing else")], "doc_id long, text string")
+        assert {r.doc_id for r in decontamination.leaks(docs, benchmark).collect()} == {i for i, _ in rows}
+
+
 def test_languages_on_held_out_texts(spark):
     rng = random.Random(5)
     sounds = {"aa": ["ka", "to", "mi", "ru"], "bb": ["sch", "ein", "ung", "ver"], "cc": ["eau", "ou", "tion", "é"]}
