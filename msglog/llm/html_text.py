@@ -45,6 +45,9 @@ NOISE = frozenset(
     "social sponsor sponsored subscribe toolbar widget contentinfo complementary search".split()
 )
 
+#: Whole class names and ids that name the main content.
+MAIN_NAMES = frozenset("main main-content main_content maincontent".split())
+
 TOKEN = re.compile(
     rf"<!--.*?(?:-->|\Z)|<(?P<raw>{RAW})\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>\"']++|\"[^\"]*\"|'[^']*')*+|[^>]*)>"
@@ -52,6 +55,7 @@ TOKEN = re.compile(
     re.S | re.I,
 )
 MARKS = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
+ROLE_MAIN = re.compile(r"""(?<![\w-])role\s*=\s*["']?\s*main(?![\w-])""", re.I)
 WORD = re.compile(r"[a-z]+")
 
 
@@ -64,6 +68,8 @@ class Page:
         self.steps: list[str | int] = []
         self.tag: list[str] = []
         self.marks: list[frozenset[str]] = []
+        self.is_main: list[bool] = []
+        self.named_main: list[bool] = []
         self.digest: list[int] = []
         self.end: list[int] = []
         self.chars: list[int] = []
@@ -95,6 +101,8 @@ class Page:
         self._inner.append([tag, found])
         self.tag.append(tag)
         self.marks.append(frozenset(WORD.findall(found)))
+        self.is_main.append(tag == "main" or "main" in found and bool(ROLE_MAIN.search(attributes)))
+        self.named_main.append("main" in found and not MAIN_NAMES.isdisjoint(re.split(r"[\s\"']+", found)))
         for column in (self.digest, self.end, self.chars, self.link_chars):
             column.append(0)
 
@@ -134,8 +142,17 @@ class Page:
                 self.chars[up] += self.chars[k]
                 self.link_chars[up] += self.link_chars[k]
 
+    def holds_most(self, k: int) -> bool:
+        """Whether most of the page's text that isn't in links lies in element k."""
+        return 2 * (self.chars[k] - self.link_chars[k]) > self.chars[0] - self.link_chars[0]
+
     def is_root(self, k: int) -> bool:
-        return self.tag[k] in ("article", "main") or "main" in self.marks[k]
+        """Whether an element's text is main text. One that is named like noise
+        isn't, unless it is the main element or holds most of the page's text."""
+        tag = self.tag[k]
+        if not self.chars[k] or tag not in BLOCKS or tag == "header" or tag in NO_TEXT and tag != "form":
+            return False
+        return self.is_main[k] or (tag == "article" or self.named_main[k]) and (NOISE.isdisjoint(self.marks[k]) or self.holds_most(k))
 
     def is_noise(self, k: int, inside: bool) -> bool:
         """A header inside an article is the article's own."""

@@ -237,3 +237,18 @@ def test_pages_without_templates(spark):
     rows = [(i, "http://A.org/x", page.format(i)) for i in range(8)] + [(9, None, None), (10, "http://a.org", "<article><h1>T</h1><p>Our  offers<script>x</script></article> rest")]
     found = {r.page_id: r.text for r in html_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert found == {i: f"Text {i} <b> bold\nmore {i}\n{i}" for i in range(8)} | {9: "", 10: "T\nOur offers"}
+
+
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        ("<nav class='main-menu'>Menu</nav><div id='main-header'>Top</div><div>Story</div>", "Top\nStory"),
+        ("<nav class='main'>Menu</nav><div>Story</div>", "Story"),
+        ("<div class='main-menu'>Menu</div><div class='wide main-content'>Story</div><div>Rest</div>", "Story"),
+        ("<div>Rest</div><div role=main class='no-sidebar'>Story</div>", "Story"),
+        ("<a id='main-content'></a><div>Story</div>", "Story"),
+        ("<div>The story itself</div><section class=comments><article class=comment>Yes</article></section>", "The story itself"),
+    ],
+)
+def test_only_whole_names_mark_the_main_text(page, text):
+    assert html_text.Page(f"<body>{page}</body>").text(set()) == text
