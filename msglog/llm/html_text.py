@@ -4,8 +4,8 @@ Every element's subtree (tag, class and text) is hashed, and the hashes are
 counted per host. A subtree that recurs across many different pages of its host
 is part of the site's template and goes, whatever it looks like. What differs
 from page to page but is no article text either (menus, notices, comments and
-so on) goes by its tag, class, id or role. A page with an article or main
-element gives only the text inside it.
+so on) goes by its tag, class, id or role, unless it is a wrapper around the
+main text. A page with an article or main element gives only the text inside it.
 
 Running text inside an article is never counted as a template, so that copied
 articles and passages that many articles share stay whole; only boxes of links
@@ -45,6 +45,7 @@ NOISE = frozenset(
     "social sponsor sponsored subscribe toolbar widget contentinfo complementary search".split()
 )
 
+COMMENTS = frozenset("comment comments disqus".split())
 #: Whole class names and ids that name the main content.
 MAIN_NAMES = frozenset("main main-content main_content maincontent".split())
 
@@ -72,6 +73,7 @@ class Page:
         self.named_main: list[bool] = []
         self.digest: list[int] = []
         self.end: list[int] = []
+        self.up: list[int] = []
         self.chars: list[int] = []
         self.link_chars: list[int] = []
         self._open: list[int] = []
@@ -85,6 +87,8 @@ class Page:
                 self._close(tag.lower()) if token["end"] else self._begin(tag.lower(), token["attributes"])
         self._text(source[at:])
         self._end_down_to(0)
+        self.roots = {k for k in range(len(self.tag)) if self.is_root(k)}
+        self.wrappers = self._wrappers()
 
     def _text(self, raw: str) -> None:
         if raw:
@@ -97,6 +101,7 @@ class Page:
     def _start(self, tag: str, attributes: str) -> None:
         found = " ".join(MARKS.findall(attributes)).lower() if attributes else ""
         self.steps.append(len(self.tag))
+        self.up.append(self._open[-1] if self._open else -1)
         self._open.append(len(self.tag))
         self._inner.append([tag, found])
         self.tag.append(tag)
@@ -154,8 +159,32 @@ class Page:
             return False
         return self.is_main[k] or (tag == "article" or self.named_main[k]) and (NOISE.isdisjoint(self.marks[k]) or self.holds_most(k))
 
+    def _above(self, k: int) -> Iterator[int]:
+        while (k := self.up[k]) >= 0:
+            yield k
+
+    def _wrappers(self) -> set[int]:
+        """Elements around the main text, which stay whatever they are called.
+        An article much shorter than the longest one may be a teaser in a box of
+        related pages and saves no element around it. Without an article, and
+        inside one, what holds most of the page's text stays; comments on an
+        article don't, however long they are."""
+        mains = {k for k in self.roots if self.is_main[k]}
+        articles = {k for k in self.roots - mains if not mains or not mains.isdisjoint(self._above(k))}
+        longest = max((self.chars[k] for k in articles), default=0)
+        found = {k for k, tag in enumerate(self.tag) if tag in ("", "html", "body")}
+        for k in mains | {k for k in articles if 2 * self.chars[k] >= longest}:
+            found.update(self._above(k))
+        for k, tag in enumerate(self.tag):
+            if (tag == "form" or tag not in NO_TEXT and not NOISE.isdisjoint(self.marks[k])) and self.holds_most(k):
+                if not articles or COMMENTS.isdisjoint(self.marks[k]) and not articles.isdisjoint(self._above(k)):
+                    found.add(k)
+        return found
+
     def is_noise(self, k: int, inside: bool) -> bool:
         """A header inside an article is the article's own."""
+        if k in self.wrappers:
+            return False
         return self.tag[k] in NO_TEXT or not NOISE.isdisjoint(self.marks[k]) or (self.tag[k] == "header" and not inside)
 
     def candidates(self) -> set[int]:
@@ -168,14 +197,14 @@ class Page:
             k = step if step >= 0 else -1 - step
             if step >= 0:
                 path.append(k)
-                if self.is_root(k):
+                if k in self.roots:
                     inside += 1
                     around.update(path)
             else:
                 path.pop()
                 if self.chars[k] and k not in around and self.tag[k] in BLOCKS and (not inside or 2 * self.link_chars[k] > self.chars[k]):
                     found.add(self.digest[k])
-                inside -= self.is_root(k)
+                inside -= k in self.roots
         return found
 
     def text(self, templates: frozenset[int] | set[int]) -> str:
@@ -193,7 +222,7 @@ class Page:
                     if self.tag[k] in BLOCKS:
                         lines.append(" ".join("".join(block).split()))
                         block = []
-                    if self.is_root(k):
+                    if k in self.roots:
                         seen = True
                         inside += 1 if step >= 0 else -1
                     elif step >= 0 and k and skip(k, inside):

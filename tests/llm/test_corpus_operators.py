@@ -252,3 +252,22 @@ def test_pages_without_templates(spark):
 )
 def test_only_whole_names_mark_the_main_text(page, text):
     assert html_text.Page(f"<body>{page}</body>").text(set()) == text
+
+
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        ("<body class='has-sidebar'><article>Story</article>", "Story"),
+        ("<body class='has-sidebar'><div>Story</div><div class=sidebar>Side</div>", "Story"),
+        ("<div class='page with-sidebar'><article>Story</article><div class=sidebar>Side</div></div>", "Story"),
+        ("<form><nav>Menu</nav><main><div class='with-banner'><article>Story</article></div></main></form>", "Story"),
+        ("<form><nav>Menu</nav><div>A longer story</div><div class=ad>Buy</div></form>", "A longer story"),
+        ("<main><form>Story</form></main>", "Story"),
+        ("<article><div class='widget'>A longer story</div><div class=ad>Buy</div></article>", "A longer story"),
+        ("<article>Story<div class=comments>A very long comment</div></article>", "Story"),
+        ("<div class=widget><article>Story 1</article></div><div class=widget><article>Story 2</article></div>", "Story 1\nStory 2"),
+        ("<article>A longer story</article><aside class=related><article>Next</article></aside>", "A longer story"),
+    ],
+)
+def test_wrappers_named_like_noise_keep_the_main_text(page, text):
+    assert html_text.Page(page).text(set()) == text
