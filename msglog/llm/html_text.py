@@ -9,7 +9,7 @@ main text. A page with an article or main element gives only the text inside it.
 
 Running text inside an article is never counted as a template, so that copied
 articles and passages that many articles share stay whole; only boxes of links
-are.
+are. What lies in a main element beside its article is counted like the rest.
 """
 
 from __future__ import annotations
@@ -89,6 +89,7 @@ class Page:
         self._end_down_to(0)
         self.roots = {k for k in range(len(self.tag)) if self.is_root(k)}
         self.wrappers = self._wrappers()
+        self.boxes = self._boxes()
 
     def _text(self, raw: str) -> None:
         if raw:
@@ -187,29 +188,29 @@ class Page:
             return False
         return self.tag[k] in NO_TEXT or not NOISE.isdisjoint(self.marks[k]) or (self.tag[k] == "header" and not inside)
 
+    def _boxes(self) -> set[int]:
+        """Elements that go if they recur: blocks that neither are nor hold main
+        text as a whole and, inside an article, only those that are mostly links.
+        What goes as noise anyway isn't among them."""
+        around = {above for k in self.roots for above in (k, *self._above(k))}
+        found, rooted, article, gone = set(), [False], [False], [False]
+        for k in range(1, len(self.tag)):
+            up = self.up[k]
+            rooted.append(rooted[up] or up in self.roots)
+            article.append(article[up] or up in self.roots and self.tag[up] == "article")
+            gone.append(gone[up] or k not in self.roots and self.is_noise(k, rooted[k]))
+            if self.chars[k] and not gone[k] and k not in around and self.tag[k] in BLOCKS:
+                if not article[k] or 2 * self.link_chars[k] > self.chars[k]:
+                    found.add(k)
+        return found
+
     def candidates(self) -> set[int]:
         """Digests of the subtrees that may belong to a template."""
-        found, inside, around = set(), 0, set()
-        path: list[int] = []
-        for step in self.steps:
-            if isinstance(step, str):
-                continue
-            k = step if step >= 0 else -1 - step
-            if step >= 0:
-                path.append(k)
-                if k in self.roots:
-                    inside += 1
-                    around.update(path)
-            else:
-                path.pop()
-                if self.chars[k] and k not in around and self.tag[k] in BLOCKS and (not inside or 2 * self.link_chars[k] > self.chars[k]):
-                    found.add(self.digest[k])
-                inside -= k in self.roots
-        return found
+        return {self.digest[k] for k in self.boxes}
 
     def text(self, templates: frozenset[int] | set[int]) -> str:
         """The blocks of the main text, one a line."""
-        skip = lambda k, inside: self.digest[k] in templates and (not inside or 2 * self.link_chars[k] > self.chars[k]) or self.is_noise(k, inside > 0)
+        skip = lambda k, inside: k in self.boxes and self.digest[k] in templates or self.is_noise(k, inside > 0)
         for rooted in (True, False):
             lines, block, inside, at, seen = [], [], 0, 0, False
             while at < len(self.steps):

@@ -271,3 +271,11 @@ def test_only_whole_names_mark_the_main_text(page, text):
 )
 def test_wrappers_named_like_noise_keep_the_main_text(page, text):
     assert html_text.Page(page).text(set()) == text
+
+
+def test_recurring_boxes_in_main_go_and_shared_passages_in_articles_stay(spark):
+    # Made-up pages.
+    page = "<main><div class=x>Office closed</div><article><p>Story {0}</p><p>Shared words</p></article><p>Buy now</p></main>"
+    rows = [(i, "http://a.org", page.format(i)) for i in range(12)]
+    found = {r.text for r in html_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {f"Story {i}\nShared words" for i in range(12)}
