@@ -23,11 +23,11 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from msglog.llm.tables import unused
+from msglog.llm.tables import written
 
-#: A template recurs on at least so many different pages of a host, and on this share of them.
-#: The share also bounds a host's templates by a multiple of the elements of a page.
-MIN_PAGES, MIN_SHARE = 5, 0.1
+#: A template recurs on at least so many different pages of a host, however many the host has.
+#: Passages outside articles that fewer pages quote stay.
+MIN_PAGES = 8
 
 RAW = "script|style|noscript|template|textarea|svg|iframe|title"
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -239,32 +239,29 @@ def host(url: str = "url"):
     return F.coalesce(F.regexp_extract(F.lower(url), r"^[a-z][a-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1), F.lit(""))
 
 
-def site_templates(pages: DataFrame) -> DataFrame:
-    """(host, templates): for each host, the digests of the subtrees that recur
-    across its pages. Copies of a page count once."""
+def page_templates(pages: DataFrame) -> DataFrame:
+    """(page, templates) for pages(page, host, html): the digests of those of a
+    page's subtrees that recur across its host. Pages without any are left out.
+    Copies of a page count once."""
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [Page(x.as_py() or "") for x in batch.column(1)]
+            found = [Page(x.as_py() or "") for x in batch.column(2)]
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0),
+                    batch.column(1),
                     pa.array([p.digest[0] for p in found], pa.int64()),
                     pa.array([sorted(p.candidates()) for p in found], pa.list_(pa.int64())),
                 ],
-                ["host", "page", "digests"],
+                ["page", "host", "content", "digests"],
             )
 
-    seen = pages.select(host().alias("host"), F.col("html").cast("string")).mapInArrow(digest, "host string, page long, digests array<long>")
-    seen = seen.groupBy("host", "page").agg(F.max("digests").alias("digests"))
-    # The host's pages are counted in the same aggregation, under a digest of null.
-    counts = seen.select("host", F.explode(F.concat(F.array(F.lit(None).cast("long")), "digests")).alias("digest")).groupBy("host", "digest").count()
-    many = counts.where(F.col("count") >= MIN_PAGES)
-    totals = many.where("digest is null").select("host", F.col("count").alias("pages"))
-    return (
-        many.where("digest is not null").join(totals, "host").where(F.col("count") >= MIN_SHARE * F.col("pages"))
-        .groupBy("host").agg(F.collect_list("digest").alias("templates"))
-    )
+    seen = written(pages.select("page", "host", "html").mapInArrow(digest, "page long, host string, content long, digests array<long>"), "page-digests")
+    boxes = seen.select("page", "host", "content", F.explode("digests").alias("digest"))
+    counts = boxes.select("host", "digest", "content").distinct().groupBy("host", "digest").count()
+    recurring = counts.where(F.col("count") >= MIN_PAGES).select("host", "digest")
+    return boxes.join(recurring, ["host", "digest"]).groupBy("page").agg(F.collect_set("digest").alias("templates"))
 
 
 def main_text(pages: DataFrame) -> DataFrame:
@@ -272,17 +269,13 @@ def main_text(pages: DataFrame) -> DataFrame:
     text's blocks in page order, one a line, white space inside a block as one
     space. A null html has an empty text; pages without a host in their address
     make a host of their own. Repeated rows come back each."""
-    name = unused("host", pages)
-    templates = site_templates(pages).withColumnRenamed("host", name)
-    joined = pages.select("page_id", "url", F.col("html").cast("string"), host().alias(name)).join(templates, name, "left")
+    html_ = F.col("html").cast("string")
+    keyed = pages.select("page_id", "url", html_.alias("html"), host().alias("host"), F.xxhash64("page_id", "url", html_).alias("page"))
+    joined = keyed.join(page_templates(keyed), "page", "left")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            known: dict[tuple[int, ...], frozenset[int]] = {}
-            texts = []
-            for source, digests in zip(batch.column(2), batch.column(3).to_pylist()):
-                key = tuple(digests or ())
-                texts.append(Page(source.as_py() or "").text(known.setdefault(key, frozenset(key))))
+            texts = [Page(source.as_py() or "").text(set(digests or ())) for source, digests in zip(batch.column(2), batch.column(3).to_pylist())]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
     kind = pages.schema["page_id"].dataType.simpleString()

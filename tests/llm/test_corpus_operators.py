@@ -279,3 +279,11 @@ def test_recurring_boxes_in_main_go_and_shared_passages_in_articles_stay(spark):
     rows = [(i, "http://a.org", page.format(i)) for i in range(12)]
     found = {r.text for r in html_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert found == {f"Story {i}\nShared words" for i in range(12)}
+
+
+def test_a_template_does_not_depend_on_the_size_of_its_host(spark):
+    # Made-up pages: a notice on 20 of 300 pages, a quotation on 3.
+    page = lambda i: f"<div>Story {i}</div>" + "<div>Office closed</div>" * (i < 20) + "<p>To be or not to be</p>" * (i % 100 == 50)
+    rows = [(i, "http://a.org", page(i)) for i in range(300)] * 2
+    found = html_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert sorted((r.page_id, r.text) for r in found) == sorted((i, f"Story {i}" + "\nTo be or not to be" * (i % 100 == 50)) for i, _, _ in rows)
