@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from msglog.llm.tables import unused
+from msglog.llm.tables import unused, written
 
 #: Rows of a cell, about; tables of more than CELLS times that get larger cells.
 CELL_ROWS = 20_000
@@ -62,14 +62,18 @@ def shuffle_into_shards(docs: DataFrame, shards: int = 16, seed: int = 7, key: C
     """docs with two more columns: shard (0 to shards - 1) and slot (the row's
     place in its shard, from 0 without gaps).
 
-    key tells rows apart (default: doc_id and text); which rows are dealt where
-    depends on it and the seed alone, not on how the table is stored. Rows with
-    the same key, nulls included, are told apart by their order in the sort and
-    can't be told from each other. An empty table stays empty. Columns named
-    shard or slot are replaced."""
+    Without a key, every row is stored with a number of its own first, so that
+    copies of a row are scattered like any others. A key that no two rows share
+    saves that; which rows are dealt where then depends on it and the seed
+    alone, not on how the table is stored. An empty table stays empty. Columns
+    named shard or slot are replaced."""
     docs = docs.drop("shard", "slot")
+    columns = docs.columns
+    if key is None:
+        number = unused("number", docs)
+        docs = written(docs.withColumn(number, F.monotonically_increasing_id()), "numbered")
+        key = F.struct("doc_id", "text", number)
     cell, order, rank, part, place = (unused(x, docs) for x in ("cell", "order", "rank", "part", "place"))
-    key = F.struct("doc_id", "text") if key is None else key
     keyed = docs.withColumn(order, F.xxhash64(F.lit(seed), key))
     count = docs.count()
     cells = int(min(CELLS, max(1, count // CELL_ROWS)))
@@ -99,5 +103,5 @@ def shuffle_into_shards(docs: DataFrame, shards: int = 16, seed: int = 7, key: C
         dealt.withColumn(rank, within)
         .join(starts, ["shard", part])
         .withColumn("slot", (F.col(place) + F.col(rank) - 1).cast("long"))
-        .select(*docs.columns, "shard", "slot")
+        .select(*columns, "shard", "slot")
     )

@@ -154,6 +154,17 @@ def test_shards_are_exact_gapless_and_uniform(spark, docs, monkeypatch):
     assert sharding.shuffle_into_shards(docs.limit(0), 4).count() == 0
 
 
+def test_copies_of_a_row_are_scattered(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "CELL_ROWS", 50)
+    rows = [(i, f"text {i}") for i in range(100)] * 4 + [(None, "often")] * 400
+    dealt = sharding.shuffle_into_shards(spark.createDataFrame(rows, "doc_id long, text string"), 4).collect()
+    shards = defaultdict(list)
+    for r in dealt:
+        shards[r.doc_id].append(r.shard)
+    assert len(dealt) == 800 and min(shards[None].count(k) for k in range(4)) > 60
+    assert sum(len(set(x)) == 1 for x in shards.values()) < 15
+
+
 def test_hypergeometric_of_large_populations(monkeypatch):
     monkeypatch.setattr(sharding, "NUMPY_LIMIT", 2)
     rng = np.random.default_rng(1)
