@@ -14,9 +14,12 @@ from msglog.llm import decontamination, html_text, languages, mixing, near_dupli
 SHARDS = 16
 TOKEN_LIMIT = 1024
 #: Share of the bulk crawl and of all other sources, and of languages within each.
+#: All languages without a share of their own, and documents without a language, have one small share together.
 CRAWL = ("src0",)
+LANGUAGES = {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15}
+OTHER, OTHER_SHARE = "other", 0.05
 WEIGHTS = {("crawl",): 0.35, ("curated",): 0.65} | {
-    (domain, lang): weight for domain in ("crawl", "curated") for lang, weight in (("en", 0.55), ("de", 0.15), ("fr", 0.15), ("es", 0.15))
+    (domain, lang): weight for domain in ("crawl", "curated") for lang, weight in (LANGUAGES | {OTHER: OTHER_SHARE}).items()
 }
 
 
@@ -71,7 +74,8 @@ def domain(source: str = "source") -> Column:
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """docs by domain, language and source in the target proportions."""
-    return mixing.mix(docs, [domain(), F.col("lang"), F.col("source")], WEIGHTS)
+    lang = F.when(F.col("lang").isin(*LANGUAGES), F.col("lang")).otherwise(OTHER)
+    return mixing.mix(docs, [domain(), lang, F.col("source")], WEIGHTS)
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

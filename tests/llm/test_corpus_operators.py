@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from msglog.llm import chat, components, decontamination, html_text, languages, mixing, near_duplicates, packing, quality, sharding, token_counts
+from msglog.llm import chat, components, decontamination, html_text, languages, mixing, near_duplicates, packing, quality, queries, sharding, token_counts
 
 SCHEMA = "doc_id long, text string, lang string, source string, rank int"
 
@@ -189,6 +189,14 @@ def test_mixture_fills_each_leaf_up_to_its_next_document(docs):
     assert len({(r.doc_id, r.epoch) for r in rows}) == len(rows) and max(r.epoch for r in rows) <= 2
 
 
+def test_languages_without_a_share_do_not_displace_the_others(spark):
+    langs = ["en", "de", "fr", "es", "pl", "it", None]
+    rows = [(i, "ten words " * 5, langs[i % 7], f"src{i % 2}") for i in range(1400)]
+    mixed = queries.mixed_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()
+    others = sum(r.lang not in langs[:4] for r in mixed)
+    assert 0.03 < others / len(mixed) < 0.06 and 1380 <= len(mixed) <= 1400
+
+
 def test_packing_loses_no_token(docs, texts):
     ranks = tokenizer("byte_bpe_50k.tiktoken")
     encoding, parts = packing.encoding(ranks), defaultdict(dict)
