@@ -157,6 +157,19 @@ def test_window_stream_restarts(spark):
     assert seen[2] == [(0, "a", 2), (10, "bb", 4), (20, "c", 1)]
 
 
+def test_file_order_and_batches_do_not_change_closed_sums(spark):
+    data = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "data")
+    for i, at in enumerate([5000, 3000, 100, 4000, 101]):
+        path = os.path.join(data, f"part{i}", "queue_deliveries.parquet")
+        _write_log_file(path, [(at, "a"), (at + 1, "a")])
+        os.utime(path, (1_000_000 + i, 1_000_000 + i))
+    for files in (1, 2, 1000):
+        rates = streams.message_rate_stream(spark, data, files_per_trigger=files).collect()
+        assert {int(r.window_start.timestamp()): r.message_count for r in rates} == {100: 1, 101: 2, 102: 1, 3000: 1, 3001: 1}
+        sums = streams.window_length_stream(spark, data, files_per_trigger=files).collect()
+        assert {int(r.window_start.timestamp()): r.total_length for r in sums} == {100: 4, 3000: 2}
+
+
 def test_streams_equal_batch(spark, sf001):
     batch = Counter(spark_rows(jobs.length_job(spark, sf001)))
     assert Counter(spark_rows(streams.length_stream(spark, sf001))) == batch
