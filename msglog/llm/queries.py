@@ -9,7 +9,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from msglog.llm import decontamination, html_text, languages, mixing, near_duplicates, packing, quality, sharding, token_counts
+from msglog.llm import collocations, decontamination, html_text, languages, mixing, near_duplicates, packing, passages, quality, sharding, token_counts
 
 SHARDS = 16
 TOKEN_LIMIT = 1024
@@ -97,3 +97,13 @@ def page_text(spark: SparkSession, folder: str) -> DataFrame:
     """Every page's main text."""
     text = html_text.main_text(table(spark, folder, "pages"))
     return text.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The strongest collocations of every language."""
+    return collocations.collocations(table(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words every document loses to passages that stand earlier in the corpus, and a digest of what is left."""
+    return passages.without_repeats(table(spark, folder, "documents")).select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))

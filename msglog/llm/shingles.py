@@ -22,10 +22,22 @@ import pyarrow as pa
 CHUNK_BYTES = 4_000_000
 
 _random = np.random.default_rng(20_240_229)
-_WEIGHT = _random.integers(0, 2**64, 256, np.uint64)
-_WEIGHT[list(b" \t\n\x0b\x0c\r")] = 0
-_WEIGHT[65:91] = _WEIGHT[97:123]
-_IS_WORD = _WEIGHT != 0
+_BYTES = _random.integers(0, 2**64, 256, np.uint64)
+
+
+def alphabet(between: bytes, fold_case: bool = True) -> np.ndarray:
+    """A weight for every byte: 0 for those between words; a capital letter's is
+    the small one's if case is to be ignored."""
+    weight = _BYTES.copy()
+    weight[list(between)] = 0
+    if fold_case:
+        weight[65:91] = weight[97:123]
+    return weight
+
+
+_WEIGHT = alphabet(b" \t\n\x0b\x0c\r")
+#: The same words with their case kept.
+AS_WRITTEN = alphabet(b" \t\n\x0b\x0c\r", fold_case=False)
 _STEP = _random.integers(0, 2**63, 64, np.uint64) * np.uint64(2) + np.uint64(1)
 _FACTOR = 0x9E3779B97F4A7C15
 MIX = np.uint64(_FACTOR)
@@ -71,10 +83,10 @@ def chunks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         first = last
 
 
-def words(flat: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every word, and where each text's words begin (one more at the end)."""
+def spans(flat: np.ndarray, offsets: np.ndarray, weight: np.ndarray = _WEIGHT) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where every word starts and ends, and where each text's words begin (one more at the end)."""
     inside = np.zeros(len(flat) + 1, bool)
-    inside[:-1] = _IS_WORD[flat]
+    inside[:-1] = (weight != 0)[flat]
     opens = inside[:-1].copy()
     opens[1:] &= ~inside[:-2]
     cut = offsets[:-1][offsets[:-1] < len(flat)]
@@ -83,11 +95,36 @@ def words(flat: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     closes = inside[:-1] & ~inside[1:]
     cut = cut[cut > 0] - 1
     closes[cut] = inside[cut]
-    ends = np.flatnonzero(closes) + 1
+    return starts, np.flatnonzero(closes) + 1, np.searchsorted(starts, offsets)
+
+
+def span_hashes(flat: np.ndarray, starts: np.ndarray, ends: np.ndarray, weight: np.ndarray = _WEIGHT) -> np.ndarray:
+    """The hash of every word that spans() found."""
     _powers.reach(len(flat))
     total = np.zeros(len(flat) + 1, np.uint64)
-    np.cumsum(_WEIGHT[flat] * _powers.up[: len(flat)], out=total[1:])
-    return scramble((total[ends] - total[starts]) * _powers.down[starts]), np.searchsorted(starts, offsets)
+    np.cumsum(weight[flat] * _powers.up[: len(flat)], out=total[1:])
+    return scramble((total[ends] - total[starts]) * _powers.down[starts])
+
+
+def words(flat: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every word, and where each text's words begin (one more at the end)."""
+    starts, ends, bounds = spans(flat, offsets)
+    return span_hashes(flat, starts, ends), bounds
+
+
+def joined(flat: np.ndarray, starts: np.ndarray, ends: np.ndarray, bounds: np.ndarray) -> pa.StringArray:
+    """Texts made of the words at starts and ends with one space between them.
+    Text i has the words bounds[i] to bounds[i + 1]."""
+    size = ends - starts + 1
+    last = bounds[1:][np.diff(bounds) > 0] - 1
+    size[last] -= 1
+    end = np.concatenate(([0], np.cumsum(size)))
+    made = np.repeat(starts - end[:-1], size) + np.arange(end[-1])
+    made = flat[np.minimum(made, len(flat) - 1)] if len(flat) else np.zeros(0, np.uint8)
+    space = np.ones(len(size), bool)
+    space[last] = False
+    made[end[1:][space] - 1] = 32
+    return pa.StringArray.from_buffers(len(bounds) - 1, pa.py_buffer(end[bounds].astype(np.int32)), pa.py_buffer(made))
 
 
 def runs(hashes: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
