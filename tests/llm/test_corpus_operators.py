@@ -66,6 +66,31 @@ def test_large_bucket_in_blocks(docs, monkeypatch):
     assert near_duplicates.near_duplicates(docs).orderBy("doc_id").collect() == whole
 
 
+def test_compared_rows_grow_with_the_group_not_its_square(spark, monkeypatch):
+    # Made-up near copies of one text, each with some words of its own.
+    monkeypatch.setattr(near_duplicates, "BLOCK", 20)
+    rows, link = [], near_duplicates.confirmed_links
+
+    def counted(members, *rest):
+        rows[-1] += members.count()
+        return link(members, *rest)
+
+    monkeypatch.setattr(near_duplicates, "confirmed_links", counted)
+    for n in (100, 400):
+        rows.append(0)
+        texts = [" ".join(f"x{i}" if k == i % 200 else f"w{k}" for k in range(200)) for i in range(n)]
+        docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+        assert {r.component_id for r in near_duplicates.near_duplicates(docs).collect()} == {0}
+    assert rows[1] < 6 * rows[0]
+
+
+def test_texts_of_one_name_share_a_component(spark):
+    texts = [" ".join(f"{c}{k}" for k in range(30)) for c in "abc"]
+    rows = [(1, texts[0]), (2, texts[1]), (2, texts[0]), (3, texts[1]), (4, texts[2])]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.component_id) for r in found} == {(1, 1), (2, 1), (3, 1), (4, 4)}
+
+
 def test_one_of_each_keeps_unnamed_rows_and_merges_repeats(spark):
     text = " ".join(f"w{i}" for i in range(30))
     rows = [(2, text), (1, text + " end"), (1, text + " end"), (None, text), (3, None), (4, "")]
