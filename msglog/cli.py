@@ -65,12 +65,14 @@ def run(argv: list[str], spark: SparkSession | None = None) -> int:
         if not args.checkpoint:
             raise SystemExit("a stream needs --checkpoint")
         source = streams.queue_stream(spark, args.data, args.queue, args.files)
-        df = {
-            "length": lambda: streams.length_lines(source),
-            "window": lambda: streams.window_sums(source, args.window, args.delay),
-            "rate": lambda: streams.rate_counts(source, args.delay),
-            "live": lambda: live_results(source, args.window),
-        }[args.job]()
+        if args.job in ("window", "rate"):
+            sums = streams.length_sums(source, args.window, args.delay, args.checkpoint) if args.job == "window" else streams.rate_sums(source, args.delay, args.checkpoint)
+            if args.output:
+                streams.write_sums(sums, args.output, args.every)
+            else:
+                streams.print_sums(sums, args.max_rows, every=args.every)
+            return 0
+        df = streams.length_lines(source) if args.job == "length" else live_results(source, args.window)
         every = args.every or (1 if args.job == "live" else None)
         trigger = {"processingTime": f"{every} seconds"} if every else None
         if args.output:

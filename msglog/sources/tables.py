@@ -147,6 +147,16 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType | str) ->
         return spark.createDataFrame([], schema)
 
 
+def read_text_or_empty(spark: SparkSession, path: str) -> DataFrame:
+    """The text lines stored at path; none where nothing has been stored yet."""
+    try:
+        return spark.read.text(path)
+    except AnalysisException as error:
+        if not path_missing(error):
+            raise
+        return spark.createDataFrame([], "value string")
+
+
 def deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, QUEUE_DELIVERIES)
 

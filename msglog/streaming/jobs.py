@@ -14,7 +14,6 @@ from __future__ import annotations
 import io
 import logging
 import sys
-import uuid
 from collections.abc import Callable
 from typing import TextIO
 
@@ -23,11 +22,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from msglog.functions.text import decode_utf8, pair_line, utf16_length
-from msglog.functions.timefn import MICROS, check_window_seconds
+from msglog.functions.timefn import check_window_seconds
 from msglog.operators import publish as P
 from msglog.operators.messages import RATE_LABEL
-from msglog.sinks.console import stream_console
+from msglog.sinks.console import print_lines
 from msglog.sources import tables
+from msglog.sources.tables import read_text_or_empty
+from msglog.streaming.running_sums import RunningSums, follow
 from msglog.workdir import new_run_dir
 
 DEFAULT_QUEUE = "spark_ingest"
@@ -37,8 +38,6 @@ FILES_PER_TRIGGER = 1000
 # How late rows reach the log, with some to spare: the watermark's default delay.
 LATENESS_SECONDS = 1200
 
-SUM_SCHEMA = "window_start timestamp, window_end timestamp, body string, total long, rows long, newest long, late boolean, folder string"
-
 log = logging.getLogger(__name__)
 
 
@@ -136,48 +135,36 @@ def run_batches(stream: DataFrame, each_batch: Callable[[DataFrame, int], None],
             raise q.exception()
 
 
-def closed_sums(rows: DataFrame, seconds: int, delay_seconds: int, root: str, runs: int = 2) -> DataFrame:
-    """(window_start, window_end, body, total): the amounts of a stream of
-    rows(arrival_ts, body, amount), summed over the windows closed so far.
+def length_sums(stream: DataFrame, seconds: int, delay_seconds: int, root: str) -> RunningSums:
+    """The window job over a stream of messages: UTF-16 lengths per body and window."""
+    rows = stream.select("arrival_ts", decode_utf8("value").alias("key")).withColumn("number", utf16_length("key"))
+    return RunningSums(rows, seconds, delay_seconds, root)
 
-    Every batch's sums are stored, and windows close only when a run has read all
-    its input: those that end by the latest arrival minus the delay. So neither
-    the number of batches nor the order of files in a backlog changes a sum. Rows
-    of windows that an earlier run closed are dropped, and logged."""
-    spark = rows.sparkSession
 
-    def stored() -> DataFrame:
-        valid = tables.read_or_empty(spark, f"{root}/batches", "batch long, folder string")
-        return tables.read_or_empty(spark, f"{root}/sums", SUM_SCHEMA).join(valid.select("folder"), "folder", "left_semi")
+def rate_sums(stream: DataFrame, delay_seconds: int, root: str) -> RunningSums:
+    """The rate job over a stream of messages: messages per second."""
+    return RunningSums(stream.select("arrival_ts", F.lit(RATE_LABEL).alias("key"), F.lit(1).alias("number")), 1, delay_seconds, root)
 
-    def closed() -> int | None:
-        return tables.read_or_empty(spark, f"{root}/closed", "until long").agg(F.max("until")).first()[0]
 
-    def store(batch: DataFrame, number: int) -> None:
-        """A batch's sums become valid by its entry; a batch that has one isn't summed again."""
-        if not tables.read_or_empty(spark, f"{root}/batches", "batch long, folder string").where(F.col("batch") == number).isEmpty():
-            return
-        folder = uuid.uuid4().hex
-        sums = batch.groupBy(F.window("arrival_ts", f"{seconds} seconds").alias("w"), "body").agg(
-            F.sum(F.col("amount").cast("long")).alias("total"), F.count(F.lit(1)).alias("rows"), F.max(F.unix_micros("arrival_ts")).alias("newest")
-        )
-        late = F.lit(False) if until is None else F.unix_micros("w.end") <= until
-        sums.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "body", "total", "rows", "newest", late.alias("late")).write.parquet(
-            f"{root}/sums/folder={folder}"
-        )
-        spark.createDataFrame([(number, folder)], "batch long, folder string").coalesce(1).write.mode("append").parquet(f"{root}/batches")
+def with_line(sums: DataFrame) -> DataFrame:
+    return sums.withColumn("line", pair_line(F.col("key"), F.col("total")))
 
-    until = closed()
-    for _ in range(max(1, runs)):
-        run_batches(rows, store, f"{root}/checkpoint", 1)
-        newest, dropped = stored().agg(F.max("newest"), F.sum(F.when(F.col("late"), F.col("rows")))).first()
-        if dropped:
-            log.warning("%d rows so far came after their window had closed and were dropped", dropped)
-        if newest is not None and (until is None or newest - delay_seconds * MICROS > until):
-            until = newest - delay_seconds * MICROS
-            spark.createDataFrame([(until,)], "until long").coalesce(1).write.mode("append").parquet(f"{root}/closed")
-    done = stored().where(~F.col("late") & (F.unix_micros("window_end") <= F.lit(until).cast("long")))
-    return done.groupBy("window_start", "window_end", "body").agg(F.sum("total").alias("total"))
+
+def print_sums(sums: RunningSums, max_rows: int = 1000, out: TextIO | None = None, every: float | None = None) -> None:
+    """Print the pair lines of windows as they close, capped per closing."""
+    follow(sums, lambda folder, closed: print_lines(with_line(closed), max_rows=max_rows, out=out), every)
+
+
+def write_sums(sums: RunningSums, path: str, every: float | None = None) -> None:
+    """Write the pair lines of windows as they close, each closing into a text
+    folder of its own below path. One that broke off is written again only if
+    nothing of it is there."""
+
+    def write(folder: str, closed: DataFrame) -> None:
+        if read_text_or_empty(closed.sparkSession, f"{path}/{folder}").isEmpty():
+            with_line(closed).select("line").write.mode("append").text(f"{path}/{folder}")
+
+    follow(sums, write, every)
 
 
 def run_rows_and_lines(df: DataFrame, rows_dir: str, lines_dir: str, checkpoint: str, runs: int = 2) -> None:
@@ -225,12 +212,11 @@ def window_length_stream(
     files_per_trigger: int = FILES_PER_TRIGGER,
 ) -> DataFrame:
     """The window job over the log read as a stream: closed windows only."""
-    seconds = check_window_seconds(seconds)
     run_dir = run_dir or new_run_dir(spark, "window-stream")
-    stream = queue_stream(spark, data_dir, queue, max_files_per_trigger=files_per_trigger)
-    rows = stream.select("arrival_ts", decode_utf8("value").alias("body")).withColumn("amount", utf16_length("body"))
-    sums = closed_sums(rows, seconds, delay_seconds, run_dir, runs).withColumnRenamed("total", "total_length")
-    return sums.withColumn("line", pair_line(F.col("body"), F.col("total_length")))
+    sums = length_sums(queue_stream(spark, data_dir, queue, max_files_per_trigger=files_per_trigger), seconds, delay_seconds, run_dir)
+    for _ in range(max(1, runs)):
+        sums.catch_up()
+    return with_line(sums.given_out()).withColumnsRenamed({"key": "body", "total": "total_length"})
 
 
 def message_rate_stream(
@@ -244,11 +230,10 @@ def message_rate_stream(
 ) -> DataFrame:
     """The rate job over the log read as a stream: closed seconds only."""
     run_dir = run_dir or new_run_dir(spark, "rate-stream")
-    stream = queue_stream(spark, data_dir, queue, max_files_per_trigger=files_per_trigger)
-    rows = stream.select("arrival_ts", F.lit(RATE_LABEL).alias("body"), F.lit(1).alias("amount"))
-    counts = closed_sums(rows, 1, delay_seconds, run_dir, runs)
-    counts = counts.select("window_start", "window_end", F.col("body").alias("label"), F.col("total").alias("message_count"))
-    return counts.withColumn("line", pair_line(F.col("label"), F.col("message_count")))
+    sums = rate_sums(queue_stream(spark, data_dir, queue, max_files_per_trigger=files_per_trigger), delay_seconds, run_dir)
+    for _ in range(max(1, runs)):
+        sums.catch_up()
+    return with_line(sums.given_out()).withColumnsRenamed({"key": "label", "total": "message_count"})
 
 
 def publish_stream(
@@ -291,15 +276,8 @@ def console_rate_stream(
     what it printed (also written to ``out``, stdout by default)."""
     run_dir = run_dir or new_run_dir(spark, "console-stream")
     buf = io.StringIO()
-    q = stream_console(
-        rate_counts(queue_stream(spark, data_dir, queue, max_files_per_trigger=files_per_trigger)),
-        f"{run_dir}/checkpoint",
-        max_rows=max_rows,
-        out=buf,
-    )
-    q.awaitTermination()
-    if q.exception():
-        raise q.exception()
+    stream = queue_stream(spark, data_dir, queue, max_files_per_trigger=files_per_trigger)
+    print_sums(rate_sums(stream, LATENESS_SECONDS, run_dir), max_rows=max_rows, out=buf)
     text = buf.getvalue()
     (out or sys.stdout).write(text)
     return text

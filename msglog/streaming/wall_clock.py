@@ -30,6 +30,8 @@ OUTPUT_SCHEMA = "window_start timestamp, window_end timestamp, body string, occu
 FLUSHED_SCHEMA = f"job string, {OUTPUT_SCHEMA}"
 RESULT_SCHEMA = "key string, number long, line string, job string"
 STATE_SCHEMA = "occurrences long, total_length long"
+# Looks at an idle query, one a trigger apart, after which its input counts as read.
+QUIET_CHECKS = 2
 PRE_SUM_SCHEMA = "job string, start_us long, end_us long, body string, occurrences long, total_length long"
 
 
@@ -132,24 +134,26 @@ def live_results(stream: DataFrame, seconds: int = 10) -> DataFrame:
 
 
 def run_until_flushed(writer: DataStreamWriter, trigger_seconds: int, timeout_s: float | None) -> None:
-    """Run a query until it has read its input and the clock has closed every
-    window it opened. With timeout_s, raise if some are still open by then."""
+    """Run a query until no input is waiting and the clock has closed every
+    window. With timeout_s, raise if some are still open by then."""
     q = writer.trigger(processingTime=f"{trigger_seconds} seconds").start()
     deadline = time.time() + timeout_s if timeout_s else float("inf")
-    seen_input = False
+    quiet = 0
     try:
-        while True:
+        while quiet < QUIET_CHECKS:
             if time.time() > deadline:
                 raise TimeoutError(f"windows were still open after {timeout_s} s")
             time.sleep(trigger_seconds)
             if q.exception():
                 raise q.exception()
-            progress = q.lastProgress or {}
-            ops = progress.get("stateOperators") or []
-            seen_input = seen_input or any(p.get("numInputRows", 0) for p in q.recentProgress)
-            idle = not progress.get("numInputRows", 0)
-            if seen_input and idle and ops and all(op.get("numRowsTotal", 0) == 0 for op in ops):
-                break
+            progress = q.lastProgress
+            if progress is None:
+                # Without new input, a query that has just started runs no batch at all.
+                idle = q.status["message"] == "Waiting for data to arrive"
+            else:
+                ops = progress.get("stateOperators") or []
+                idle = not progress.get("numInputRows", 0) and all(op.get("numRowsTotal", 0) == 0 for op in ops)
+            quiet = quiet + 1 if idle and not q.status["isDataAvailable"] else 0
     finally:
         q.stop()
 
