@@ -3,7 +3,8 @@ DataFrame, batch or streaming, and only adds columns."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -57,6 +58,21 @@ def flat_map(
     return df.select(*keep, F.inline(fn(row)))
 
 
+def flat_map_python(df: DataFrame, fn: Callable[..., Iterable[tuple]], schema: str, args: list[str], keep: list[str] | None = None) -> DataFrame:
+    """Apply a user's Python function that gives zero or more rows per message.
+
+    ``fn`` gets the values of the ``args`` columns and gives tuples that fit
+    ``schema``; each becomes one row, next to the ``keep`` columns. It runs as a
+    table function in a lateral join, on batches and streams alike."""
+
+    class Apply:
+        def eval(self, *values: Any) -> Iterable[tuple]:
+            yield from fn(*values)
+
+    made = F.udtf(Apply, returnType=schema, useArrow=True)(*[F.col(a).outer() for a in args]).alias("made")
+    return df.lateralJoin(made).select(*(keep or []), "made.*")
+
+
 def split_lines(body: Column) -> Column:
     """Array of (i, piece) structs: the body split at line feeds only.
 

@@ -4,19 +4,21 @@ stops and restarts, and ends of runs without new messages."""
 from __future__ import annotations
 
 import contextlib
+import datetime as dt
 import io
+import re
 import tempfile
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
 from compare import spark_rows
 from msglog import cli
-from msglog.plans import jobs
+from msglog.plans import jobs, relay
 from msglog.sources import tables
 from msglog.streaming import jobs as streams
-from msglog.streaming import wall_clock
+from msglog.streaming import live_bindings, ordered, user_functions, wall_clock
 
 
 def new_folder() -> str:
@@ -80,3 +82,88 @@ def test_live_jobs_and_clock_windows_end_without_new_messages(spark, sf0001):
     run = new_folder()
     n = wall_clock.wall_clock_window_sums(spark, sf0001, seconds=1, run_dir=run, timeout_s=120).count()
     assert wall_clock.wall_clock_window_sums(spark, sf0001, seconds=1, run_dir=run, timeout_s=60).count() == n > 0
+
+
+@pytest.mark.parametrize("which", ["sf0001", "odd"])
+def test_user_function_as_stream_and_batch(spark, request, shuffled, which):
+    data_dir = shuffled if which == "sf0001" else request.getfixturevalue(which)
+    want = defaultdict(int)
+    for at, body in spark_rows(jobs.read_queue(spark, data_dir).select("arrival_ts", "body")):
+        for word in re.findall(r"[^ \t\n\r]+", body):
+            want[at // 10_000_000 * 10_000_000, word] += 1
+    want = {(at, key, n, f"({key},{n})") for (at, key), n in want.items()}
+    columns = ["window_start", "key", "total", "line"]
+    assert set(spark_rows(user_functions.function_batch(spark, data_dir).select(columns))) == want
+    assert set(spark_rows(user_functions.user_function_job(spark, data_dir, files_per_trigger=1).select(columns))) == want
+
+
+def test_function_may_give_no_pair_or_several(spark, sf0001):
+    signs = lambda body: [("(", body.count("(")), (")", -1)] if "(" in body else []
+    found = user_functions.function_batch(spark, sf0001, signs, seconds=3600).groupBy("key").agg(F.sum("total")).collect()
+    bodies = [r.body for r in jobs.read_queue(spark, sf0001).collect() if "(" in r.body]
+    assert dict(found) == {"(": sum(b.count("(") for b in bodies), ")": -len(bodies)}
+
+
+@pytest.mark.parametrize("limit", [None, 3000, 1])
+def test_ordered_consumer_gets_limited_batches_in_log_order(spark, sf0001, shuffled, limit):
+    queue = "spark_ingest" if limit != 1 else tables.deliveries(spark, sf0001).groupBy("queue").count().orderBy("count").first().queue
+    log = tables.deliveries(spark, sf0001).where(F.col("queue") == queue).dropDuplicates(["log_offset"])
+    size = {r.log_offset: len(r.value) for r in log.collect()}
+    got = ordered.ordered_replay(spark, shuffled, queue, limit)
+    texts = jobs.read_queue(spark, sf0001, queue).select("log_offset", "msg_id", "arrival_ts", "body").distinct()
+    assert Counter(spark_rows(got.drop("batch"))) == Counter(spark_rows(texts))
+    batches = defaultdict(list)
+    for r in got.collect():
+        batches[r.batch].append(r.log_offset)
+    assert sorted(batches) == list(range(len(batches)))
+    for number, offsets in batches.items():
+        assert len(offsets) == 1 or sum(map(size.get, offsets)) <= (limit or -(-sum(size.values()) // 8))
+        assert not number or min(offsets) > max(batches[number - 1])
+
+
+def test_ordered_consumer_repeats_only_the_unfinished_batch(spark, sf0001):
+    base, log = new_folder(), tables.deliveries(spark, sf0001)
+    middle = log.approxQuantile("log_offset", [0.5], 0)[0]
+    log.where(F.col("log_offset") > middle).limit(0).union(log.where(F.col("log_offset") <= middle)).write.parquet(f"{base}/queue_deliveries.parquet")
+    consumer = ordered.OrderedConsumer(spark, base, jobs.DEFAULT_QUEUE, f"{base}/state", 5000)
+    consumer.take_in()
+    batches = consumer.batches()
+    consumer.finish(next(batches))
+    broken_off = next(batches)
+    log.where(F.col("log_offset") > middle).write.mode("append").parquet(f"{base}/queue_deliveries.parquet")
+    again = ordered.OrderedConsumer(spark, base, jobs.DEFAULT_QUEUE, f"{base}/state", 5000)
+    again.take_in()
+    rest = list(again.batches())
+    assert (rest[0].number, rest[0].rows.first().log_offset) == (1, broken_off.rows.first().log_offset)
+    assert rest[-1].upto == log.where(F.col("queue") == jobs.DEFAULT_QUEUE).agg(F.max("log_offset")).first()[0]
+
+
+@pytest.mark.parametrize("which", ["sf0001", "odd"])
+def test_publishers_at_the_same_time(spark, request, which):
+    data_dir, log = request.getfixturevalue(which), f"{new_folder()}/log"
+    relay.relay(spark, data_dir, log, "app.events", 1, 3)
+    for _ in range(2):
+        found = relay.outbox_relay(spark, data_dir, publishers=3, log_dir=log).collect()
+    outbox = {r.outbox_id: bytes(r.value) for r in tables.read_table(spark, data_dir, tables.PUBLISHER_OUTBOX).collect()}
+    queues = {r.queue for r in tables.bindings(spark, data_dir).where("exchange = 'app.events'").collect()}
+    assert sorted((r.outbox_id, r.queue) for r in found) == sorted((i, q) for i in outbox for q in queues)
+    assert len({r.log_offset for r in found}) == len(found) and all(bytes(r.value) == outbox[r.outbox_id] for r in found)
+    by_place = sorted(found, key=lambda r: (r.publisher, r.queue, r.log_offset))
+    assert all(a.outbox_id < b.outbox_id for a, b in zip(by_place, by_place[1:]) if (a.publisher, a.queue) == (b.publisher, b.queue))
+    assert relay.outbox_relay(spark, data_dir, exchange="no such exchange").count() == 0
+
+
+def test_a_queue_bound_while_the_stream_runs_gets_later_requests(spark):
+    base = new_folder()
+    second = lambda n: dt.datetime.fromtimestamp(n, dt.timezone.utc)
+    request = lambda i, at: (i, at and second(at), "E", None, "x", "", None)
+    changes = lambda *rows: spark.createDataFrame([(e, q, b, second(at)) for e, q, b, at in rows], live_bindings.CHANGE_SCHEMA).write.mode("append").parquet(f"{base}/changes")
+    add = lambda *rows: spark.createDataFrame(list(rows), tables.REQUEST_SCHEMA).write.mode("append").parquet(f"{base}/publish_requests.parquet")
+    add(request(1, 100), request(2, None))
+    changes(("x", "a", True, 50), ("x", "a", True, 60), ("X", "c", True, 0))
+    stream = tables.stream_table(spark, base, tables.PUBLISH_REQUESTS)
+    publish = lambda: {(r.msg_id, r.queue) for r in live_bindings.publish_live(spark, stream, f"{base}/changes", base).collect()}
+    assert publish() == {(1, "a")}
+    changes(("x", "b", True, 200), ("x", "a", False, 300))
+    add(request(3, 199), request(4, 200), request(5, 299), request(6, 300))
+    assert publish() == {(1, "a"), (3, "a"), (4, "a"), (4, "b"), (5, "a"), (5, "b"), (6, "b")} == publish()
