@@ -16,7 +16,8 @@ from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 import xxhash
@@ -77,6 +78,7 @@ class Page:
         self.chars: list[int] = []
         self.link_chars: list[int] = []
         self._open: list[int] = []
+        self._open_tags: Counter[str] = Counter()
         self._inner: list[list[str]] = []
         self._start("", "")
         at = 0
@@ -104,6 +106,7 @@ class Page:
         self.steps.append(len(self.tag))
         self.up.append(self._open[-1] if self._open else -1)
         self._open.append(len(self.tag))
+        self._open_tags[tag] += 1
         self._inner.append([tag, found])
         self.tag.append(tag)
         self.marks.append(frozenset(WORD.findall(found)))
@@ -126,6 +129,8 @@ class Page:
         self._end_nearest(tag, ())
 
     def _end_nearest(self, tag: str, fence: tuple[str, ...] | frozenset[str]) -> None:
+        if not self._open_tags[tag]:
+            return None
         for depth in range(len(self._open) - 1, 0, -1):
             name = self.tag[self._open[depth]]
             if name == tag:
@@ -137,6 +142,7 @@ class Page:
     def _end_down_to(self, depth: int) -> None:
         while len(self._open) > depth:
             k = self._open.pop()
+            self._open_tags[self.tag[k]] -= 1
             self.digest[k] = xxhash.xxh3_64_intdigest("\0".join(self._inner.pop())) - 2**63
             self.end[k] = len(self.steps)
             self.steps.append(-1 - k)
@@ -160,9 +166,21 @@ class Page:
             return False
         return self.is_main[k] or (tag == "article" or self.named_main[k]) and (NOISE.isdisjoint(self.marks[k]) or self.holds_most(k))
 
-    def _above(self, k: int) -> Iterator[int]:
-        while (k := self.up[k]) >= 0:
-            yield k
+    def _with_all_above(self, elements: Iterable[int]) -> set[int]:
+        """The elements and everything around them."""
+        found: set[int] = set()
+        for k in elements:
+            while k >= 0 and k not in found:
+                found.add(k)
+                k = self.up[k]
+        return found
+
+    def _inside(self, elements: set[int]) -> list[bool]:
+        """For each element, whether it lies in one of the elements."""
+        found = [False]
+        for up in self.up[1:]:
+            found.append(found[up] or up in elements)
+        return found
 
     def _wrappers(self) -> set[int]:
         """Elements around the main text, which stay whatever they are called.
@@ -171,14 +189,16 @@ class Page:
         inside one, what holds most of the page's text stays; comments on an
         article don't, however long they are."""
         mains = {k for k in self.roots if self.is_main[k]}
-        articles = {k for k in self.roots - mains if not mains or not mains.isdisjoint(self._above(k))}
+        in_main = self._inside(mains)
+        articles = {k for k in self.roots - mains if not mains or in_main[k]}
+        in_article = self._inside(articles)
         longest = max((self.chars[k] for k in articles), default=0)
         found = {k for k, tag in enumerate(self.tag) if tag in ("", "html", "body")}
-        for k in mains | {k for k in articles if 2 * self.chars[k] >= longest}:
-            found.update(self._above(k))
+        kept = mains | {k for k in articles if 2 * self.chars[k] >= longest}
+        found |= self._with_all_above(self.up[k] for k in kept)
         for k, tag in enumerate(self.tag):
             if (tag == "form" or tag not in NO_TEXT and not NOISE.isdisjoint(self.marks[k])) and self.holds_most(k):
-                if not articles or COMMENTS.isdisjoint(self.marks[k]) and not articles.isdisjoint(self._above(k)):
+                if not articles or COMMENTS.isdisjoint(self.marks[k]) and in_article[k]:
                     found.add(k)
         return found
 
@@ -189,20 +209,15 @@ class Page:
         return self.tag[k] in NO_TEXT or not NOISE.isdisjoint(self.marks[k]) or (self.tag[k] == "header" and not inside)
 
     def _boxes(self) -> set[int]:
-        """Elements that go if they recur: blocks that neither are nor hold main
-        text as a whole and, inside an article, only those that are mostly links.
-        What goes as noise anyway isn't among them."""
-        around = {above for k in self.roots for above in (k, *self._above(k))}
-        found, rooted, article, gone = set(), [False], [False], [False]
-        for k in range(1, len(self.tag)):
-            up = self.up[k]
-            rooted.append(rooted[up] or up in self.roots)
-            article.append(article[up] or up in self.roots and self.tag[up] == "article")
-            gone.append(gone[up] or k not in self.roots and self.is_noise(k, rooted[k]))
-            if self.chars[k] and not gone[k] and k not in around and self.tag[k] in BLOCKS:
-                if not article[k] or 2 * self.link_chars[k] > self.chars[k]:
-                    found.add(k)
-        return found
+        """Elements that go if they recur: all blocks that neither are nor hold main
+        text as a whole and, inside an article, only those that are mostly links."""
+        around = self._with_all_above(self.roots)
+        in_article = self._inside({k for k in self.roots if self.tag[k] == "article"})
+        return {
+            k
+            for k in range(1, len(self.tag))
+            if self.chars[k] and k not in around and self.tag[k] in BLOCKS and (not in_article[k] or 2 * self.link_chars[k] > self.chars[k])
+        }
 
     def candidates(self) -> set[int]:
         """Digests of the subtrees that may belong to a template."""
