@@ -1,11 +1,13 @@
 """Benchmark items leaked into documents, exact or edited.
 
-Runs of a few words of the items are the seeds, all of them, however common
-they are: a copy in many documents makes its own seeds common. Where a document
-holds a seed and the passage around it has enough of the item's words, it is
-aligned with the item by the Smith-Waterman method, which finds edited copies
-as well. A document leaks an item if the alignment's score comes near that of a
-full copy.
+Rare runs of a few words of the items are the seeds. A run is common if many
+items have it, or if many different words follow it in the documents: copies of
+an item have the same words after each run, so an item's own runs stay rare
+however many documents leak it. Two thirds of an item's runs, the rarest, are
+seeds in any case. Where a document holds a seed and the passage around it has
+enough of the item's words, it is aligned with the item by the Smith-Waterman
+method, which finds edited copies as well. A document leaks an item if the
+alignment's score comes near that of a full copy.
 
 Items go to the documents in blocks of bounded size; documents are read where
 they lie and never shuffled.
@@ -29,8 +31,10 @@ LEAST_SCORE = 0.6
 MATCH, OTHER_WORD, GAP = 1.0, -0.5, -0.5
 #: Characters of benchmark text that are sent to the executors at a time.
 BLOCK_CHARS = 20_000_000
-#: Alignments that are computed side by side.
-TOGETHER = 256
+#: A run is common beyond so many items or next words. The share of an item's runs that stay seeds even so.
+COMMON, KEPT_SHARE = 16, 2 / 3
+#: Alignments that are computed side by side, and the words of their passages together.
+TOGETHER, TOGETHER_WORDS = 256, 200_000
 
 
 class Seeds:
@@ -38,18 +42,33 @@ class Seeds:
 
     def __init__(self, ids: list[int], texts: list[str]) -> None:
         self.ids = np.array(ids, np.int64)
-        found = [(words(flat, offsets)) for _, flat, offsets in chunks(pa.array(texts, pa.string()))]
-        self.items = [h[a:b] for h, bounds in found for a, b in zip(bounds[:-1], bounds[1:])]
-        rows = [
-            (seed, item, at)
-            for item, hashes in enumerate(self.items)
-            if len(hashes) >= SEED_WORDS
-            for at, seed in enumerate(runs(hashes, np.array([0, len(hashes)]), SEED_WORDS)[0].tolist())
-        ]
-        rows.sort()
-        self.seed = np.array([r[0] for r in rows], np.uint64)
-        self.item = np.array([r[1] for r in rows], np.int64)
-        self.at = np.array([r[2] for r in rows], np.int64)
+        self.items: list[np.ndarray] = []
+        seeds, items, places = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for _, flat, offsets in chunks(pa.array(texts, pa.string())):
+            hashes, bounds = words(flat, offsets)
+            made, begin = runs(hashes, bounds, SEED_WORDS)
+            item = np.repeat(np.arange(len(bounds) - 1), np.diff(begin))
+            whole = np.diff(bounds)[item] >= SEED_WORDS
+            seeds.append(made[whole])
+            items.append(item[whole] + len(self.items))
+            places.append((np.arange(len(made)) - begin[item])[whole])
+            self.items += [hashes[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
+        self._keep(np.concatenate(seeds), np.concatenate(items), np.concatenate(places))
+
+    def _keep(self, seed: np.ndarray, item: np.ndarray, at: np.ndarray) -> None:
+        order = np.lexsort((at, item, seed))
+        self.seed, self.item, self.at = seed[order], item[order], at[order]
+
+    def keep_rare(self, followed: dict[int, int]) -> None:
+        """Drop common runs. followed: how many different words come after a run, where they are many."""
+        known, number, rows = np.unique(self.seed, return_inverse=True, return_counts=True)
+        commonness = np.maximum(rows, [followed.get(x, 0) for x in known.view(np.int64).tolist()])[number] if len(known) else rows
+        order = np.lexsort((commonness, self.item))
+        counts = np.bincount(self.item, minlength=len(self.items))
+        rank = np.empty(len(order), np.int64)
+        rank[order] = np.arange(len(order)) - np.repeat(np.cumsum(counts) - counts, counts)
+        keep = (commonness <= COMMON) | (rank < KEPT_SHARE * counts[self.item])
+        self._keep(self.seed[keep], self.item[keep], self.at[keep])
 
     def hits(self, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For runs of words: (index of the run, index of the seed), every match."""
@@ -118,11 +137,33 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).orderBy("item_id", "text").collect()
         seeds = Seeds([r[0] for r in part], [r[1] for r in part])
+        seeds.keep_rare(_followed(texts, spark.sparkContext.broadcast(np.unique(seeds.seed))))
         made = _aligned(texts, spark.sparkContext.broadcast(seeds))
         found = made if found is None else found.union(made)
     return found
 
 
+def _followed(texts: DataFrame, shared) -> dict[int, int]:
+    """How many different words come after each of the shared runs, where they are
+    more than COMMON. There are no more entries than runs in a block of items."""
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seeds = shared.value
+        for batch in batches:
+            for _, flat, offsets in chunks(batch.column(0)):
+                if not len(seeds):
+                    continue
+                hashes, bounds = words(flat, offsets)
+                made = runs(hashes, np.array([0, len(hashes)]), SEED_WORDS)[0][: max(0, len(hashes) - SEED_WORDS)]
+                at = np.flatnonzero(seeds[np.minimum(np.searchsorted(seeds, made), len(seeds) - 1)] == made)
+                at = at[np.searchsorted(bounds, at, "right") == np.searchsorted(bounds, at + SEED_WORDS, "right")]
+                pairs = np.unique(np.stack((made[at], hashes[at + SEED_WORDS])), axis=1).view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["seed", "next"])
+
+    pairs = texts.select("text").mapInArrow(search, "seed long, next long").distinct()
+    return dict(pairs.groupBy("seed").count().where(F.col("count") > COMMON).collect())
+
+
 def _aligned(texts: DataFrame, shared) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seeds = shared.value
@@ -144,10 +185,11 @@ def _aligned(texts: DataFrame, shared) -> DataFrame:
                         passage = own[max(0, a) : b]
                         if has_words(seeds.items[i], passage):
                             todo.append((d, i, passage))
-                todo.sort(key=lambda x: (len(x[2]), len(seeds.items[x[1]])))
+                todo.sort(key=lambda x: (-len(x[2]), -len(seeds.items[x[1]])))
                 best: dict[tuple[int, int], float] = {}
-                for k in range(0, len(todo), TOGETHER):
-                    group = todo[k : k + TOGETHER]
+                while todo:
+                    n = max(1, min(TOGETHER, TOGETHER_WORDS // len(todo[0][2])))
+                    group, todo = todo[:n], todo[n:]
                     for (d, i, _), score in zip(group, align([seeds.items[i] for _, i, _ in group], [p for _, _, p in group])):
                         share = score / (MATCH * size[i])
                         key = (int(d), int(seeds.ids[i]))

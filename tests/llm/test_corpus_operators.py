@@ -8,6 +8,7 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -152,6 +153,32 @@ def test_edited_leak_in_many_documents(spark):
         assert {r.doc_id for r in decontamination.leaks(docs, benchmark).collect()} == {i for i, _ in rows}
 
 
+def test_a_phrase_that_many_items_share_is_no_seed(spark, monkeypatch):
+    items = [f"answer the question below now {' '.join(f'i{i}w{k}' for k in range(20))}" for i in range(2000)]
+    seeds = decontamination.Seeds(list(range(2000)), items)
+    phrase, bounds = decontamination.words(*next(decontamination.chunks(pa.array(["so answer the question below now"])))[1:])
+    hits = lambda: len(seeds.hits(decontamination.runs(phrase, bounds, 3)[0])[0])
+    assert hits() == 6000
+    seeds.keep_rare({})
+    assert hits() == 0 and len(seeds.seed) == 2000 * 20
+    # Made-up documents: every run of item 0 is common in the corpus, and a copy of it is still found.
+    common = [f"i0w{k} i0w{k + 1} i0w{k + 2} z{n}" for k in range(18) for n in range(20)]
+    docs = spark.createDataFrame([(1, " ".join(common)), (2, items[0]), (3, "answer the question below now")], "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items[:50])), "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in decontamination.leaks(docs, benchmark).collect() if r.doc_id > 1} == {(2, 0)}
+
+
+def test_alignment_scores_equal_a_plain_table():
+    rng = np.random.default_rng(7)
+    items, passages = ([rng.integers(2, 7, rng.integers(1, 12)).astype(np.uint64) for _ in range(60)] for _ in range(2))
+    for item, passage, score in zip(items, passages, decontamination.align(items, passages)):
+        table = np.zeros((len(item) + 1, len(passage) + 1))
+        for i, a in enumerate(item, 1):
+            for j, b in enumerate(passage, 1):
+                table[i, j] = max(0, table[i - 1, j - 1] + (1 if a == b else -0.5), table[i - 1, j] - 0.5, table[i, j - 1] - 0.5)
+        assert score == table.max()
+
+
 def test_languages_on_held_out_texts(spark):
     rng = random.Random(5)
     sounds = {"aa": ["ka", "to", "mi", "ru"], "bb": ["sch", "ein", "ung", "ver"], "cc": ["eau", "ou", "tion", "é"]}
