@@ -12,13 +12,13 @@ that come first in that epoch's seeded order, as many as fit its budget.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from msglog.llm.tables import unused
+from msglog.llm.tables import unused, written
 
 #: Ranges of the seeded order per leaf; only the range with the cut is sorted.
 RANGES = 4096
@@ -50,24 +50,17 @@ def share_out(budget: float, wants: Mapping[object, float], room: Mapping[object
 def leaf_budgets(supply: Mapping[Path, float], weights: Mapping[Path, float], total: float) -> dict[Path, float]:
     """Tokens for each leaf. supply: what each leaf can give at most. weights:
     of nodes, named by their path from the root; a node without one weighs 1."""
-
-    def descend(prefix: Path, budget: float) -> None:
-        room: dict[Path, float] = {}
-        for leaf, tokens in supply.items():
-            if leaf[: len(prefix)] == prefix:
-                child = leaf[: len(prefix) + 1]
-                room[child] = room.get(child, 0) + (tokens if usable(leaf, len(child)) else 0)
-        for child, tokens in share_out(budget, {c: weights.get(c, 1) for c in room}, room).items():
-            if child in supply:
-                budgets[child] = tokens
-            else:
-                descend(child, tokens)
-
-    def usable(leaf: Path, depth: int) -> bool:
-        return all(weights.get(leaf[:k], 1) > 0 for k in range(depth + 1, len(leaf) + 1))
-
-    budgets: dict[Path, float] = {}
-    descend((), total)
+    rooms: dict[Path, dict[Path, float]] = {}
+    for leaf, tokens in supply.items():
+        for depth in range(len(leaf), 0, -1):
+            children = rooms.setdefault(leaf[: depth - 1], {})
+            children[leaf[:depth]] = children.get(leaf[:depth], 0) + tokens
+            # What lies below a node of weight 0 is no room for the nodes above it.
+            tokens = tokens if weights.get(leaf[:depth], 1) > 0 else 0
+    budgets: dict[Path, float] = {(): total}
+    for node in sorted(rooms, key=len):
+        room = rooms[node]
+        budgets |= share_out(budgets.pop(node), {c: weights.get(c, 1) for c in room}, room)
     return budgets
 
 
@@ -89,44 +82,44 @@ def mix(
     exceeds its budget, and each falls short of it by less than its next
     document. Documents without tokens stand in the order like others. The
     number of leaves is the number of configured sources, so their totals are
-    planned on the driver; documents never go there."""
+    planned on the driver; documents never go there. Tokens are counted once."""
     docs = docs.drop("epoch")
-    leaf, size, order, range_, cut = (unused(x, docs) for x in ("leaf", "tokens", "order", "range", "cut"))
+    leaf, key, whole, rest, cut = (unused(x, docs) for x in ("leaf", "key", "whole", "rest", "cut"))
     names = [f"l{i}" for i in range(len(levels))]
     path = F.struct(*(c.cast("string").alias(n) for c, n in zip(levels, names, strict=True)))
+    named = docs.withColumns({leaf: F.to_json(path, {"ignoreNullFields": "false"}), key: F.xxhash64("doc_id", "text")})
     measure = count_words("text") if tokens is None else tokens
-    sized = docs.withColumn(leaf, F.to_json(path, {"ignoreNullFields": "false"})).withColumn(size, measure)
-    supply = {r[0]: (tuple(r[1]), r[2]) for r in sized.groupBy(F.col(leaf), path.alias("path")).agg(F.sum(size)).collect()}
+    sized = written(named.select(F.col(leaf).alias("leaf"), F.col(key).alias("key"), measure.alias("size")), "tokens")
+    supply = {r[0]: (tuple(json.loads(r[0]).values()), r[1]) for r in sized.groupBy("leaf").agg(F.sum("size")).collect()}
     total = sum(n for _, n in supply.values()) if total is None else total
     budgets = leaf_budgets({p: n * epochs for p, n in supply.values()}, weights, total)
 
     plan = []
     for name, (p, n) in supply.items():
-        whole = min(epochs, int(budgets[p] // n)) if n else int(budgets[p] > 0 or weights.get(p, 1) > 0)
-        plan.append((name, whole, float(budgets[p] - whole * n) if whole < epochs else 0.0))
-    schema = T.StructType([T.StructField(leaf, T.StringType()), T.StructField("whole", T.IntegerType()), T.StructField("rest", T.DoubleType())])
-    plan = F.broadcast(docs.sparkSession.createDataFrame(plan, schema))
+        times = min(epochs, int(budgets[p] // n)) if n else int(budgets[p] > 0 or weights.get(p, 1) > 0)
+        plan.append((name, times, float(budgets[p] - times * n) if times < epochs else 0.0))
+    plan = docs.sparkSession.createDataFrame(plan, "leaf string, whole int, rest double")
 
     # The last epoch's order, its ranges' totals, and in the range where the budget ends, the last document that fits.
-    place = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("whole"), F.col("doc_id"), F.col("text")), 1)
-    index = F.shiftright(place, 51).cast("int")
-    narrow = sized.join(plan, leaf).where("rest > 0").select(leaf, "rest", place.alias(order), index.alias(range_), size)
-    ranges = narrow.groupBy(leaf, "rest", range_).agg(F.sum(size).alias("held"))
-    reached = F.sum("held").over(Window.partitionBy(leaf).orderBy(range_))
+    place = lambda times, row: F.shiftrightunsigned(F.xxhash64(F.lit(seed), times, row), 1)
+    narrow = sized.join(F.broadcast(plan), "leaf").where("rest > 0").withColumn("order", place("whole", "key")).withColumn("range", F.shiftright("order", 51).cast("int"))
+    ranges = narrow.groupBy("leaf", "rest", "range").agg(F.sum("size").alias("held"))
+    reached = F.sum("held").over(Window.partitionBy("leaf").orderBy("range"))
     edge = (
         ranges.withColumn("end", reached)
         .where("end > rest")
-        .groupBy(leaf)
-        .agg(F.min(F.struct(F.col(range_), (F.col("end") - F.col("held")).alias("before"))).alias("edge"))
-        .select(leaf, F.col(f"edge.{range_}").alias("edge"), "edge.before")
+        .groupBy("leaf")
+        .agg(F.min(F.struct("range", (F.col("end") - F.col("held")).alias("before"))).alias("edge"))
+        .select("leaf", F.col("edge.range").alias("edge"), "edge.before")
     )
-    inside = narrow.join(F.broadcast(edge), leaf).where(F.col(range_) == F.col("edge"))
-    taken = F.sum(size).over(Window.partitionBy(leaf).orderBy(order))
-    last = inside.withColumn("taken", taken).groupBy(leaf).agg(F.max(F.when(F.expr("before + taken <= rest"), F.col(order))).alias("last"))
+    inside = narrow.join(F.broadcast(edge), "leaf").where("range = edge")
+    taken = F.sum("size").over(Window.partitionBy("leaf").orderBy("order"))
+    last = inside.withColumn("taken", taken).groupBy("leaf").agg(F.max(F.when(F.expr("before + taken <= rest"), F.col("order"))).alias("last"))
     floor = F.shiftleft(F.col("edge").cast("long"), 51) - 1
-    cuts = edge.join(last, leaf).select(leaf, F.coalesce("last", floor).alias(cut))
+    cuts = edge.join(last, "leaf").select("leaf", F.coalesce("last", floor).alias("cut"))
 
-    chosen = sized.join(plan, leaf).join(F.broadcast(cuts), leaf, "left")
-    partly = (F.col("rest") > 0) & (F.col(cut).isNull() | (place <= F.col(cut)))
-    times = F.col("whole") + F.when(partly, 1).otherwise(0)
+    shares = plan.join(cuts, "leaf", "left").select(*(F.col(a).alias(b) for a, b in (("leaf", leaf), ("whole", whole), ("rest", rest), ("cut", cut))))
+    chosen = named.join(F.broadcast(shares), leaf)
+    partly = (F.col(rest) > 0) & (F.col(cut).isNull() | (place(whole, key) <= F.col(cut)))
+    times = F.col(whole) + F.when(partly, 1).otherwise(0)
     return chosen.where(times > 0).withColumn("epoch", F.explode(F.sequence(F.lit(0), times - 1))).select(*docs.columns, "epoch")

@@ -12,15 +12,21 @@ from __future__ import annotations
 
 import base64
 import functools
-from collections.abc import Iterable, Iterator
+import re
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import tiktoken
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: White space that is encoded at a time.
+LONG_SPACE = 50_000
+SPACES = re.compile(rf"(\s{{{LONG_SPACE}}})")
 #: Tokens that are packed together at a time, about.
 BLOCK_TOKENS = 2_000_000
 SCHEMA = (
@@ -84,6 +90,24 @@ def encoding(ranks_file: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("packing", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
+def token_ids(encoder: tiktoken.Encoding, text: str | None) -> list[int]:
+    """The text's token ids. The encoder's pattern fails on very long white space,
+    which is therefore encoded in stretches of LONG_SPACE."""
+    parts = SPACES.split(text or "") if len(text or "") > LONG_SPACE else [text or ""]
+    return [i for part in parts if part for i in encoder.encode_ordinary(part)]
+
+
+def count_tokens(ranks_file: bytes) -> Callable[[Column | str], Column]:
+    """A column function that counts a text's tokens; a null has none."""
+
+    @F.pandas_udf("long")
+    def count(texts: pd.Series) -> pd.Series:
+        encoder = encoding(ranks_file)
+        return texts.map(lambda text: len(token_ids(encoder, text)))
+
+    return count
+
+
 def packed(pieces: list[tuple[int | None, int, np.ndarray]], size: int, first_id: int, pad: int) -> pa.RecordBatch:
     """One row per pack from pieces (doc_id, place in the document, ids)."""
     rows = best_fit((len(p[2]) for p in pieces), size)
@@ -129,12 +153,12 @@ def pack(docs: DataFrame, ranks_file: bytes, size: int = 2048, end_id: int = 502
     shared = docs.sparkSession.sparkContext.broadcast(ranks_file)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoding(shared.value).encode_ordinary
+        encoder = encoding(shared.value)
         next_id = TaskContext.get().partitionId() << 40
         pieces, held = [], 0
         for batch in batches:
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = np.array([*encode(text.as_py() or ""), end_id], np.int32)
+                ids = np.array([*token_ids(encoder, text.as_py()), end_id], np.int32)
                 pieces += [(doc, at, ids[at : at + size]) for at in range(0, len(ids), size)]
                 held += len(ids)
                 if held >= BLOCK_TOKENS:
@@ -145,3 +169,28 @@ def pack(docs: DataFrame, ranks_file: bytes, size: int = 2048, end_id: int = 502
             yield packed(pieces, size, next_id, end_id)
 
     return docs.selectExpr("cast(doc_id as long) doc_id", "cast(text as string) text").mapInArrow(run, SCHEMA)
+
+
+def matrices(packs: DataFrame) -> DataFrame:
+    """Packed rows in binary form for training: (pack_ids, input_ids,
+    position_ids, cu_seqlens, segments), a block of rows each.
+
+    The binary columns hold little-endian 32-bit integers, as numpy.frombuffer
+    reads them: the ids and positions are matrices with a row for each pack, cu_seqlens the
+    segment bounds of all rows one after the other, segments how many bounds each
+    row has. Written as a table, a set is whole or absent."""
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        flat = lambda column: np.asarray(column.flatten()).astype("<i4").tobytes()
+        for batch in batches:
+            if batch.num_rows:
+                bounds = batch.column("cu_seqlens")
+                counts = np.asarray(bounds.value_lengths()).astype("<i4").tobytes()
+                values = [flat(batch.column("input_ids")), flat(batch.column("position_ids")), flat(bounds), counts]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([batch.column("pack_id").to_pylist()]), *(pa.array([v], pa.binary()) for v in values)],
+                    ["pack_ids", "input_ids", "position_ids", "cu_seqlens", "segments"],
+                )
+
+    schema = "pack_ids array<long>, input_ids binary, position_ids binary, cu_seqlens binary, segments binary"
+    return packs.select("pack_id", "input_ids", "position_ids", "cu_seqlens").mapInArrow(join, schema)

@@ -75,7 +75,8 @@ def domain(source: str = "source") -> Column:
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """docs by domain, language and source in the target proportions."""
     lang = F.when(F.col("lang").isin(*LANGUAGES), F.col("lang")).otherwise(OTHER)
-    return mixing.mix(docs, [domain(), lang, F.col("source")], WEIGHTS)
+    tokens = packing.count_tokens(tokenizer_file("byte_bpe_50k.tiktoken"))
+    return mixing.mix(docs, [domain(), lang, F.col("source")], WEIGHTS, tokens=tokens("text"))
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from msglog.llm import chat, components, decontamination, html_text, languages, mixing, near_duplicates, packing, quality, queries, sharding, token_counts
+from msglog.llm.tables import written
 
 SCHEMA = "doc_id long, text string, lang string, source string, rank int"
 
@@ -260,6 +261,41 @@ def test_packing_loses_no_token(docs, texts):
     assert {d: encoding.decode(sum((p[k] for k in sorted(p)), [])[:-1]) for d, p in parts.items()} == {i: t or "" for i, t in enumerate(texts)}
 
 
+def test_very_long_white_space_packs_and_decodes(spark):
+    ranks = tokenizer("byte_bpe_50k.tiktoken")
+    encoding, texts = packing.encoding(ranks), {1: " " * 2_000_000, 2: "a" + "\n" * 120_001 + "b", 3: None}
+    ids = {i: packing.token_ids(encoding, t) for i, t in texts.items()}
+    assert {i: encoding.decode(x) for i, x in ids.items()} == {i: t or "" for i, t in texts.items()}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert {r.doc_id: r.n for r in docs.select("doc_id", packing.count_tokens(ranks)("text").alias("n")).collect()} == {i: len(x) for i, x in ids.items()}
+    assert packing.pack(docs, ranks).agg(F.sum("n_tokens")).first()[0] == sum(map(len, ids.values())) + 3
+
+
+def test_binary_matrices_equal_the_packed_rows(spark, docs):
+    packs = written(packing.pack(docs, tokenizer("byte_bpe_50k.tiktoken"), size=128), "packs")
+    rows, seen = {r.pack_id: r for r in packs.collect()}, 0
+    for block in written(packing.matrices(packs), "matrices").collect():
+        ids, places = (np.frombuffer(x, "<i4").reshape(-1, 128) for x in (block.input_ids, block.position_ids))
+        bounds = np.split(np.frombuffer(block.cu_seqlens, "<i4"), np.cumsum(np.frombuffer(block.segments, "<i4"))[:-1])
+        for k, pack in enumerate(block.pack_ids):
+            row = rows[pack]
+            assert ids[k].tolist() == row.input_ids and places[k].tolist() == row.position_ids and bounds[k].tolist() == row.cu_seqlens
+        seen += len(block.pack_ids)
+    assert seen == len(rows)
+
+
+def test_token_budgets_hold_for_texts_without_spaces(spark):
+    # Made-up texts; the further columns have names that the operator might use itself.
+    japanese = "日本語の文章です。"
+    rows = [(i, japanese * 6 if i % 2 else "some english words " * 9, "ja" if i % 2 else "en", i, i, i) for i in range(800)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, rest int, whole int, leaf int")
+    count = packing.count_tokens(tokenizer("byte_bpe_50k.tiktoken"))
+    mixed = mixing.mix(docs, [F.col("lang")], {("ja",): 0.3, ("en",): 0.7}, tokens=count("text"))
+    assert mixed.columns == [*docs.columns, "epoch"]
+    held = dict(mixed.groupBy("lang").agg(F.sum(count("text"))).collect())
+    assert abs(held["ja"] / sum(held.values()) - 0.3) < 0.01 and mixed.where("rest <> whole or whole <> leaf").isEmpty()
+
+
 def test_best_fit_takes_the_tightest_room():
     rng = random.Random(6)
     for _ in range(30):
