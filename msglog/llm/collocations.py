@@ -29,6 +29,8 @@ WORDS = alphabet(b" \t" + BREAKS)
 LONGEST = 5
 #: Phrases that one trie holds.
 BLOCK_PHRASES = 1_000_000
+#: Parts of a language whose phrases are ranked on their own first.
+PARTS = 64
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -228,6 +230,9 @@ def collocations(docs: DataFrame, least: int = 100, top: int = 2000) -> DataFram
         .agg(F.min(F.struct("score", "cut", "l", "r")).alias("least"))
         .select("lang", "phrase", "a", "least.l", "least.r", "n", "least.score")
     )
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase"))
-    best = scored.withColumn("rank", place).where(F.col("rank") <= top)
+    # A language's best are among the best of its parts, so that no task ranks all its phrases.
+    place = lambda *by: F.row_number().over(Window.partitionBy("lang", *by).orderBy(F.desc("score"), F.desc("a"), "phrase"))
+    parts = F.pmod(F.xxhash64("phrase"), F.lit(PARTS))
+    best = scored.withColumn("part", parts).withColumn("rank", place("part")).where(F.col("rank") <= top)
+    best = best.withColumn("rank", place()).where(F.col("rank") <= top)
     return best.select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
