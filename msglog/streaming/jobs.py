@@ -135,15 +135,15 @@ def run_batches(stream: DataFrame, each_batch: Callable[[DataFrame, int], None],
             raise q.exception()
 
 
-def length_sums(stream: DataFrame, seconds: int, delay_seconds: int, root: str) -> RunningSums:
+def length_sums(stream: DataFrame, seconds: int, delay_seconds: int, root: str, drop_late: bool = False) -> RunningSums:
     """The window job over a stream of messages: UTF-16 lengths per body and window."""
     rows = stream.select("arrival_ts", decode_utf8("value").alias("key")).withColumn("number", utf16_length("key"))
-    return RunningSums(rows, seconds, delay_seconds, root)
+    return RunningSums(rows, seconds, delay_seconds, root, drop_late)
 
 
-def rate_sums(stream: DataFrame, delay_seconds: int, root: str) -> RunningSums:
+def rate_sums(stream: DataFrame, delay_seconds: int, root: str, drop_late: bool = False) -> RunningSums:
     """The rate job over a stream of messages: messages per second."""
-    return RunningSums(stream.select("arrival_ts", F.lit(RATE_LABEL).alias("key"), F.lit(1).alias("number")), 1, delay_seconds, root)
+    return RunningSums(stream.select("arrival_ts", F.lit(RATE_LABEL).alias("key"), F.lit(1).alias("number")), 1, delay_seconds, root, drop_late)
 
 
 def with_line(sums: DataFrame) -> DataFrame:
@@ -213,7 +213,7 @@ def window_length_stream(
 ) -> DataFrame:
     """The window job over the log read as a stream: closed windows only."""
     run_dir = run_dir or new_run_dir(spark, "window-stream")
-    sums = length_sums(queue_stream(spark, data_dir, queue, max_files_per_trigger=files_per_trigger), seconds, delay_seconds, run_dir)
+    sums = length_sums(queue_stream(spark, data_dir, queue, max_files_per_trigger=files_per_trigger), seconds, delay_seconds, run_dir, drop_late=True)
     for _ in range(max(1, runs)):
         sums.catch_up()
     return with_line(sums.given_out()).withColumnsRenamed({"key": "body", "total": "total_length"})
@@ -230,7 +230,7 @@ def message_rate_stream(
 ) -> DataFrame:
     """The rate job over the log read as a stream: closed seconds only."""
     run_dir = run_dir or new_run_dir(spark, "rate-stream")
-    sums = rate_sums(queue_stream(spark, data_dir, queue, max_files_per_trigger=files_per_trigger), delay_seconds, run_dir)
+    sums = rate_sums(queue_stream(spark, data_dir, queue, max_files_per_trigger=files_per_trigger), delay_seconds, run_dir, drop_late=True)
     for _ in range(max(1, runs)):
         sums.catch_up()
     return with_line(sums.given_out()).withColumnsRenamed({"key": "label", "total": "message_count"})

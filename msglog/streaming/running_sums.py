@@ -5,7 +5,8 @@ files are read out of time order looks late to it. Here every micro-batch's sums
 are stored instead. The stream catches up with its input, in as many batches as
 it takes, and only then are windows closed: those that end by the latest arrival
 minus the delay. A message that comes even later is given out as one more sum of
-its window, so the sums given out always add up to the batch job's.
+its window, so the sums given out always add up to the batch job's. Where every
+window must be given out only once, such messages can be dropped instead.
 
 Each step writes folders of its own and becomes valid by one entry in a small
 table. Whatever breaks off before that is done again, and nothing twice.
@@ -13,6 +14,7 @@ table. Whatever breaks off before that is done again, and nothing twice.
 
 from __future__ import annotations
 
+import logging
 import time
 import uuid
 from collections.abc import Callable, Iterator
@@ -29,15 +31,19 @@ BATCHES = "batch long, folder string"
 ROUNDS = "round long, folder string, batch long, until long"
 SENT = "round long"
 
+log = logging.getLogger(__name__)
+
 
 class RunningSums:
     """Sums of a stream of rows(arrival_ts, key, number) per key and tumbling window.
 
     All state lies below root; a new object on the same root goes on where the
-    last one stopped. Rows without an arrival time are in no window."""
+    last one stopped. Rows without an arrival time are in no window. With
+    drop_late, what comes after its window was closed is dropped, and logged."""
 
-    def __init__(self, rows: DataFrame, seconds: int, delay_seconds: int, root: str):
+    def __init__(self, rows: DataFrame, seconds: int, delay_seconds: int, root: str, drop_late: bool = False):
         self.rows, self.seconds, self.delay, self.root = rows, check_window_seconds(seconds), delay_seconds, root
+        self.drop_late = drop_late
         self.spark = rows.sparkSession
 
     def _read(self, name: str, schema: str) -> DataFrame:
@@ -73,6 +79,11 @@ class RunningSums:
         times = [t for t in (last and last.until, newest and newest - self.delay * MICROS) if t is not None]
         until = max(times, default=None)
         pending = sums.drop("newest")
+        if self.drop_late and last and last.until is not None:
+            late = F.unix_micros("window_end") <= last.until
+            if dropped := pending.where(late).count():
+                log.warning("sums of %d keys came after their window had closed and were dropped", dropped)
+            pending = pending.where(~late)
         if last:
             pending = pending.union(self._read(f"given/{last.folder}/open", SUMS))
         pending = pending.groupBy("window_start", "window_end", "key").agg(F.sum("total").alias("total"))
