@@ -14,6 +14,7 @@ import base64
 import functools
 import re
 from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -93,8 +94,9 @@ def encoding(ranks_file: bytes) -> tiktoken.Encoding:
 def token_ids(encoder: tiktoken.Encoding, text: str | None) -> list[int]:
     """The text's token ids. The encoder's pattern fails on very long white space,
     which is therefore encoded in stretches of LONG_SPACE."""
-    parts = SPACES.split(text or "") if len(text or "") > LONG_SPACE else [text or ""]
-    return [i for part in parts if part for i in encoder.encode_ordinary(part)]
+    if text is None or len(text) <= LONG_SPACE:
+        return encoder.encode_ordinary(text or "")
+    return list(chain.from_iterable(map(encoder.encode_ordinary, SPACES.split(text))))
 
 
 def count_tokens(ranks_file: bytes) -> Callable[[Column | str], Column]:
