@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from msglog.functions.envelope import with_envelope_fields, with_payload_user
 from msglog.functions.text import decode_utf8
-from msglog.plans.upkeep import LOG_COLUMNS, read_compacted
+from msglog.plans.upkeep import read_compacted
 from msglog.sources import tables
 from msglog.workdir import new_run_dir
 
