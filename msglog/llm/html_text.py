@@ -223,6 +223,12 @@ class Page:
         """Digests of the subtrees that may belong to a template."""
         return {self.digest[k] for k in self.boxes}
 
+    def candidates_in_text(self) -> set[int]:
+        """Those whose removal can change the page's text: on a page with main
+        elements or articles, only what lies inside them."""
+        inside = self._inside(self.roots)
+        return {self.digest[k] for k in self.boxes if inside[k] or not self.roots}
+
     def text(self, templates: frozenset[int] | set[int]) -> str:
         """The blocks of the main text, one a line."""
         skip = lambda k, inside: k in self.boxes and self.digest[k] in templates or self.is_noise(k, inside > 0)
@@ -256,8 +262,10 @@ def host(url: str = "url"):
 
 def page_templates(pages: DataFrame) -> DataFrame:
     """(page, templates) for pages(page, host, html): the digests of those of a
-    page's subtrees that recur across its host. Pages without any are left out.
-    Copies of a page count once."""
+    page's subtrees that recur across its host and can hold text of the page.
+    Pages without any are left out. Counts cover every subtree that may belong to
+    a template, as one page's menu can stand in another page's text. Copies of a
+    page count once."""
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -268,15 +276,18 @@ def page_templates(pages: DataFrame) -> DataFrame:
                     batch.column(1),
                     pa.array([p.digest[0] for p in found], pa.int64()),
                     pa.array([sorted(p.candidates()) for p in found], pa.list_(pa.int64())),
+                    pa.array([sorted(p.candidates_in_text()) for p in found], pa.list_(pa.int64())),
                 ],
-                ["page", "host", "content", "digests"],
+                ["page", "host", "content", "digests", "in_text"],
             )
 
-    seen = written(pages.select("page", "host", "html").mapInArrow(digest, "page long, host string, content long, digests array<long>"), "page-digests")
-    boxes = seen.select("page", "host", "content", F.explode("digests").alias("digest"))
-    counts = boxes.select("host", "digest", "content").distinct().groupBy("host", "digest").count()
+    columns = "page long, host string, content long, digests array<long>, in_text array<long>"
+    seen = written(pages.select("page", "host", "html").mapInArrow(digest, columns), "page-digests")
+    boxes = seen.select("host", "content", F.explode("digests").alias("digest"))
+    counts = boxes.distinct().groupBy("host", "digest").count()
     recurring = counts.where(F.col("count") >= MIN_PAGES).select("host", "digest")
-    return boxes.join(recurring, ["host", "digest"]).groupBy("page").agg(F.collect_set("digest").alias("templates"))
+    in_text = seen.select("page", "host", F.explode("in_text").alias("digest"))
+    return in_text.join(recurring, ["host", "digest"]).groupBy("page").agg(F.collect_set("digest").alias("templates"))
 
 
 def main_text(pages: DataFrame) -> DataFrame:
@@ -286,7 +297,8 @@ def main_text(pages: DataFrame) -> DataFrame:
     make a host of their own. Repeated rows come back each."""
     html_ = F.col("html").cast("string")
     keyed = pages.select("page_id", "url", html_.alias("html"), host().alias("host"), F.xxhash64("page_id", "url", html_).alias("page"))
-    joined = keyed.join(page_templates(keyed), "page", "left")
+    # Stored first, so that Spark knows the table's size before it decides whether the pages have to move.
+    joined = keyed.join(written(page_templates(keyed), "page-templates"), "page", "left")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
