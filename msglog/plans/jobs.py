@@ -32,10 +32,9 @@ from msglog.workdir import new_run_dir
 DEFAULT_QUEUE = "spark_ingest"
 
 
-def queue_rows(spark: SparkSession, data_dir: str, queue: str = DEFAULT_QUEUE) -> DataFrame:
-    """Rows of one queue of the log, matched exactly; the equality filter is
-    pushed into the Parquet scan."""
-    return tables.deliveries(spark, data_dir).where(F.col("queue") == F.lit(queue))
+def queue_rows(spark: SparkSession, data_dir: str, queue: str = DEFAULT_QUEUE, after: int | None = None) -> DataFrame:
+    """Rows of one queue of the log, all or those after a log offset."""
+    return tables.of_queue(tables.deliveries(spark, data_dir), queue, after)
 
 
 def read_queue(spark: SparkSession, data_dir: str, queue: str = DEFAULT_QUEUE) -> DataFrame:

@@ -15,7 +15,6 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from msglog.functions.text import byte_length, decode_utf8
 from msglog.functions.timefn import floor_time
@@ -23,7 +22,8 @@ from msglog.plans.jobs import DEFAULT_QUEUE, queue_rows
 from msglog.sources import tables
 from msglog.workdir import new_run_dir
 
-COMMIT_SCHEMA = T.StructType([T.StructField("batch", T.LongType()), T.StructField("log_offset", T.LongType())])
+COMMIT_SCHEMA = "batch long, log_offset long, folder string"
+REPLAY_SCHEMA = "log_offset long, msg_id long, arrival_ts timestamp, body string"
 
 
 def kth_smallest(df: DataFrame, col: str, k: int, bucket: int = 1 << 16) -> int | None:
@@ -49,9 +49,10 @@ def kth_smallest(df: DataFrame, col: str, k: int, bucket: int = 1 << 16) -> int
     return int(row[0]["v"]) if row else None
 
 
-def commit_offset(spark: SparkSession, commit_dir: str, batch: int, offset: int) -> None:
-    """Durably record that everything up to ``offset`` was processed."""
-    spark.createDataFrame([(batch, offset)], COMMIT_SCHEMA).write.mode("errorifexists").parquet(
+def commit_offset(spark: SparkSession, commit_dir: str, batch: int, offset: int, folder: str | None = None) -> None:
+    """Durably record that everything up to ``offset`` was processed, and which
+    folder holds the batch's rows."""
+    spark.createDataFrame([(batch, offset, folder)], COMMIT_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(
         f"{commit_dir}/batch={batch}"
     )
 
@@ -67,13 +68,18 @@ def last_committed(spark: SparkSession, commit_dir: str) -> tuple[int, int] | No
     return (int(rows[0]["batch"]), int(rows[0]["log_offset"])) if rows else None
 
 
+def consumed_rows(spark: SparkSession, commit_dir: str) -> DataFrame:
+    """What the consumer has replayed so far, each row once: rows of batches that
+    stopped before their commit don't count."""
+    commits = tables.read_or_empty(spark, commit_dir, COMMIT_SCHEMA).where("folder is not null")
+    folders = [f"{commit_dir}-rows/{r.folder}" for r in commits.select("folder").collect()]
+    return spark.read.schema(REPLAY_SCHEMA).parquet(*folders) if folders else spark.createDataFrame([], REPLAY_SCHEMA)
+
+
 def replay_after(spark: SparkSession, data_dir: str, queue: str, offset: int | None) -> DataFrame:
     """Rows of a queue strictly after a log offset (all rows for None),
     duplicates kept, with decoded bodies."""
-    rows = queue_rows(spark, data_dir, queue)
-    if offset is not None:
-        rows = rows.where(F.col("log_offset") > F.lit(offset))
-    return rows.select("log_offset", "msg_id", "arrival_ts", decode_utf8("value").alias("body"))
+    return queue_rows(spark, data_dir, queue, offset).select("log_offset", "msg_id", "arrival_ts", decode_utf8("value").alias("body"))
 
 
 def resume_from_offset(
@@ -85,8 +91,9 @@ def resume_from_offset(
 ) -> DataFrame:
     """Restart a consumer of ``queue`` after a stop: replay strictly after the
     last committed offset, store the rows, then commit the new last offset.
-    Each call's rows stay in a folder of their own below the commit folder's
-    ``-rows`` sibling, so a stop before, between or after these steps loses none.
+    Each call's rows go to a folder of their own below the commit folder's
+    ``-rows`` sibling, and the commit names that folder. So a stop before, between
+    or after these steps neither loses nor repeats any in ``consumed_rows``.
 
     Without a commit folder or offset, the stop is taken at the middle
     distinct offset of the queue (position floor(k/2) of k), committed first
@@ -103,12 +110,12 @@ def resume_from_offset(
         state = last_committed(spark, commit_dir)
     batch, offset = state if state else (-1, None)
     replayed = replay_after(spark, data_dir, queue, offset)
-    folder = f"{commit_dir}-rows/{uuid.uuid4().hex}"
-    replayed.write.parquet(folder)
-    out = spark.read.schema(replayed.schema).parquet(folder)
+    folder = uuid.uuid4().hex
+    replayed.write.parquet(f"{commit_dir}-rows/{folder}")
+    out = spark.read.schema(REPLAY_SCHEMA).parquet(f"{commit_dir}-rows/{folder}")
     newest = out.select(F.max("log_offset")).first()[0]
     if newest is not None:
-        commit_offset(spark, commit_dir, batch + 1, int(newest))
+        commit_offset(spark, commit_dir, batch + 1, int(newest), folder)
     return out
 
 

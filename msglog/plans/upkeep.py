@@ -64,11 +64,13 @@ def current_log(spark: SparkSession, root: str) -> DataFrame:
     return read_compacted(spark, f"{root}/{entries.orderBy(F.col('since').desc()).first().folder}")
 
 
-def compact_log(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def compact_log(spark: SparkSession, data_dir: str, root: str | None = None, repairs: str | None = None) -> DataFrame:
     """The message log rewritten in few large files, one row per position,
-    as read back after the rewrite."""
+    as read back after the rewrite. Copies that ``repair_fanout`` stored under
+    ``repairs`` become part of the new log."""
     root = root or new_run_dir(spark, "compacted-log")
-    compact(tables.deliveries(spark, data_dir), root)
+    log = tables.deliveries(spark, data_dir)
+    compact(with_repairs(log, repairs) if repairs else log, root)
     return current_log(spark, root)
 
 
@@ -89,12 +91,17 @@ def read_repairs(spark: SparkSession, path: str) -> DataFrame:
     return tables.read_or_empty(spark, path, REPAIR_SCHEMA)
 
 
+def with_repairs(log: DataFrame, path: str) -> DataFrame:
+    """The log together with the copies added to it under ``path``."""
+    return log.unionByName(read_repairs(log.sparkSession, path).drop("source_offset"))
+
+
 def repair_fanout(log: DataFrame, bindings: DataFrame, path: str) -> None:
     """Append the copies that bound queues lack to ``path``, the part of the
     log that holds repairs. They get offsets above all earlier ones. Copies
     appended before count as delivered, so a second run, also after one that
     broke off, adds only what is still missing."""
-    whole = log.unionByName(read_repairs(log.sparkSession, path).drop("source_offset"))
+    whole = with_repairs(log, path)
     newest = whole.select(F.max("log_offset")).first()[0]
     source = log.select(F.col("log_offset").alias("source_offset"), "routing_key", "content_type", "published_ts", "value")
     copies = missing_copies(whole, bindings).join(source, "source_offset").dropDuplicates(["exchange", "queue", "msg_id"])

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 QUEUE_DELIVERIES = "queue_deliveries"
@@ -32,6 +33,9 @@ DELIVERY_SCHEMA = T.StructType(
     ]
 )
 
+# What every message of the log has.
+ALWAYS_SET = ("msg_id", "log_offset", "queue", "exchange", "routing_key", "redelivered", "arrival_ts", "value")
+
 # Events handed to the publisher, to be enveloped and routed.
 REQUEST_SCHEMA = T.StructType(
     [
@@ -125,6 +129,24 @@ def stream_table(
     return reader.options(**named).parquet(data_dir)
 
 
+def of_queue(log: DataFrame, queue: str, after: int | None = None) -> DataFrame:
+    """The log's rows of one queue, matched exactly, and only those after a log
+    offset if one is given. Both conditions reach the Parquet scan.
+
+    A part file that lacks a declared column is read as nulls by Spark. So a null
+    in a column that every message has fails the read, in any column in use."""
+    near = (F.col("queue") == F.lit(queue)) | F.col("queue").isNull()
+    exact = F.col("queue") == F.lit(queue)
+    if after is not None:
+        near &= (F.col("log_offset") > F.lit(after)) | F.col("log_offset").isNull()
+        exact &= F.col("log_offset") > F.lit(after)
+    checked = [
+        F.coalesce(c, F.raise_error(F.lit(f"a file of the message log lacks {c}"))).alias(c) if c in ALWAYS_SET else F.col(c)
+        for c in log.columns
+    ]
+    return log.where(near).select(*checked).where(exact)
+
+
 def _is_folder(spark: SparkSession, path: str) -> bool:
     """Whether path is a folder, by its own file system."""
     where = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -46,11 +46,17 @@ def merge_events(rows: DataFrame) -> DataFrame:
     )
 
 
-def stored_events(spark: SparkSession, root: str) -> DataFrame:
-    """The store's events, each day from its newest folder."""
+def stored_events(spark: SparkSession, root: str, days: DataFrame | None = None) -> DataFrame:
+    """The store's events, of all days or of the given ones. Only each day's newest
+    folder is listed and read; their names, one a calendar day, go through the driver."""
     entries = tables.read_or_empty(spark, f"{root}/entries", ENTRY_SCHEMA).where("day is not null")
-    newest = entries.groupBy("day").agg(F.max_by("folder", "version").alias("folder"))
-    return tables.read_or_empty(spark, f"{root}/events", EVENT_SCHEMA).join(newest, ["day", "folder"], "left_semi")
+    if days is not None:
+        entries = entries.join(days, "day", "left_semi")
+    newest = entries.groupBy("day").agg(F.max_by("folder", "version").alias("folder")).collect()
+    if not newest:
+        return spark.createDataFrame([], EVENT_SCHEMA)
+    paths = [f"{root}/events/folder={r.folder}/day={r.day}" for r in newest]
+    return spark.read.schema(EVENT_SCHEMA).option("basePath", f"{root}/events").parquet(*paths)
 
 
 def unfiled_envelopes(spark: SparkSession, root: str) -> DataFrame:
@@ -79,7 +85,7 @@ def load(deliveries: DataFrame, root: str) -> None:
             day.alias("day"),
         )
         days = new.select("day").distinct()
-        old = stored_events(spark, root).join(days, "day", "left_semi").select(*new.columns)
+        old = stored_events(spark, root, days).select(*new.columns)
         merge_events(old.union(new)).write.partitionBy("day").parquet(f"{root}/events/folder={folder}")
         version = tables.read_or_empty(spark, f"{root}/entries", ENTRY_SCHEMA).select(F.max("version")).first()[0] or 0
         entries = days.union(spark.createDataFrame([(None,)], "day string"))

@@ -44,7 +44,7 @@ log = logging.getLogger(__name__)
 def queue_stream(spark: SparkSession, data_dir: str, queue: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """One queue of the message log, read as a stream."""
     s = tables.stream_table(spark, data_dir, tables.QUEUE_DELIVERIES, max_files_per_trigger=max_files_per_trigger)
-    return s.where(F.col("queue") == F.lit(queue))
+    return tables.of_queue(s, queue)
 
 
 def length_lines(stream: DataFrame) -> DataFrame:

@@ -172,10 +172,8 @@ def wall_clock_window_sums(
     opened has been flushed by the clock, then return what it emitted. With
     timeout_s, raise if windows are still open after that time."""
     run_dir = run_dir or new_run_dir(spark, "wall-clock")
-    src = tables.stream_table(spark, data_dir, tables.QUEUE_DELIVERIES, max_files_per_trigger=files_per_trigger).where(
-        F.col("queue") == F.lit(queue)
-    )
-    writer = wall_clock_sums(src, seconds).writeStream.format("parquet").option("path", f"{run_dir}/out")
+    log = tables.stream_table(spark, data_dir, tables.QUEUE_DELIVERIES, max_files_per_trigger=files_per_trigger)
+    writer = wall_clock_sums(tables.of_queue(log, queue), seconds).writeStream.format("parquet").option("path", f"{run_dir}/out")
     run_until_flushed(writer.option("checkpointLocation", f"{run_dir}/checkpoint"), trigger_seconds, timeout_s)
     return spark.read.schema(OUTPUT_SCHEMA).parquet(f"{run_dir}/out")
 
@@ -195,7 +193,7 @@ def live_jobs(
     with the run_dir of an earlier one goes on where that one stopped."""
     run_dir = run_dir or new_run_dir(spark, "live-jobs")
     log = tables.stream_table(spark, data_dir, tables.QUEUE_DELIVERIES, max_files_per_trigger=files_per_trigger)
-    results = live_results(log.where(F.col("queue") == F.lit(queue)), seconds)
+    results = live_results(tables.of_queue(log, queue), seconds)
     writer = results.writeStream.format("parquet").partitionBy("job").option("path", f"{run_dir}/results")
     run_until_flushed(writer.option("checkpointLocation", f"{run_dir}/checkpoint"), trigger_seconds, timeout_s)
     emitted = spark.read.schema(RESULT_SCHEMA).parquet(f"{run_dir}/results")

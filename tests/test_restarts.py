@@ -88,6 +88,44 @@ def test_resumed_rows_stay_stored(spark, sf0001):
     assert first.count() == spark.read.parquet(f"{commits}-rows/*").count() > 0
 
 
+def test_a_stop_before_the_commit_repeats_no_row(spark, sf0001, monkeypatch):
+    commits = f"{tempfile.mkdtemp(prefix='run-', dir='/tmp')}/commits"
+    replay.commit_offset(spark, commits, 0, 100)
+    want = Counter(spark_rows(replay.replay_after(spark, sf0001, jobs.DEFAULT_QUEUE, 100)))
+
+    def stop(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as broken:
+        broken.setattr(replay, "commit_offset", stop)
+        with pytest.raises(InterruptedError):
+            replay.resume_from_offset(spark, sf0001, commit_dir=commits)
+    assert replay.consumed_rows(spark, commits).count() == 0
+    for _ in range(2):
+        replay.resume_from_offset(spark, sf0001, commit_dir=commits)
+        assert Counter(spark_rows(replay.consumed_rows(spark, commits))) == want
+
+
+@pytest.mark.parametrize("column", ["queue", "arrival_ts", "value"])
+def test_a_part_file_without_a_column_fails_the_read(spark, sf0001, column):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    log = tables.deliveries(spark, sf0001)
+    log.coalesce(1).write.parquet(f"{root}/queue_deliveries.parquet")
+    assert jobs.read_queue(spark, root).count() == jobs.read_queue(spark, sf0001).count()
+    log.drop(column).limit(50).coalesce(1).write.mode("append").parquet(f"{root}/queue_deliveries.parquet")
+    # Spark takes the table's columns from one of its files, which may be the one that lacks a column.
+    with pytest.raises(Exception, match=f"lacks {column}|{column} is missing"):
+        jobs.read_queue(spark, root).collect()
+    with pytest.raises(Exception, match=f"lacks {column}"):
+        streams.length_stream(spark, root) if column != "arrival_ts" else streams.window_length_stream(spark, root)
+
+
+def test_queue_filters_reach_the_scan(spark, sf0001, capsys):
+    replay.replay_after(spark, sf0001, "spark_ingest", 100).explain()
+    plan = capsys.readouterr().out
+    assert "EqualTo(queue,spark_ingest)" in plan and "GreaterThan(log_offset,100)" in plan
+
+
 def test_percentiles_of_a_null_group(spark):
     rows = [(None, float(i)) for i in range(1, 5)] + [("a", 7.0)]
     found = stats.nearest_rank_stats(spark.createDataFrame(rows, "name string, v double"), ["name"], "v", {"p50": 0.5})

@@ -49,6 +49,14 @@ def test_repairs_are_added_once_above_the_log(spark, sf0001):
     assert added[0] > tables.deliveries(spark, sf0001).select(F.max("log_offset")).first()[0] and added[1] == n
 
 
+def test_compacting_takes_in_the_repairs(spark, sf0001):
+    path, root = (tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/new" for _ in range(2))
+    copies = upkeep.fanout_repair(spark, sf0001, path).count()
+    whole = upkeep.compact_log(spark, sf0001, root, repairs=path)
+    assert copies > 0 and whole.count() == tables.deliveries(spark, sf0001).select("log_offset").distinct().count() + copies
+    assert upkeep.missing_copies(whole, tables.bindings(spark, sf0001)).count() == 0
+
+
 @pytest.mark.parametrize("which", ["sf0001", "odd"])
 def test_transitions_equal_a_walk_through_each_user(spark, request, which):
     data_dir = request.getfixturevalue(which)
