@@ -178,12 +178,6 @@ def invalid_utf8_quarantine(spark: SparkSession, data_dir: str, out_dir: str | N
     return spark.read.schema(bad.schema).parquet(out_dir)
 
 
-def valid_text_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows that pass encoding validation, decoded, for the text jobs."""
-    d = tables.deliveries(spark, data_dir)
-    return d.where(is_valid_utf8("value")).withColumn("body", decode_utf8("value"))
-
-
 def clock_skew_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per queue: rows, missing publisher stamps, stamps after arrival, stamps
     more than an hour away either way, and the largest lead in seconds."""

@@ -1,4 +1,5 @@
-"""Message templates, erasure and consumer sizing against plain Python."""
+"""Message templates, erasure, consumer sizing, clocks, hourly users and forecasts
+against plain Python."""
 
 from __future__ import annotations
 
@@ -10,8 +11,9 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
+import model
 from compare import spark_rows
-from msglog.plans import erasure, events, jobs, sizing, templates
+from msglog.plans import erasure, events, jobs, sizing, templates, traffic
 from msglog.sources import tables
 
 SOURCES = pytest.mark.parametrize("which", ["sf0001", "odd"])
@@ -82,3 +84,65 @@ def test_no_row_names_an_erased_user(spark, request, which):
     assert sum(erased.values()) == log.count() - len(want)
     with pytest.raises(ValueError):
         erasure.erase(log, [""], path)
+
+
+@SOURCES
+def test_every_message_counts_once_under_the_label(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    want = Counter((r["msg_id"], "message/sec", 1) for r in model.load(data_dir))
+    assert Counter(spark_rows(jobs.tag_constant(spark, data_dir))) == want
+
+
+@SOURCES
+def test_the_clock_times_what_has_no_usable_stamp(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    started = spark.sql("SELECT unix_micros(current_timestamp())").first()[0]
+    want = Counter()
+    for r in model.load(data_dir):
+        stamp = r["published_ts"]
+        usable = stamp is not None and abs(stamp - r["arrival_ts"]) <= 3_600_000_000
+        want[r["log_offset"], "publisher" if usable else "processing", stamp if usable else None] += 1
+    got, now = Counter(), set()
+    columns = ["log_offset", "clock", F.unix_micros("event_ts"), F.unix_micros("processing_ts")]
+    for offset, clock, event, processed in jobs.stamp_arrival(spark, data_dir).select(*columns).collect():
+        now.add(processed)
+        assert clock == "publisher" or event == processed
+        got[offset, clock, event if clock == "publisher" else None] += 1
+    assert got == want and len({clock for _, clock, _ in want}) == 2
+    assert len(now) == 1 and now.pop() >= started
+
+
+@SOURCES
+def test_estimated_users_are_near_the_exact_count(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    users = defaultdict(list)
+    for r in model.load(data_dir):
+        if not model.valid(r["value"]):
+            continue
+        ok, event = model.strict_json(r["value"].decode())
+        if not ok or not isinstance(event, dict) or not set(model.FIELDS) <= event.keys() or not isinstance(event["payload"], str):
+            continue
+        ok, payload = model.strict_json(event["payload"])
+        if ok and isinstance(payload, dict) and isinstance(payload.get("user"), str):
+            users[r["arrival_ts"] // 3_600_000_000].append(payload["user"])
+    found = events.approx_hourly_users(spark, data_dir).select((F.unix_micros("hour_start") / 3_600_000_000).cast("long"), "envelopes", "users").collect()
+    assert {r[0]: r[1] for r in found} == {hour: len(names) for hour, names in users.items()}
+    assert all(abs(n - len(set(users[hour]))) <= 0.05 * len(set(users[hour])) for hour, _, n in found)
+
+
+def test_forecasts_follow_the_fitted_line(spark, sf0001):
+    seconds = defaultdict(Counter)
+    for r in model.load(sf0001):
+        seconds[r["queue"]][r["arrival_ts"] // 1_000_000] += 1
+    want = {}
+    for queue, counts in seconds.items():
+        last, first = max(counts), min(counts)
+        ts = range(max(first, last - 599) - last, 1)
+        xs = [counts[last + t] for t in ts]
+        mean_t, mean_x = sum(ts) / len(xs), sum(xs) / len(xs)
+        spread = sum((t - mean_t) ** 2 for t in ts)
+        slope = sum((t - mean_t) * (x - mean_x) for t, x in zip(ts, xs)) / spread if spread else 0.0
+        for ahead in range(60, 301, 60):
+            want[queue, last + ahead] = max(0.0, mean_x + slope * (ahead - mean_t))
+    rows = traffic.rate_forecast(spark, sf0001).select("queue", F.unix_seconds("forecast_second"), "forecast_rate").collect()
+    assert {(r[0], r[1]): r[2] for r in rows} == pytest.approx(want, abs=1e-9) and len(rows) == len(want)
