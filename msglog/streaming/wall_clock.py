@@ -2,118 +2,71 @@
 
 A watermark only moves when newer rows arrive, so an idle stream would
 never close its last window. Here rows are stamped with the processing time
-of their micro-batch, grouped by (window, body), and the running sum lives
-in ``applyInPandasWithState`` with a processing-time timeout set to the
-window end: when the clock passes it, the sum is emitted once and the state
-removed, whether or not new rows came in.
+of their micro-batch, and a second source adds one tick to every micro-batch.
+The ticks carry the watermark along with the clock, so each sum is emitted once
+soon after its window's end, whether or not new messages came in. The sums
+themselves are Spark's own streaming aggregation, whose cost for a body that
+comes only once is that of one row.
 """
 
 from __future__ import annotations
 
 import time
-from collections.abc import Iterator
+from datetime import datetime
 
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from msglog.functions.text import decode_utf8, pair_line, utf16_length
-from msglog.functions.timefn import MICROS, check_window_seconds
+from msglog.functions.timefn import check_window_seconds
 from msglog.operators.messages import RATE_LABEL
 from msglog.sources import tables
 from msglog.workdir import new_run_dir
 
 OUTPUT_SCHEMA = "window_start timestamp, window_end timestamp, body string, occurrences long, total_length long"
-FLUSHED_SCHEMA = f"job string, {OUTPUT_SCHEMA}"
 RESULT_SCHEMA = "key string, number long, line string, job string"
-STATE_SCHEMA = "occurrences long, total_length long"
-# Looks at an idle query, one a trigger apart, after which its input counts as read.
-QUIET_CHECKS = 2
-PRE_SUM_SCHEMA = "job string, start_us long, end_us long, body string, occurrences long, total_length long"
-
-
-def _pre_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sum each Arrow batch by (job, window, body) before the stateful step, so a
-    hot body reaches its state as one row per batch, not one per message.
-    Grouping runs in Arrow, which compares the body bytes exactly."""
-    for batch in batches:
-        if batch.num_rows == 0:
-            continue
-        summed = (
-            pa.Table.from_batches([batch])
-            .group_by(["job", "start_us", "end_us", "body"], use_threads=False)
-            .aggregate([("length", "count"), ("length", "sum")])
-        )
-        yield from pa.table(
-            {
-                "job": summed["job"],
-                "start_us": summed["start_us"],
-                "end_us": summed["end_us"],
-                "body": summed["body"],
-                "occurrences": summed["length_count"].cast(pa.int64()),
-                "total_length": summed["length_sum"].cast(pa.int64()),
-            }
-        ).to_batches()
-
-
-def _flush_on_time(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    job, start_us, end_us, body = key
-    if state.hasTimedOut:
-        occ, total = state.get
-        state.remove()
-        yield pd.DataFrame(
-            {
-                "job": [job],
-                "window_start": [pd.Timestamp(int(start_us), unit="us", tz="UTC")],
-                "window_end": [pd.Timestamp(int(end_us), unit="us", tz="UTC")],
-                "body": [body],
-                "occurrences": [int(occ)],
-                "total_length": [int(total)],
-            }
-        )
-        return
-    occ, total = state.get if state.exists else (0, 0)
-    for pdf in batches:
-        occ += int(pdf["occurrences"].sum())
-        total += int(pdf["total_length"].sum())
-    state.update((occ, total))
-    wait_ms = int(end_us // 1000) - state.getCurrentProcessingTimeMs()
-    state.setTimeoutDuration(max(1, wait_ms))
+TICKS = "rate-micro-batch"
+# A window stays open this long after its end, so that a clock set back by less loses nothing.
+CLOCK_STEP_SECONDS = 2
 
 
-def flushed_windows(stream: DataFrame, jobs: list[Column]) -> DataFrame:
+def flushed_windows(stream: DataFrame, jobs: list[tuple[str, int, Column, Column]]) -> DataFrame:
     """Sums on the processing clock for several jobs at once. Each of ``jobs``
-    is a struct (job, seconds, body, length) over the stream's columns: the
-    lengths are summed per job, body and window of so many seconds, and each
-    sum is emitted once, when the clock passes the window's end."""
-    s = stream.select(F.explode(F.array(*jobs)).alias("j"), F.unix_micros(F.current_timestamp()).alias("now"))
-    size = F.col("j.seconds").cast("long") * MICROS
-    start_us = F.col("now") - F.pmod("now", size)
-    s = s.select(
-        "j.job",
-        start_us.alias("start_us"),
-        (start_us + size).alias("end_us"),
-        "j.body",
-        F.coalesce(F.col("j.length"), F.lit(0)).cast("long").alias("length"),
-    )
-    s = s.mapInArrow(_pre_sum, PRE_SUM_SCHEMA)
-    return s.groupBy("job", "start_us", "end_us", "body").applyInPandasWithState(
-        _flush_on_time, FLUSHED_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.ProcessingTimeTimeout
-    )
-
-
-def window_job(seconds: int, body: Column) -> Column:
+    is (job, seconds, body, length) with columns of the stream: the lengths are
+    summed per job, body and window of so many seconds, and each sum is emitted
+    once, when the clock has passed the window's end."""
+    longest = max(seconds for _, seconds, _, _ in jobs)
+    now = F.unix_seconds(F.current_timestamp())
+
+    def row(job: Column, seconds: Column, closes: Column, body: Column, length: Column) -> Column:
+        return F.struct(
+            job.cast("string").alias("job"),
+            seconds.cast("long").alias("seconds"),
+            F.timestamp_seconds(closes).alias("window_end"),
+            body.cast("string").alias("body"),
+            length.cast("long").alias("length"),
+        )
+
+    none = F.lit(None)
+    rows = [row(F.lit(job), F.lit(s), now - F.pmod(now, F.lit(s)) + s, body, F.coalesce(length, F.lit(0))) for job, s, body, length in jobs]
+    # No window ends later than a tick, so the ticks alone move the watermark: to their own time.
+    ticks = stream.sparkSession.readStream.format(TICKS).option("rowsPerBatch", 1).option("numPartitions", 1).load()
+    ticks = ticks.select(F.inline(F.array(row(none, none, now + longest, none, none))))
+    timed = stream.select(F.inline(F.array(*rows))).union(ticks).withWatermark("window_end", f"{longest + CLOCK_STEP_SECONDS} seconds")
+    sums = timed.groupBy("job", "seconds", "window_end", "body").agg(F.count("length").alias("occurrences"), F.sum("length").alias("total_length"))
+    start = F.timestamp_seconds(F.unix_seconds("window_end") - F.col("seconds")).alias("window_start")
+    return sums.where("occurrences > 0").select("job", start, "window_end", "body", "occurrences", "total_length")
+
+
+def window_job(seconds: int, body: Column) -> tuple[str, int, Column, Column]:
     """The window job for ``flushed_windows``: UTF-16 lengths per body."""
-    seconds = check_window_seconds(seconds)
-    return F.struct(F.lit("window").alias("job"), F.lit(seconds).alias("seconds"), body.alias("body"), utf16_length(body).cast("long").alias("length"))
+    return "window", check_window_seconds(seconds), body, utf16_length(body)
 
 
-def rate_job() -> Column:
+def rate_job() -> tuple[str, int, Column, Column]:
     """The rate job for ``flushed_windows``: messages per second."""
-    return F.struct(F.lit("rate").alias("job"), F.lit(1).alias("seconds"), F.lit(RATE_LABEL).alias("body"), F.lit(1).cast("long").alias("length"))
+    return "rate", 1, F.lit(RATE_LABEL), F.lit(1)
 
 
 def wall_clock_sums(stream: DataFrame, seconds: int) -> DataFrame:
@@ -133,27 +86,32 @@ def live_results(stream: DataFrame, seconds: int = 10) -> DataFrame:
     return out.select("key", "number", pair_line(F.col("key"), F.col("number")).alias("line"), "job")
 
 
-def run_until_flushed(writer: DataStreamWriter, trigger_seconds: int, timeout_s: float | None) -> None:
+def run_until_flushed(writer: DataStreamWriter, seconds: int, trigger_seconds: int, timeout_s: float | None) -> None:
     """Run a query until no input is waiting and the clock has closed every
-    window. With timeout_s, raise if some are still open by then."""
+    window of up to so many seconds. With timeout_s, raise if some are still
+    open by then. Messages lost to a clock that was set back far raise too."""
+    began = time.time()
     q = writer.trigger(processingTime=f"{trigger_seconds} seconds").start()
-    deadline = time.time() + timeout_s if timeout_s else float("inf")
-    quiet = 0
+    # Windows that an earlier run left open end within one window from now.
+    busy, seen, flushed = began, -1, False
     try:
-        while quiet < QUIET_CHECKS:
-            if time.time() > deadline:
+        while not flushed:
+            if timeout_s and time.time() > began + timeout_s:
                 raise TimeoutError(f"windows were still open after {timeout_s} s")
             time.sleep(trigger_seconds)
             if q.exception():
                 raise q.exception()
-            progress = q.lastProgress
-            if progress is None:
-                # Without new input, a query that has just started runs no batch at all.
-                idle = q.status["message"] == "Waiting for data to arrive"
-            else:
-                ops = progress.get("stateOperators") or []
-                idle = not progress.get("numInputRows", 0) and all(op.get("numRowsTotal", 0) == 0 for op in ops)
-            quiet = quiet + 1 if idle and not q.status["isDataAvailable"] else 0
+            for progress in q.recentProgress:
+                if progress["batchId"] <= seen:
+                    continue
+                seen = progress["batchId"]
+                if any(op["numRowsDroppedByWatermark"] for op in progress["stateOperators"]):
+                    raise RuntimeError("the clock was set back into windows that had been closed")
+                if any(s["startOffset"] != s["endOffset"] for s in progress["sources"] if not s["description"].startswith("RatePerMicroBatch")):
+                    busy, flushed = time.time(), False
+                else:
+                    closed = datetime.fromisoformat(progress["eventTime"]["watermark"]).timestamp()
+                    flushed = closed >= busy - busy % seconds + seconds
     finally:
         q.stop()
 
@@ -174,7 +132,7 @@ def wall_clock_window_sums(
     run_dir = run_dir or new_run_dir(spark, "wall-clock")
     log = tables.stream_table(spark, data_dir, tables.QUEUE_DELIVERIES, max_files_per_trigger=files_per_trigger)
     writer = wall_clock_sums(tables.of_queue(log, queue), seconds).writeStream.format("parquet").option("path", f"{run_dir}/out")
-    run_until_flushed(writer.option("checkpointLocation", f"{run_dir}/checkpoint"), trigger_seconds, timeout_s)
+    run_until_flushed(writer.option("checkpointLocation", f"{run_dir}/checkpoint"), seconds, trigger_seconds, timeout_s)
     return spark.read.schema(OUTPUT_SCHEMA).parquet(f"{run_dir}/out")
 
 
@@ -195,6 +153,6 @@ def live_jobs(
     log = tables.stream_table(spark, data_dir, tables.QUEUE_DELIVERIES, max_files_per_trigger=files_per_trigger)
     results = live_results(tables.of_queue(log, queue), seconds)
     writer = results.writeStream.format("parquet").partitionBy("job").option("path", f"{run_dir}/results")
-    run_until_flushed(writer.option("checkpointLocation", f"{run_dir}/checkpoint"), trigger_seconds, timeout_s)
+    run_until_flushed(writer.option("checkpointLocation", f"{run_dir}/checkpoint"), seconds, trigger_seconds, timeout_s)
     emitted = spark.read.schema(RESULT_SCHEMA).parquet(f"{run_dir}/results")
     return emitted.groupBy("job", "key").agg(F.sum("number").alias("total"))

@@ -84,6 +84,21 @@ def test_live_jobs_and_clock_windows_end_without_new_messages(spark, sf0001):
     assert wall_clock.wall_clock_window_sums(spark, sf0001, seconds=1, run_dir=run, timeout_s=60).count() == n > 0
 
 
+@pytest.fixture(scope="module")
+def unique_bodies(spark, sf0001):
+    """A made-up log of 300,000 messages, no two alike."""
+    root = new_folder()
+    one = tables.deliveries(spark, sf0001).where(F.col("queue") == jobs.DEFAULT_QUEUE).limit(1).drop("log_offset", "value")
+    rows = spark.range(300_000).select(F.col("id").alias("log_offset"), F.concat(F.lit("job "), "id").cast("binary").alias("value"))
+    one.crossJoin(rows).write.parquet(f"{root}/queue_deliveries.parquet")
+    return root
+
+
+def test_live_jobs_keep_up_with_unique_bodies(spark, unique_bodies):
+    found = wall_clock.live_jobs(spark, unique_bodies, seconds=2, timeout_s=45)
+    assert {r.job: r["count"] for r in found.groupBy("job").count().collect()} == {"length": 300_000, "window": 300_000, "rate": 1}
+
+
 @pytest.mark.parametrize("which", ["sf0001", "odd"])
 def test_user_function_as_stream_and_batch(spark, request, shuffled, which):
     data_dir = shuffled if which == "sf0001" else request.getfixturevalue(which)
