@@ -68,6 +68,21 @@ def test_large_bucket_in_blocks(docs, monkeypatch):
     assert near_duplicates.near_duplicates(docs).orderBy("doc_id").collect() == whole
 
 
+@pytest.fixture
+def one_bucket(spark, monkeypatch):
+    """Every text shares its first band with all others and no further one."""
+    sketches = near_duplicates.sketches
+    only = F.transform("bands", lambda x, i: F.when(i == 0, 0).otherwise(F.xxhash64("doc_id", i)))
+    monkeypatch.setattr(near_duplicates, "sketches", lambda *args: sketches(*args).withColumn("bands", only))
+    monkeypatch.setattr(near_duplicates, "BLOCK", 20)
+
+
+def test_split_buckets_lose_no_link(docs, request):
+    whole = near_duplicates.near_duplicates(docs, 85).orderBy("doc_id").collect()
+    request.getfixturevalue("one_bucket")
+    assert near_duplicates.near_duplicates(docs, 85).orderBy("doc_id").collect() == whole
+
+
 def test_compared_rows_grow_with_the_group_not_its_square(spark, monkeypatch):
     # Made-up near copies of one text, each with some words of its own.
     monkeypatch.setattr(near_duplicates, "BLOCK", 20)
