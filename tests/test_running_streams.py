@@ -99,6 +99,10 @@ def test_live_jobs_keep_up_with_unique_bodies(spark, unique_bodies):
     assert {r.job: r["count"] for r in found.groupBy("job").count().collect()} == {"length": 300_000, "window": 300_000, "rate": 1}
 
 
+def test_clock_windows_keep_up_with_unique_bodies(spark, unique_bodies):
+    assert wall_clock.wall_clock_window_sums(spark, unique_bodies, seconds=2, timeout_s=45).count() == 300_000
+
+
 @pytest.mark.parametrize("which", ["sf0001", "odd"])
 def test_user_function_as_stream_and_batch(spark, request, shuffled, which):
     data_dir = shuffled if which == "sf0001" else request.getfixturevalue(which)
