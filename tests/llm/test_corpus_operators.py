@@ -83,6 +83,12 @@ def test_split_buckets_lose_no_link(docs, request):
     assert near_duplicates.near_duplicates(docs, 85).orderBy("doc_id").collect() == whole
 
 
+def test_split_buckets_leave_one_of_each(docs, request):
+    whole = sorted(r.doc_id for r in near_duplicates.one_of_each(docs).collect())
+    request.getfixturevalue("one_bucket")
+    assert sorted(r.doc_id for r in near_duplicates.one_of_each(docs).collect()) == whole
+
+
 def test_compared_rows_grow_with_the_group_not_its_square(spark, monkeypatch):
     # Made-up near copies of one text, each with some words of its own.
     monkeypatch.setattr(near_duplicates, "BLOCK", 20)
