@@ -6,6 +6,7 @@ from __future__ import annotations
 import re
 import tempfile
 from collections import Counter, defaultdict
+from datetime import datetime
 from fractions import Fraction
 
 import pytest
@@ -35,6 +36,19 @@ def test_templates_equal_grouping_in_python(spark, request, which):
     assert len(got) == len(want) and set(got) == want
 
 
+def test_templates_of_a_longer_log_take_more_tasks(spark, monkeypatch):
+    # A made-up log: ten kinds of message with five bodies each, all of them in three queues.
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    at = datetime(2026, 1, 1)
+    rows = [(i, i, f"q{i % 3}", "x", "", None, False, None, at, f"{'abcdefghij'[i % 10]} job {i % 50}".encode()) for i in range(1500)]
+    spark.createDataFrame(rows, tables.DELIVERY_SCHEMA).write.parquet(f"{root}/queue_deliveries.parquet")
+    monkeypatch.setattr(templates, "ROWS_PER_TASK", 100)
+    found = templates.message_templates(spark, root)
+    assert found.rdd.getNumPartitions() == 16
+    want = {(f"{c} job #", 150, 5, 3, f"{c} job {i}") for i, c in enumerate("abcdefghij")}
+    assert {(r.template, r.deliveries, r.bodies, r.queues, r.example) for r in found.collect()} == want
+
+
 def slowest_rate(arrivals: list[int], wait: int) -> tuple[int, int]:
     """(rate, longest wait) by trying one rate after another."""
     rate = 0
