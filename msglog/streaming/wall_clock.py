@@ -17,6 +17,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from msglog.functions.text import decode_utf8, pair_line, utf16_length
 from msglog.functions.timefn import check_window_seconds
@@ -86,6 +87,11 @@ def live_results(stream: DataFrame, seconds: int = 10) -> DataFrame:
     return out.select("key", "number", pair_line(F.col("key"), F.col("number")).alias("line"), "job")
 
 
+def seconds_of(progress: StreamingQueryProgress, which: str) -> float:
+    """One of a micro-batch's event times, in seconds since 1970."""
+    return datetime.fromisoformat(progress["eventTime"][which]).timestamp()
+
+
 def run_until_flushed(writer: DataStreamWriter, seconds: int, trigger_seconds: int, timeout_s: float | None) -> None:
     """Run a query until no input is waiting and the clock has closed every
     window of up to so many seconds. With timeout_s, raise if some are still
@@ -108,9 +114,10 @@ def run_until_flushed(writer: DataStreamWriter, seconds: int, trigger_seconds: i
                 if any(op["numRowsDroppedByWatermark"] for op in progress["stateOperators"]):
                     raise RuntimeError("the clock was set back into windows that had been closed")
                 if any(s["startOffset"] != s["endOffset"] for s in progress["sources"] if not s["description"].startswith("RatePerMicroBatch")):
-                    busy, flushed = time.time(), False
+                    # The tick lies one longest window after the time that the batch's messages got. A long batch ends much later.
+                    busy, flushed = max(busy, seconds_of(progress, "max") - seconds), False
                 else:
-                    closed = datetime.fromisoformat(progress["eventTime"]["watermark"]).timestamp()
+                    closed = seconds_of(progress, "watermark")
                     flushed = closed >= busy - busy % seconds + seconds
     finally:
         q.stop()

@@ -8,6 +8,7 @@ import datetime as dt
 import io
 import re
 import tempfile
+import time
 from collections import Counter, defaultdict
 
 import pytest
@@ -103,6 +104,39 @@ def test_clock_windows_keep_up_with_unique_bodies(spark, unique_bodies):
     assert wall_clock.wall_clock_window_sums(spark, unique_bodies, seconds=2, timeout_s=45).count() == 300_000
 
 
+def test_windows_that_ended_during_a_long_batch_are_not_waited_for():
+    def at(seconds):
+        return dt.datetime.fromtimestamp(seconds, dt.UTC).isoformat()
+
+    class LongBatch:
+        """A made-up query: its one batch of messages takes two windows, and the next closes theirs."""
+
+        def trigger(self, processingTime):
+            return self
+
+        def start(self):
+            begun = int(time.time())
+            moved, idle = ({"description": "files", "startOffset": a, "endOffset": "1"} for a in ("0", "1"))
+            self.batches = [
+                {"batchId": 0, "stateOperators": [], "sources": [moved], "eventTime": {"max": at(begun + 1), "watermark": at(0)}},
+                {"batchId": 1, "stateOperators": [], "sources": [idle], "eventTime": {"max": at(begun + 3), "watermark": at(begun + 1.5)}},
+            ]
+            return self
+
+        @property
+        def recentProgress(self):
+            time.sleep(1)
+            return self.batches
+
+        def exception(self):
+            return None
+
+        def stop(self):
+            pass
+
+    wall_clock.run_until_flushed(LongBatch(), 1, 1, timeout_s=5)
+
+
 @pytest.mark.parametrize("which", ["sf0001", "odd"])
 def test_user_function_as_stream_and_batch(spark, request, shuffled, which):
     data_dir = shuffled if which == "sf0001" else request.getfixturevalue(which)
