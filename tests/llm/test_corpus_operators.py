@@ -83,6 +83,22 @@ def test_split_buckets_lose_no_link(docs, request):
     assert near_duplicates.near_duplicates(docs, 85).orderBy("doc_id").collect() == whole
 
 
+@pytest.mark.parametrize("percent", [80, 85])
+def test_parts_still_large_after_the_split_lose_no_link(docs, request, monkeypatch, percent):
+    whole = near_duplicates.near_duplicates(docs, percent).orderBy("doc_id").collect()
+    request.getfixturevalue("one_bucket")
+    monkeypatch.setattr(near_duplicates, "BLOCK", 2)
+    steps, left_over = [], near_duplicates.left_over
+
+    def counted(large, *rest):
+        steps.append(large.count())
+        return left_over(large, *rest)
+
+    monkeypatch.setattr(near_duplicates, "left_over", counted)
+    assert near_duplicates.near_duplicates(docs, percent).orderBy("doc_id").collect() == whole
+    assert len(steps) == 2 and steps[1] > 0
+
+
 def test_split_buckets_leave_one_of_each(docs, request):
     whole = sorted(r.doc_id for r in near_duplicates.one_of_each(docs).collect())
     request.getfixturevalue("one_bucket")
