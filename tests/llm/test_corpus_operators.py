@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 from collections import defaultdict
 
 import numpy as np
@@ -12,7 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from msglog.llm import chat, components, decontamination, html_text, languages, mixing, near_duplicates, packing, quality, queries, sharding, token_counts
+from msglog.llm import chat, components, decontamination, html_text, languages, mixing, near_duplicates, packing, quality, queries, sharding, shingles, token_counts
 from msglog.llm.tables import written
 
 SCHEMA = "doc_id long, text string, lang string, source string, rank int"
@@ -137,6 +138,29 @@ def test_one_of_each_keeps_unnamed_rows_and_merges_repeats(spark):
     assert sorted(kept.collect(), key=str) == sorted([rows[1], *rows[3:]], key=str)
 
 
+def test_word_hashes_depend_on_the_word_alone(monkeypatch):
+    names = ["a", "Bc", "bc", "d" * 90, "é", "e" * 17] * 40
+    flat = np.frombuffer(" ".join(names).encode(), np.uint8)
+    whole, _ = shingles.words(flat, np.array([0, len(flat)]))
+    assert len(set(whole.tolist())) == 5 and (whole.reshape(-1, 6) == whole[:6]).all()
+    for size in (1, 16, 100):
+        monkeypatch.setattr(shingles, "HASHED_BYTES", size)
+        monkeypatch.setattr(shingles, "_powers", shingles._Powers())
+        assert (shingles.words(flat, np.array([0, len(flat)]))[0] == whole).all()
+
+
+def test_hashing_words_takes_little_more_memory_than_their_text(monkeypatch):
+    monkeypatch.setattr(shingles, "_powers", shingles._Powers())
+    flat = np.frombuffer(b"seven words make up this short line " * 100_000, np.uint8)
+    starts, ends, _ = shingles.spans(flat, np.array([0, len(flat)]))
+    tracemalloc.start()
+    try:
+        shingles.span_hashes(flat, starts, ends)
+        assert tracemalloc.get_traced_memory()[1] < 6 * len(flat)
+    finally:
+        tracemalloc.stop()
+
+
 def test_components_of_a_long_chain(spark):
     links = [(i, i + 1) for i in range(60)] + [(100, 101), (101, 101), (102, 100)]
     random.Random(1).shuffle(links)
