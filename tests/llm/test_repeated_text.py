@@ -8,6 +8,7 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from msglog.llm import collocations, passages, repetitions
 
@@ -150,3 +151,14 @@ def test_collocations_equal_counting_all_phrases(spark, monkeypatch, block):
         found = sorted(map(tuple, collocations.collocations(docs, least, top).collect()))
         assert found == best_phrases(rows, least, top) and len(found) > 20
     assert collocations.collocations(docs.limit(0)).count() == 0
+
+
+def test_candidates_are_shuffled_as_one_number(spark):
+    docs = spark.createDataFrame([("A b c, a b",), ("b c a b",), (None,), ("",)], "text string")
+    texts = docs.select(F.lit("en").alias("lang"), F.xxhash64(F.lit("en")).alias("language"), "text")
+    words = collocations.word_counts(texts)
+    pairs = collocations.longer_phrases(texts, words.select(F.col("symbol").alias("key"), F.array("symbol").alias("symbols")), 2)
+    word = {r.symbol: r.word for r in words.collect()}
+    assert sorted((word[r.key], word[r.symbol], r.n) for r in pairs.collect()) == [("a", "b", 3), ("b", "c", 2)]
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert {keys.count("#") for keys in re.findall(r"hashpartitioning\((.*)\)", plan)} == {1}
