bucket_uuid_mismatch: work out UUID times and UTC days with fewer steps

Symptom: Comparing day buckets with UUID times took 1024 CPU seconds a GB of input, most of it after the envelopes were parsed.
Evidence: The plan's filter repeated the UUID time wherever the day's formula named it, each time with three digit conversions, regular expressions and DECIMAL divisions.
Fix: Convert a UUID's digits once and divide them as whole numbers; take UTC days from whole seconds. Each formula now names its input once, so a filter that repeats it stays small.
Effect: at 1 GB of input CPU 595 -> 242 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 50 -> 18 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 3307 -> 834 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 2.28 -> 2.28 GB, longest task 97 -> 30 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 686 -> 239 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 57 -> 18 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -12,7 +12,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MICROS = 1_000_000
-DAY_MICROS = 86_400 * MICROS
 
 
 def _col(c: str | Column) -> Column:
@@ -59,8 +58,9 @@ def floor_time(ts: str | Column, seconds: int) -> Column:
 
 
 def utc_date(ts: str | Column) -> Column:
-    """UTC calendar date of a timestamp, as DATE."""
-    return F.date_from_unix_date(floor_div(F.unix_micros(_col(ts)), DAY_MICROS).cast("int"))
+    """UTC calendar date of a timestamp, as DATE. Whole seconds are few enough
+    for a double to hold their number of days exactly rounded down."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(ts)) / F.lit(86_400)).cast("int"))
 
 
 

@@ -53,6 +53,19 @@ def test_window_size_checked_before_reading(spark, bad):
     assert check_window_seconds(10.0) == 10
 
 
+def test_days_and_uuid_times_at_their_limits(spark):
+    day = 86_400_000_000
+    days = {-719_162 * day: "date_0001_01_01", -1: "date_1969_12_31", 0: "date_1970_01_01", 2_932_897 * day - 1: "date_9999_12_31", 2_932_897 * day: "date_10000_01_01", None: None}
+    df = spark.createDataFrame([(us,) for us in days], "us long")
+    assert {r.us: r.b for r in df.select("us", date_bucket(F.timestamp_micros("us")).alias("b")).collect()} == days
+    tail = "-8000-010000000000"
+    ids = [f"00000000-0000-1000{tail}", f"00000009-0000-1000{tail}", f"FFFFFFFF-ffff-1FFF{tail}", f"b9140426-a838-21ee{tail}", "", None]
+    times = spark.createDataFrame([(i,) for i in ids], "id string").select("id", uuid_micros("id").alias("us"))
+    assert {r.id: r.us for r in times.collect()} == {i: M.uuid_micros(i) if i else None for i in ids}
+    # A filter repeats its inputs wherever it names them, so an id's digits are converted only once.
+    assert times._jdf.queryExecution().optimizedPlan().toString().count("conv(") == 1
+
+
 @pytest.mark.parametrize("zone", ["UTC", "America/Los_Angeles", "America/Nuuk", "Asia/Kolkata"])
 def test_buckets_and_uuids_ignore_session_zone(spark, zone):
     old = spark.conf.get("spark.sql.session.timeZone")
