@@ -13,6 +13,7 @@ from collections.abc import Iterator
 from itertools import islice
 from typing import NamedTuple
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -97,8 +98,14 @@ class OrderedConsumer:
         if last:
             rows = rows.where(F.col("log_offset") > last.upto)
         sizes = rows.select("log_offset", F.coalesce(F.octet_length("value"), F.lit(0)).cast("long").alias("size")).dropDuplicates(["log_offset"])
-        limit = self.limit or -(-(sizes.agg(F.sum("size")).first()[0] or 0) // 8)
-        for number, (begin, end) in enumerate(byte_limited(sizes, limit).collect(), last.batch + 1 if last else 0):
+        # The limit and the ranges need the sizes three times; two numbers a message are kept on disk meanwhile.
+        sizes = sizes.persist(StorageLevel.DISK_ONLY)
+        try:
+            limit = self.limit or -(-(sizes.agg(F.sum("size")).first()[0] or 0) // 8)
+            ranges = byte_limited(sizes, limit).collect()
+        finally:
+            sizes.unpersist()
+        for number, (begin, end) in enumerate(ranges, last.batch + 1 if last else 0):
             part = rows.where(F.col("log_offset").between(begin, end)).dropDuplicates(["log_offset"])
             yield Batch(number, end, part.repartitionByRange("log_offset").sortWithinPartitions("log_offset"))
 

@@ -191,6 +191,23 @@ def test_ordered_consumer_repeats_only_the_unfinished_batch(spark, sf0001):
     assert rest[-1].upto == log.where(F.col("queue") == jobs.DEFAULT_QUEUE).agg(F.max("log_offset")).first()[0]
 
 
+def test_ranges_of_a_replay_come_from_sizes_read_once(spark, sf0001, monkeypatch):
+    seen, byte_limited = [], ordered.byte_limited
+
+    def watched(sizes, limit):
+        ranges = byte_limited(sizes, limit)
+        leaves = ranges._jdf.queryExecution().optimizedPlan().collectLeaves()
+        seen.append((sizes, {leaves.apply(i).nodeName() for i in range(leaves.size())}))
+        return ranges
+
+    monkeypatch.setattr(ordered, "byte_limited", watched)
+    consumer = ordered.OrderedConsumer(spark, sf0001, jobs.DEFAULT_QUEUE, f"{new_folder()}/state")
+    consumer.take_in()
+    assert next(consumer.batches()).number == 0
+    [(sizes, sources)] = seen
+    assert sources == {"InMemoryRelation"} and sizes.storageLevel.useDisk is False
+
+
 @pytest.mark.parametrize("which", ["sf0001", "odd"])
 def test_publishers_at_the_same_time(spark, request, which):
     data_dir, log = request.getfixturevalue(which), f"{new_folder()}/log"
